@@ -93,3 +93,17 @@ def label_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def click_label_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label validity, exact repeats and conflicting re-sent ids of the click log."""
     return clicks.label_audit(_log(spark, base_dir))
+
+
+def approx_feature_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct non-null values of each of the 14 columns (HyperLogLog++)."""
+    from sparkstats.operators import sketches
+
+    return sketches.approx_cardinality(_log(spark, base_dir), clicks.CLICK_LOG_COLUMNS, rsd=0.01)
+
+
+def approx_site_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sites carrying at least 1% of all impressions, with their counts."""
+    from sparkstats.operators import sketches
+
+    return sketches.heavy_hitters(_log(spark, base_dir), "site_id", share=0.01)
