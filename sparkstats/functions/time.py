@@ -21,7 +21,7 @@ def day_index(day: Column, start: str) -> Column:
 def yymmddhh_hours(text: Column) -> Column:
     """Hours since 1970-01-01 00:00 of an hour written as 'YYMMDDHH' (20YY); null if unparsable."""
     yy, mm, dd, hh = (F.substring(text, a, 2).try_cast("int") for a in (1, 3, 5, 7))
-    day = F.try_to_date(F.format_string("20%02d-%02d-%02d", yy, mm, dd), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.format_string("20%02d-%02d-%02d", yy, mm, dd), "yyyy-MM-dd")
     ok = (F.length(text) == 8) & hh.between(0, 23)
     return F.when(ok, F.unix_date(day).cast("long") * 24 + hh)
 

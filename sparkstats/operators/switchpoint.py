@@ -28,9 +28,9 @@ def dense_counts(
     grid = series_keys.select(series).distinct().select(
         series, F.explode(F.sequence(F.lit(0), F.lit(periods - 1))).alias(t)
     )
-    return grid.join(counts.select(series, t, count), on=[series, t], how="left").withColumn(
-        count, F.coalesce(F.col(count), F.lit(0)).cast("long")
-    )
+    c = counts.select(F.col(series).alias("_s"), F.col(t).alias("_t"), F.col(count).alias("_c"))
+    joined = grid.join(c, on=grid[series].eqNullSafe(c["_s"]) & (grid[t] == c["_t"]), how="left")
+    return joined.select(series, t, F.coalesce(F.col("_c"), F.lit(0)).cast("long").alias(count))
 
 
 def switch_weights(dense: DataFrame, series: str, t: str = "t", count: str = "events", prior_rate: float = 1.0) -> DataFrame:
@@ -82,7 +82,8 @@ def poisson_switchpoint(dense: DataFrame, series: str, t: str = "t", count: str
 
 def step_rate(dense: DataFrame, summary: DataFrame, series: str, t: str = "t") -> DataFrame:
     """Each period with ``rate``: the early rate before the modal switch, the late rate from it on."""
-    joined = dense.join(summary.select(series, "s_mode", "early_rate", "late_rate"), on=series, how="inner")
+    s = summary.select(F.col(series).alias("_s"), "s_mode", "early_rate", "late_rate")
+    joined = dense.join(s, on=dense[series].eqNullSafe(s["_s"]), how="inner")
     return joined.withColumn(
         "rate", F.when(F.col(t) < F.col("s_mode"), F.col("early_rate")).otherwise(F.col("late_rate"))
-    ).drop("s_mode", "early_rate", "late_rate")
+    ).drop("_s", "s_mode", "early_rate", "late_rate")

@@ -87,3 +87,26 @@ def rate_prior_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     units = study_unit_counts(spark, base_dir).cache()
     fit = shrinkage.fit_rate_prior(units, unit=None)
     return shrinkage.rate_histogram(units, fit)
+
+
+def rate_shrinkage_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole shrinkage job: per study, fit the shared Beta prior and shrink each unit's rate.
+
+    Writes the per-study prior fit (with its grid-edge mass), the per-unit
+    shrunken rates and the per-study rate summary below ``out_dir`` (a new
+    run folder by default) and returns the per-unit table.
+    """
+    from pyspark.sql import functions as F
+
+    from sparkstats.sources.storage import run_dir
+
+    out = out_dir or run_dir(spark, "rate_shrinkage_job")
+    units = study_unit_counts(spark, base_dir).cache()
+    weights = shrinkage.prior_grid_weights(units).cache()
+    fit = shrinkage.fit_rate_prior(units, weights=weights)
+    fit.write.parquet(f"{out}/prior_fit")
+    shrunk = shrinkage.shrink_rates(units, weights=weights).join(fit.select("study_id", "a_mean", "b_mean"), on="study_id")
+    per_unit = shrunk.select("study_id", "unit_id", "n", "x", "raw_rate", "a_mean", "b_mean", "shrunk_rate")
+    per_unit.write.parquet(f"{out}/unit_rates")
+    shrinkage.rate_summary(units).write.parquet(f"{out}/rate_summary")
+    return spark.read.parquet(f"{out}/unit_rates").select(*per_unit.columns).withColumn("n", F.col("n"))
