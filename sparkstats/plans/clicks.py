@@ -107,3 +107,101 @@ def approx_site_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
     from sparkstats.operators import sketches
 
     return sketches.heavy_hitters(_log(spark, base_dir), "site_id", share=0.01)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# The hashed features in position order, nulls as ''.
+_FEATURE_LIST_SQL = "[" + ", ".join(f"coalesce({c}, '')" for c in clicks.HASHED_FEATURES) + "]"
+
+
+def _bucket_sql(value: str, position: str) -> str:
+    """DuckDB expression: the salted 1,000-way bucket of ``value`` at ``position``."""
+    h = (
+        f"list_reduce(list_transform(list_filter(string_split({value}, ''), lambda c: c <> ''), lambda c: unicode(c)), "
+        "lambda h, cp: CASE WHEN cp > 65535 THEN (((h * 31 + (55296 + (cp - 65536) // 1024)) % 4294967296) * 31 "
+        "+ (56320 + (cp - 65536) % 1024)) % 4294967296 ELSE (h * 31 + cp) % 4294967296 END, 0::BIGINT)"
+    )
+    u = f"(({h}) + {position}) % 4294967296"
+    return f"(abs(CASE WHEN {u} >= 2147483648 THEN {u} - 4294967296 ELSE {u} END) % 1000)"
+
+
+HASH_BUCKETS_SQL = f"""
+WITH cells AS (
+  SELECT DISTINCT unnest(range(10)) AS position, unnest({_FEATURE_LIST_SQL}) AS value FROM ad_impressions
+)
+SELECT position::INTEGER AS position, value, {_bucket_sql('value', 'position')}::INTEGER AS bucket FROM cells
+"""
+
+BUCKET_LABEL_RATE_SQL = f"""
+WITH rows_ AS (
+  SELECT row_number() OVER () AS rid, CAST(click AS DOUBLE) AS label, {_FEATURE_LIST_SQL} AS f
+  FROM ad_impressions WHERE click IN ('0', '1')
+), cells AS (
+  SELECT rid, label, unnest(range(10)) AS pos, unnest(f) AS val FROM rows_
+), sets AS (
+  SELECT DISTINCT rid, label, {_bucket_sql('val', 'pos')} AS bucket FROM cells
+)
+SELECT bucket::INTEGER AS bucket,
+       count(*) FILTER (WHERE label = 0)::BIGINT AS negatives,
+       count(*) FILTER (WHERE label = 1)::BIGINT AS positives,
+       (count(*) FILTER (WHERE label = 1))::DOUBLE / count(*) AS rate
+FROM sets GROUP BY bucket
+"""
+
+_SITE_SCORES_SQL = """
+WITH v AS (SELECT site_id, CAST(click AS DOUBLE) AS y FROM ad_impressions WHERE click IN ('0', '1')),
+s AS (SELECT site_id, sum(y) / count(*) AS p FROM v GROUP BY site_id),
+j AS (SELECT v.y, s.p, greatest(least(s.p, 1 - 1e-15), 1e-15) AS pc FROM v JOIN s ON v.site_id IS NOT DISTINCT FROM s.site_id)
+"""
+
+SITE_RATE_LOG_LOSS_SQL = _SITE_SCORES_SQL + """
+SELECT count(*)::BIGINT AS "rows", avg(-(y * ln(pc) + (1 - y) * ln(1 - pc))) AS log_loss FROM j
+"""
+
+SITE_RATE_CONFUSION_SQL = _SITE_SCORES_SQL + """
+SELECT CASE WHEN p >= 0.5 THEN 1.0 ELSE 0.0 END::DOUBLE AS prediction, y AS label, count(*)::BIGINT AS "rows" FROM j GROUP BY ALL
+"""
+
+SITE_RATE_ERROR_SQL = _SITE_SCORES_SQL + """
+SELECT count(*)::BIGINT AS "rows", avg(CASE WHEN (CASE WHEN p >= 0.5 THEN 1.0 ELSE 0.0 END) <> y THEN 1.0 ELSE 0.0 END) AS error_rate FROM j
+"""
+
+SITE_RATE_MAE_SQL = _SITE_SCORES_SQL + """
+SELECT count(*)::BIGINT AS "rows", avg(abs(p - y)) AS mae FROM j
+"""
+
+CATEGORY_CARDINALITY_SQL = (
+    "SELECT c AS \"column\", count(DISTINCT v)::BIGINT AS distinct_values FROM (SELECT unnest(["
+    + ", ".join(f"'{c}'" for c in clicks.ENCODED_COLUMNS)
+    + "]) AS c, unnest(["
+    + ", ".join(f"coalesce({c}, '')" for c in clicks.ENCODED_COLUMNS)
+    + "]) AS v FROM ad_impressions) GROUP BY c"
+)
+
+UNPIVOT_CELLS_SQL = (
+    "SELECT id, unnest(range(14))::INTEGER AS position, unnest(["
+    + ", ".join(clicks.CLICK_LOG_COLUMNS)
+    + "]) AS value FROM ad_impressions"
+)
+
+LABEL_VALUE_COUNTS_SQL = 'SELECT click AS value, count(*)::BIGINT AS "rows" FROM ad_impressions GROUP BY click'
+
+CLICK_LABEL_AUDIT_SQL = """
+WITH t AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE click IN ('0', '1')) AS valid, count(*) FILTER (WHERE click IS NULL) AS nul
+  FROM ad_impressions
+), d AS (SELECT DISTINCT * FROM ad_impressions),
+ids AS (SELECT id FROM d GROUP BY id HAVING count(*) >= 2)
+SELECT 'rows' AS "check", n::BIGINT AS "rows" FROM t
+UNION ALL SELECT 'valid_label', valid::BIGINT FROM t
+UNION ALL SELECT 'null_label', nul::BIGINT FROM t
+UNION ALL SELECT 'other_label', (n - valid - nul)::BIGINT FROM t
+UNION ALL SELECT 'exact_repeats', ((SELECT n FROM t) - (SELECT count(*) FROM d))::BIGINT
+UNION ALL SELECT 'conflicting_ids', (SELECT count(*) FROM ids)::BIGINT
+"""
+
+SITE_HEAVY_HITTERS_SQL = """
+SELECT site_id, count(*)::BIGINT AS approx_rows FROM ad_impressions WHERE site_id IS NOT NULL
+GROUP BY site_id HAVING count(*) >= (SELECT count(*) FROM ad_impressions) * 0.01
+"""

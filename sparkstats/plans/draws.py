@@ -73,3 +73,65 @@ def draws_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_draw_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 2.5/25/50/75/97.5% quantiles of every chain's draws, warm-up included."""
     return ops.approx_quantiles(load_table(spark, base_dir, TABLE), [0.025, 0.25, 0.5, 0.75, 0.975])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_KEPT_SQL = """
+WITH sz AS (SELECT run_id, param, idx, count(*) AS dn FROM posterior_draws GROUP BY run_id, param, idx),
+aft AS (
+  SELECT d.*, row_number() OVER (PARTITION BY d.run_id, d.param, d.idx ORDER BY d.draw) - 1 AS r
+  FROM posterior_draws d JOIN sz USING (run_id, param, idx) WHERE d.draw >= floor(sz.dn * 0.1)
+), kept AS (SELECT run_id, param, idx, draw, value, r // 10 AS k FROM aft WHERE r % 10 = 0),
+st AS (SELECT run_id, param, idx, count(*) AS nn, min(value) AS lo, max(value) AS hi FROM kept GROUP BY run_id, param, idx)
+"""
+
+THIN_DRAWS_SQL = _KEPT_SQL + "SELECT run_id, param, idx, draw, value FROM kept"
+
+POSTERIOR_MEANS_SQL = _KEPT_SQL + "SELECT run_id, param, idx, count(*)::BIGINT AS draws, avg(value) AS mean FROM kept GROUP BY run_id, param, idx"
+
+
+def _histogram_sql(bins: int) -> str:
+    return _KEPT_SQL + f""", binned AS (
+  SELECT k.run_id, k.param, k.idx,
+         CASE WHEN st.hi = st.lo THEN 1 ELSE least(floor((k.value - st.lo) / ((st.hi - st.lo) / {bins})) + 1, {bins}) END AS bin
+  FROM kept k JOIN st USING (run_id, param, idx)
+), counts AS (SELECT run_id, param, idx, bin, count(*) AS c FROM binned GROUP BY ALL),
+allbins AS (
+  SELECT st.*, r.b AS bin FROM st, range(1, {bins} + 1) r(b) WHERE st.hi > st.lo OR r.b = 1
+), hist AS (
+  SELECT a.run_id, a.param, a.idx, a.bin::INTEGER AS bin,
+         CASE WHEN a.hi = a.lo THEN a.lo ELSE a.lo + (a.bin - 0.5) * ((a.hi - a.lo) / {bins}) END AS centre,
+         coalesce(c.c, 0)::BIGINT AS "count", a.nn, CASE WHEN a.hi > a.lo THEN (a.hi - a.lo) / {bins} END AS width
+  FROM allbins a LEFT JOIN counts c USING (run_id, param, idx, bin)
+)
+"""
+
+
+DENSITY_HISTOGRAM_SQL = _histogram_sql(10) + """
+SELECT run_id, param, idx, bin, centre, "count", "count" / (nn * width) AS density FROM hist
+"""
+
+PERCENTILE_BINS_1D_SQL = _histogram_sql(200) + """
+SELECT run_id, param, idx, bin, centre, "count",
+       100.0 * sum("count") OVER (PARTITION BY run_id, param, idx ORDER BY "count", bin ROWS UNBOUNDED PRECEDING) / nn AS pct
+FROM hist
+"""
+
+HPD_INTERVAL_SQL = _KEPT_SQL + """, ranked AS (
+  SELECT run_id, param, idx, value, row_number() OVER (PARTITION BY run_id, param, idx ORDER BY value, draw) - 1 AS vr FROM kept
+), pairs AS (
+  SELECT a.run_id, a.param, a.idx, st.nn, a.vr, a.value AS lo, b.value AS hi
+  FROM ranked a JOIN st USING (run_id, param, idx)
+  JOIN ranked b ON b.run_id = a.run_id AND b.param = a.param AND b.idx = a.idx AND b.vr = a.vr + floor(st.nn * 0.95)
+)
+SELECT run_id, param, idx, nn::BIGINT AS n, first(lo ORDER BY hi - lo, vr) AS lo, first(hi ORDER BY hi - lo, vr) AS hi
+FROM pairs GROUP BY run_id, param, idx, nn
+"""
+
+BATCH_MEANS_ERROR_SQL = _KEPT_SQL + """, bm AS (
+  SELECT k.run_id, k.param, k.idx, k.k // (st.nn // 100) AS batch, avg(k.value) AS m
+  FROM kept k JOIN st USING (run_id, param, idx) WHERE st.nn >= 100 AND k.k // (st.nn // 100) < 100 GROUP BY ALL
+), err AS (SELECT run_id, param, idx, stddev_pop(m) / 10.0 AS mc_error FROM bm GROUP BY ALL)
+SELECT st.run_id, st.param, st.idx, st.nn::BIGINT AS n, err.mc_error FROM st LEFT JOIN err USING (run_id, param, idx)
+"""

@@ -39,3 +39,14 @@ def accepted_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantined_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed feed lines with their file name and line number."""
     return parsed_feed(spark, base_dir)[1]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LINE_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE contains(line, 'a'))::BIGINT AS lines_with_a,
+       count(*) FILTER (WHERE contains(line, 'b'))::BIGINT AS lines_with_b
+FROM feed_lines
+"""
+
+FILTER_CONTAINS_SQL = "SELECT file_name, line_no, line FROM feed_lines WHERE contains(line, 'a99f214a')"

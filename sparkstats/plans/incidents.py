@@ -55,3 +55,48 @@ def smooth_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return fitted.join(daily.select("series", "t", "day"), on=["series", "t"]).select(
         "series", "day", F.col("t").cast("int").alias("t"), F.col("events").cast("long").alias("events"), "fitted", "lo", "hi"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DAILY_SQL = """
+WITH d AS (
+  SELECT series, (CAST(timezone('UTC', occurred_at) AS DATE) - DATE '2026-01-01') AS t, incident_id
+  FROM incidents WHERE occurred_at IS NOT NULL
+), c AS (SELECT series, t, count(DISTINCT incident_id) AS events FROM d WHERE t BETWEEN 0 AND 364 GROUP BY series, t),
+s AS (SELECT DISTINCT series FROM incidents),
+dense AS (
+  SELECT s.series, r.t, coalesce(c.events, 0)::BIGINT AS events
+  FROM s CROSS JOIN range(365) r(t) LEFT JOIN c ON c.series = s.series AND c.t = r.t
+), pre AS (
+  SELECT series, t AS sw, events,
+         coalesce(sum(events) OVER (PARTITION BY series ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::DOUBLE AS sb,
+         sum(events) OVER (PARTITION BY series)::DOUBLE AS tot, 365.0::DOUBLE AS np
+  FROM dense
+), lw AS (
+  SELECT *, lgamma(sb + 1) - (sb + 1) * ln(sw + 1) + lgamma(tot - sb + 1) - (tot - sb + 1) * ln(np - sw + 1) AS logw FROM pre
+), e AS (SELECT *, exp(logw - max(logw) OVER (PARTITION BY series)) AS rel FROM lw),
+w AS (SELECT *, rel / sum(rel) OVER (PARTITION BY series) AS w FROM e),
+summary AS (
+  SELECT series, 365 AS periods, max(tot)::BIGINT AS total, first(sw ORDER BY w DESC, sw)::INTEGER AS s_mode, max(w) AS s_prob,
+         sum(w * sw) AS s_mean, sum(w * (sb + 1) / (sw + 1)) AS early_rate, sum(w * (tot - sb + 1) / (np - sw + 1)) AS late_rate
+  FROM w GROUP BY series
+)
+"""
+
+POISSON_SWITCHPOINT_SQL = _DAILY_SQL + """
+SELECT series, periods::INTEGER AS periods, total, s_mode, s_prob, s_mean, early_rate, late_rate FROM summary
+"""
+
+SWITCHPOINT_JOB_SQL = _DAILY_SQL + """
+SELECT d.series, (DATE '2026-01-01' + d.t::INTEGER) AS day, d.t::INTEGER AS t, d.events,
+       CASE WHEN d.t < s.s_mode THEN s.early_rate ELSE s.late_rate END AS rate
+FROM dense d JOIN summary s USING (series)
+"""
+
+DAILY_INCIDENTS_ON_TIME_SQL = """
+SELECT series, CAST(timezone('UTC', occurred_at) AS DATE) AS day, count(DISTINCT incident_id)::BIGINT AS events
+FROM incidents
+WHERE occurred_at IS NOT NULL AND reported_at - occurred_at <= INTERVAL 7 DAYS
+GROUP BY ALL
+"""

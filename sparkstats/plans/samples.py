@@ -44,3 +44,20 @@ def interval_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "sample_id", F.lit("bayes").alias("method"), F.col("mu_lo").alias("lo"), F.col("mu_hi").alias("hi")
     )
     return intervals.interval_coverage(z.unionByName(t).unionByName(b), stats.select("sample_id", "true_mean"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SAMPLE_STATS_SQL = """
+WITH d AS (SELECT sample_id, seq, any_value(value) AS value FROM measurements GROUP BY sample_id, seq),
+s AS (SELECT sample_id, count(value)::BIGINT AS n, avg(value) AS mean, stddev_pop(value) AS sd_pop FROM d GROUP BY sample_id)
+"""
+
+SAMPLE_MOMENTS_SQL = _SAMPLE_STATS_SQL + "SELECT sample_id, n, mean, sd_pop FROM s"
+
+MEAN_CI_Z_SQL = _SAMPLE_STATS_SQL + """
+SELECT sample_id, n,
+       CASE WHEN n > 0 AND sd_pop > 0 THEN mean - 1.959964 * sd_pop / sqrt(n) END AS lo,
+       CASE WHEN n > 0 AND sd_pop > 0 THEN mean + 1.959964 * sd_pop / sqrt(n) END AS hi
+FROM s
+"""

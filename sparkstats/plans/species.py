@@ -55,3 +55,35 @@ def regression_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posterior band of the fitted line at ten x points per diet group."""
     post = regression.bayes_line_posterior(regression.line_stats(_brain_points(spark, base_dir), ["vore"]), ["vore"])
     return regression.regression_band(post, ["vore"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MEASURES_SQL = """
+WITH m AS (
+  SELECT species_id, vore, conservation, CASE WHEN bodywt > 0 THEN ln(bodywt) END AS x,
+         CASE WHEN sleep_total <> 0 THEN sleep_rem / sleep_total END AS y
+  FROM species_traits
+)
+"""
+
+DERIVE_MEASURES_SQL = _MEASURES_SQL + "SELECT species_id, x, y, vore AS series FROM m"
+
+FACET_WRAP_SQL = _MEASURES_SQL + """
+SELECT vore, count(*)::BIGINT AS "rows", min(x) AS x_min, max(x) AS x_max, min(y) AS y_min, max(y) AS y_max FROM m GROUP BY vore
+"""
+
+FACET_GRID_SQL = _MEASURES_SQL + """, p AS (
+  SELECT conservation, vore, count(*) AS c, min(x) AS x_min, max(x) AS x_max, min(y) AS y_min, max(y) AS y_max FROM m GROUP BY ALL
+), g AS (SELECT c1.conservation, v1.vore FROM (SELECT DISTINCT conservation FROM m) c1 CROSS JOIN (SELECT DISTINCT vore FROM m) v1)
+SELECT g.conservation, g.vore, coalesce(p.c, 0)::BIGINT AS "rows", p.x_min, p.x_max, p.y_min, p.y_max
+FROM g LEFT JOIN p ON g.conservation IS NOT DISTINCT FROM p.conservation AND g.vore IS NOT DISTINCT FROM p.vore
+"""
+
+OLS_BY_GROUP_SQL = """
+WITH pts AS (SELECT vore, ln(bodywt) AS x, ln(brainwt) AS y FROM species_traits WHERE bodywt > 0 AND brainwt > 0),
+s AS (SELECT vore, count(*) AS n, avg(x) AS xb, avg(y) AS yb, regr_sxx(y, x) AS sxx, regr_sxy(y, x) AS sxy FROM pts GROUP BY vore)
+SELECT vore, n::BIGINT AS n, CASE WHEN n >= 2 AND sxx > 0 THEN yb - sxy / sxx * xb END AS intercept,
+       CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope
+FROM s
+"""

@@ -110,3 +110,78 @@ def rate_shrinkage_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     per_unit.write.parquet(f"{out}/unit_rates")
     shrinkage.rate_summary(units).write.parquet(f"{out}/rate_summary")
     return spark.read.parquet(f"{out}/unit_rates").select(*per_unit.columns).withColumn("n", F.col("n"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_VALID_ROWS_SQL = """
+WITH v AS (
+  SELECT DISTINCT * FROM trial_counts
+  WHERE trials IS NOT NULL AND successes IS NOT NULL AND trials > 0 AND successes >= 0 AND successes <= trials
+), u AS (SELECT unit_id, sum(trials)::BIGINT AS n, sum(successes)::BIGINT AS x FROM v GROUP BY unit_id),
+su AS (SELECT study_id, unit_id, sum(trials)::BIGINT AS n, sum(successes)::BIGINT AS x FROM v GROUP BY study_id, unit_id)
+"""
+
+BINOMIAL_MOMENTS_SQL = _VALID_ROWS_SQL + """
+SELECT unit_id, x, n, x / n AS p_hat, sqrt(n * (x / n) * (1 - x / n)) AS se FROM u
+"""
+
+PROPORTION_CI_NORMAL_SQL = _VALID_ROWS_SQL + """, m AS (SELECT unit_id, x, n, sqrt(n * (x / n) * (1 - x / n)) AS se FROM u)
+SELECT unit_id, CASE WHEN se > 0 THEN (x - 1.959964 * se) / n END AS lo, CASE WHEN se > 0 THEN (x + 1.959964 * se) / n END AS hi FROM m
+"""
+
+_PROFILE_SQL = _VALID_ROWS_SQL + """, pairs AS (SELECT DISTINCT n, x FROM u),
+g AS (SELECT n, x, i, i::DOUBLE / 999.0 AS p, (999 - i)::DOUBLE / 999.0 AS q FROM pairs, range(1000) r(i)),
+l AS (
+  SELECT *, CASE WHEN x > 0 AND i = 0 THEN NULL WHEN n - x > 0 AND i = 999 THEN NULL
+                 ELSE (CASE WHEN x = 0 THEN 0 ELSE x * ln(p) END) + (CASE WHEN n - x = 0 THEN 0 ELSE (n - x) * ln(q) END) END AS ll
+  FROM g
+), e AS (SELECT *, coalesce(exp(ll - max(ll) OVER (PARTITION BY n, x)), 0) AS rel FROM l),
+prof AS (SELECT n, x, i::INTEGER AS i, p, rel / sum(rel) OVER (PARTITION BY n, x) AS mass FROM e)
+"""
+
+LIKELIHOOD_PROFILE_SQL = _PROFILE_SQL + "SELECT n, x, i, p, mass FROM prof"
+
+LIKELIHOOD_ESTIMATES_SQL = _PROFILE_SQL + """
+SELECT n, x, first(p ORDER BY mass DESC, i) AS most_likely, sum(p * mass) AS expected FROM prof GROUP BY n, x
+"""
+
+PROPORTION_CI_LIKELIHOOD_SQL = _PROFILE_SQL + """, kept AS (
+  SELECT * FROM (
+    SELECT *, coalesce(sum(mass) OVER (PARTITION BY n, x ORDER BY mass DESC, i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+    FROM prof
+  ) WHERE before < 0.95
+), iv AS (SELECT n, x, min(p) AS lo, max(p) AS hi, sum(mass) AS mass FROM kept GROUP BY n, x)
+SELECT u.unit_id, iv.lo, iv.hi, iv.mass FROM u JOIN iv USING (n, x)
+"""
+
+RATE_SUMMARY_SQL = _VALID_ROWS_SQL + """
+SELECT study_id, count(DISTINCT unit_id)::BIGINT AS units, sum(n)::BIGINT AS trials, sum(x)::BIGINT AS successes,
+       sum(x) / sum(n) AS pooled_rate, avg(x / n) AS mean_rate
+FROM su GROUP BY study_id
+"""
+
+_PRIOR_GRID_SQL = _VALID_ROWS_SQL + """, grid AS (
+  SELECT ia, ib, 1.0::DOUBLE + (ia + 0.5::DOUBLE) * 0.25::DOUBLE AS a, 1.0::DOUBLE + (ib + 0.5::DOUBLE) * 0.25::DOUBLE AS b
+  FROM range(56) t1(ia), range(56) t2(ib)
+), tr AS (SELECT study_id, n, x, count(*) AS c FROM su GROUP BY study_id, n, x),
+lw AS (
+  SELECT study_id, ia, ib, a, b,
+         sum(c * (lgamma(a + x) + lgamma(b + n - x) - lgamma(a + b + n) - lgamma(a) - lgamma(b) + lgamma(a + b))) AS logw
+  FROM tr, grid GROUP BY study_id, ia, ib, a, b
+), e AS (SELECT *, exp(logw - max(logw) OVER (PARTITION BY study_id)) AS rel FROM lw),
+nw AS (SELECT *, rel / sum(rel) OVER (PARTITION BY study_id) AS w FROM e)
+"""
+
+FIT_RATE_PRIOR_SQL = _PRIOR_GRID_SQL + """, fit AS (
+  SELECT study_id, sum(w * a) AS a_mean, sum(w * b) AS b_mean,
+         sum(CASE WHEN ia IN (0, 55) OR ib IN (0, 55) THEN w ELSE 0 END) AS edge_mass
+  FROM nw GROUP BY study_id
+), cnt AS (SELECT study_id, count(DISTINCT unit_id)::BIGINT AS units FROM su GROUP BY study_id)
+SELECT study_id, units, a_mean, b_mean, edge_mass FROM fit JOIN cnt USING (study_id)
+"""
+
+SHRINK_RATES_SQL = _PRIOR_GRID_SQL + """
+SELECT su.unit_id, su.n, su.x / su.n AS raw_rate, sum(nw.w * (nw.a + su.x) / (nw.a + nw.b + su.n)) AS shrunk_rate
+FROM su JOIN nw USING (study_id) GROUP BY su.study_id, su.unit_id, su.n, su.x
+"""
