@@ -1,9 +1,13 @@
 """The JVM ``String.hashCode`` as a Spark Column, and feature buckets built on it.
 
 ``String.hashCode`` folds ``h = 31 h + unit`` over the UTF-16 code units of the
-string, wrapping to 32 bits.  Spark SQL has no such function, so the fold is an
-``aggregate`` over the string's code points; a code point above U+FFFF is fed as
-its two surrogate units.  Everything stays inside whole-stage code generation.
+string, wrapping to 32 bits.  ``string_hash`` calls it directly through the
+``reflect`` SQL function (``java.util.Objects.hashCode``), one call per cell.
+``string_hash_fold`` computes the same value with SQL only, as an
+``aggregate`` over the string's code points (a code point above U+FFFF is fed
+as its two surrogate units); higher-order functions are interpreted rather
+than code-generated, so the fold is several times slower and serves as an
+independent check.
 """
 
 from __future__ import annotations
@@ -14,8 +18,8 @@ from pyspark.sql import functions as F
 _TWO_32 = 4294967296
 _TWO_31 = 2147483648
 
-def string_hash_unsigned(col: Column | str) -> Column:
-    """``String.hashCode`` of ``col`` as an unsigned value in [0, 2**32); null hashes as ''."""
+def string_hash_fold(col: Column | str) -> Column:
+    """``String.hashCode`` of ``col`` by a SQL fold, unsigned in [0, 2**32); null hashes as ''."""
     c = F.col(col) if isinstance(col, str) else col
     return F.aggregate(
         F.transform(F.split(F.coalesce(c, F.lit("")), ""), lambda ch: F.ascii(ch).cast("long")),
@@ -37,8 +41,14 @@ def to_signed32(unsigned: Column) -> Column:
 
 
 def string_hash(col: Column | str) -> Column:
-    """``String.hashCode`` of ``col`` as a signed 32-bit value (long column)."""
-    return to_signed32(string_hash_unsigned(col))
+    """``String.hashCode`` of ``col`` as a signed 32-bit value (long column); null hashes as ''."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"), F.coalesce(c, F.lit(""))).cast("long")
+
+
+def string_hash_unsigned(col: Column | str) -> Column:
+    """``String.hashCode`` of ``col`` as an unsigned value in [0, 2**32)."""
+    return F.pmod(string_hash(col), F.lit(_TWO_32))
 
 
 def feature_bucket(value: Column | str, position: Column | int, width: int = 1000) -> Column:

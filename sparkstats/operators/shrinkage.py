@@ -3,8 +3,18 @@
 Units of a group (a study, or all sites) share a Beta(a, b) prior of their
 rates.  Instead of sampling, the posterior of (a, b) is evaluated on an even
 grid of midpoints: ``log w(a, b) = sum over units [lnB(a+x, b+n-x) - lnB(a, b)]``.
-Units with the same (n, x) contribute identically, so the grid is expanded
-over distinct (group, n, x) triples with their multiplicity, never over units.
+
+The sum separates into terms of one grid coordinate each:
+
+    log w(a_i, b_j) = A(i) + B(j) - C(i + j) - U [lnG(a_i) + lnG(b_j) - lnG(a_i + b_j)]
+
+with A(i) = sum_u lnG(a_i + x_u), B(j) = sum_u lnG(b_j + n_u - x_u),
+C(k) = sum_u lnG(s_k + n_u) where s_k = a_i + b_j takes only 2G - 1 values,
+and U the number of units.  So log-gamma is evaluated over (grid column,
+distinct x), (grid row, distinct n - x) and (grid diagonal, distinct n)
+instead of over every (grid point, unit).  Likewise a unit's posterior mean
+rate sum_w w (a + x) / (a + b + n) = P(n) + x Q(n) is linear in x, with P and
+Q sums over the 2G - 1 diagonals, so it is computed per distinct (group, n).
 """
 
 from __future__ import annotations
@@ -14,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkstats.functions.special import beta_pdf, log_beta
+from sparkstats.functions.special import beta_pdf, lgamma
 
 # Default grid: 56 x 56 midpoints over [1, 15]^2.
 GRID_SIZE = 56
@@ -32,37 +42,52 @@ def rate_summary(units: DataFrame, by: Sequence[str] = ("study_id",), unit: str
     ).select(*by, "units", "trials", "successes", (F.col("successes") / F.col("trials")).alias("pooled_rate"), "mean_rate")
 
 
-def _grid_point(g: Column, size: int, lo: float, hi: float) -> tuple[Column, Column, Column, Column]:
-    step = (hi - lo) / size
-    ia = F.floor(g / size)
-    ib = F.pmod(g, F.lit(size))
-    return ia, ib, lo + (ia + 0.5) * step, lo + (ib + 0.5) * step
-
-
-def _expanded(triples: DataFrame, by: Sequence[str], size: int, lo: float, hi: float) -> DataFrame:
-    g = F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))).alias("g")
-    ex = triples.select(*by, "n", "x", "_units", g)
-    ia, ib, a, b = _grid_point(F.col("g"), size, lo, hi)
-    return ex.withColumn("_ia", ia).withColumn("_ib", ib).withColumn("a", a).withColumn("b", b)
+def _lgamma_sums(units: DataFrame, by: list[str], value: Column, coords: int, coord: Column, name: str) -> DataFrame:
+    """``by..., _c, name``: sum over units of lnG(coord(_c) + value) for each grid coordinate _c."""
+    counts = units.groupBy(*by, value.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+    ex = counts.select(*by, "_v", "_cnt", F.explode(F.sequence(F.lit(0), F.lit(coords - 1))).alias("_c"))
+    term = F.col("_cnt") * lgamma(coord + F.col("_v"))
+    return ex.withColumn("_term", term).groupBy(*by, "_c").agg(F.sum("_term").alias(name))
 
 
 def prior_grid_weights(
     units: DataFrame, by: Sequence[str] = ("study_id",), size: int = GRID_SIZE, lo: float = GRID_LO, hi: float = GRID_HI
 ) -> DataFrame:
-    """``by..., g, a, b, w, edge``: normalised posterior weight of each grid point per group."""
+    """``by..., g, k, a, b, w, edge``: normalised posterior weight of each grid point per group.
+
+    ``g = i * size + j`` numbers the point (a_i, b_j) and ``k = i + j`` its
+    diagonal, on which a + b is constant.
+    """
     by = list(by)
-    triples = units.groupBy(*by, "n", "x").agg(F.count(F.lit(1)).alias("_units"))
-    ex = _expanded(triples, by, size, lo, hi)
-    a, b, n, x = F.col("a"), F.col("b"), F.col("n"), F.col("x")
-    term = F.col("_units") * (log_beta(a + x, b + n - x) - log_beta(a, b))
-    logw = ex.groupBy(*by, "g", "_ia", "_ib", "a", "b").agg(F.sum(term).alias("_logw"))
+    step = (hi - lo) / size
+
+    def mid(c: Column) -> Column:
+        return lo + (c + 0.5) * step
+
+    col_sums = _lgamma_sums(units, by, F.col("x"), size, mid(F.col("_c")), "_sum_a").withColumnRenamed("_c", "_ia")
+    row_sums = _lgamma_sums(units, by, F.col("n") - F.col("x"), size, mid(F.col("_c")), "_sum_b").withColumnRenamed("_c", "_ib")
+    diag = 2 * size - 1
+    diag_sums = _lgamma_sums(units, by, F.col("n"), diag, 2 * lo + (F.col("_c") + 1.0) * step, "_sum_c").withColumnRenamed("_c", "_k")
+    sizes = units.groupBy(*by).agg(F.count(F.lit(1)).alias("_U"))
+    grid = sizes.select(*by, "_U", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))).alias("g")).select(
+        *by, "_U", "g", F.floor(F.col("g") / size).cast("int").alias("_ia"), F.pmod(F.col("g"), F.lit(size)).cast("int").alias("_ib")
+    ).withColumn("_k", F.col("_ia") + F.col("_ib"))
+    joined = (
+        grid.join(col_sums, on=[*by, "_ia"], how="inner")
+        .join(row_sums, on=[*by, "_ib"], how="inner")
+        .join(diag_sums, on=[*by, "_k"], how="inner")
+    )
+    a, b = mid(F.col("_ia")), mid(F.col("_ib"))
+    const = lgamma(a) + lgamma(b) - lgamma(a + b)
+    logw = F.col("_sum_a") + F.col("_sum_b") - F.col("_sum_c") - F.col("_U") * const
     w = Window.partitionBy(*by)
-    rel = F.exp(F.col("_logw") - F.max("_logw").over(w))
     edge = (F.col("_ia") == 0) | (F.col("_ia") == size - 1) | (F.col("_ib") == 0) | (F.col("_ib") == size - 1)
+    scored = joined.select(*by, "g", F.col("_k").alias("k"), a.alias("a"), b.alias("b"), logw.alias("_logw"), edge.alias("edge"))
+    rel = F.exp(F.col("_logw") - F.max("_logw").over(w))
     return (
-        logw.withColumn("_rel", rel)
+        scored.withColumn("_rel", rel)
         .withColumn("w", F.col("_rel") / F.sum("_rel").over(w))
-        .select(*by, "g", "a", "b", "w", edge.alias("edge"))
+        .select(*by, "g", "k", "a", "b", "w", "edge")
     )
 
 
@@ -95,18 +120,26 @@ def shrink_rates(
 ) -> DataFrame:
     """Units with ``raw_rate`` and ``shrunk_rate = sum_w w (a + x) / (a + b + n)``.
 
-    The posterior mean is computed once per distinct (group, n, x) and joined
-    back to the units.
+    Weights are summed per diagonal k (where a + b = s_k is constant), then
+    P(n) = sum_k W_k a-bar_k / (s_k + n) and Q(n) = sum_k W_k / (s_k + n) are
+    formed per distinct (group, n); a unit's rate is P(n) + x Q(n).
     """
     by = list(by)
+    step = (hi - lo) / size
     weights = weights if weights is not None else prior_grid_weights(units, by, size, lo, hi)
-    triples = units.groupBy(*by, "n", "x").agg(F.count(F.lit(1)).alias("_units"))
-    ex = _expanded(triples, by, size, lo, hi).select(*by, "n", "x", "g")
-    joined = ex.join(weights.select(*by, "g", "a", "b", "w"), on=[*by, "g"], how="inner")
-    shrunk = joined.groupBy(*by, "n", "x").agg(
-        F.sum(F.col("w") * (F.col("a") + F.col("x")) / (F.col("a") + F.col("b") + F.col("n"))).alias("shrunk_rate")
+    diag = weights.groupBy(*by, "k").agg(F.sum("w").alias("_W"), F.sum(F.col("w") * F.col("a")).alias("_WA"))
+    diag = diag.withColumn("_s", 2 * lo + (F.col("k") + 1.0) * step)
+    ns = units.select(*by, "n").distinct()
+    pq = ns.join(diag, on=by, how="inner").groupBy(*by, "n").agg(
+        F.sum(F.col("_WA") / (F.col("_s") + F.col("n"))).alias("_P"),
+        F.sum(F.col("_W") / (F.col("_s") + F.col("n"))).alias("_Q"),
+    )
+    return (
+        units.join(pq, on=[*by, "n"], how="inner")
+        .withColumn("shrunk_rate", F.col("_P") + F.col("x") * F.col("_Q"))
+        .withColumn("raw_rate", F.col("x") / F.col("n"))
+        .drop("_P", "_Q")
     )
-    return units.join(shrunk, on=[*by, "n", "x"], how="inner").withColumn("raw_rate", F.col("x") / F.col("n"))
 
 
 def rate_histogram(

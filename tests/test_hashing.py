@@ -62,3 +62,14 @@ def test_split_is_repeatable_and_by_key(spark):
     assert len({r.part for r in a.filter("id = '7'").collect()}) == 1
     share = sum(1 for p in pa.values() if p == "train") / len(pa)
     assert abs(share - 0.7) < 0.01
+
+
+def test_reflect_hash_equals_sql_fold(spark):
+    from sparkstats.functions.hashing import string_hash_fold, string_hash_unsigned
+
+    # made-up values for the test, including supplementary characters and padding
+    values = ["", "abc", "é😀", "polygenelubricants", "x" * 2000, " Mixed Case ", "🎉a🎉", None]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select(
+        string_hash_unsigned("v").alias("a"), string_hash_fold("v").alias("b")
+    ).collect()
+    assert all(r.a == r.b for r in rows)

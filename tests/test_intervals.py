@@ -39,7 +39,10 @@ def test_sigma_posterior_mass_and_equal_density():
     k, a = (n - 1) / 2, (n - 1) * s2 / 2
     mass = (1 - D.gammainc(k, a / hi**2)) - (1 - D.gammainc(k, a / lo**2))
     assert mass == pytest.approx(0.95, abs=1e-9)
-    logpdf = lambda u: -n * np.log(u) - a / u**2
+
+    def logpdf(u):
+        return -n * np.log(u) - a / u**2
+
     assert logpdf(lo) == pytest.approx(logpdf(hi), abs=1e-8)
     # mean by numerical integration
     for i in range(3):
