@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkstats.operators.ranking import blocked_row_number
 
 # Leading UTF-16 code units of a value that form its ranking block.
-_BLOCK_UNITS = 2
+_BLOCK_UNITS = 3
 
 
 def _cell(col: str) -> Column:

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 
 def approx_cardinality(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """``column, approx_distinct``: HyperLogLog++ distinct counts of non-null values, one pass."""
-    agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
-    cells = [F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("approx_distinct")) for c in columns]
-    return agg.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
+    """``column, approx_distinct``: HyperLogLog++ distinct counts of non-null values, one scan.
+
+    Cells are unpivoted to ``(column, value)`` and sketched per column, so
+    each aggregation buffer holds one sketch and partial sketches merge
+    before the shuffle; memory stays fixed whatever the number of values.
+    """
+    names = F.array(*[F.lit(c) for c in columns])
+    values = F.array(*[F.col(c).cast("string") for c in columns])
+    cells = df.select(F.explode(F.arrays_zip(names.alias("column"), values.alias("value"))).alias("_c")).select("_c.column", "_c.value")
+    return cells.groupBy("column").agg(F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"))
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:

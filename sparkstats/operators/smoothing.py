@@ -24,10 +24,6 @@ from pyspark.sql import functions as F
 Z_95 = 1.959964
 
 
-def _sum(arr: Column, f) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, e: acc + f(e))
-
-
 def loess(
     points: DataFrame, by: Sequence[str], t: str, y: str, span: float = 0.75, band: bool = True, z: float = Z_95
 ) -> DataFrame:
@@ -49,19 +45,30 @@ def loess(
     big_d = F.element_at(F.col("_near"), -1)["d"]
     step = step.withColumn("_D", big_d)
 
-    def weight(e: Column) -> Column:
-        u = F.when(F.col("_D") > 0, e["d"] / F.col("_D")).otherwise(F.lit(0.0))
-        return F.pow(1.0 - F.pow(u, 3), 3)
+    # one pass for the tricube weight w and scaled offset v = (t - t0) / D of each neighbour
+    scale = F.when(F.col("_D") > 0, F.col("_D")).otherwise(F.lit(1.0))
+    wv = F.transform(
+        F.col("_near"),
+        lambda e: F.struct(
+            F.pow(1.0 - F.pow(e["d"] / scale, 3), 3).alias("w"), ((e["t"] - t0) / scale).alias("v"), e["y"].alias("y")
+        ),
+    )
+    step = step.withColumn("_wv", wv)
+    names = [f"S{k}" for k in range(5)] + [f"T{k}" for k in range(3)] + [f"Q{k}" for k in range(5)]
+    zero = F.struct(*[F.lit(0.0).alias(n) for n in names])
 
-    def v(e: Column) -> Column:  # scaled offset (t - t0) / D, in [-1, 1]
-        return F.when(F.col("_D") > 0, (e["t"] - t0) / F.col("_D")).otherwise(F.lit(0.0))
+    def add(acc: Column, e: Column) -> Column:
+        w, v, y = e["w"], e["v"], e["y"]
+        v2 = v * v
+        powers = [F.lit(1.0), v, v2, v2 * v, v2 * v2]
+        fields = [acc[f"S{k}"] + w * powers[k] for k in range(5)]
+        fields += [acc[f"T{k}"] + w * powers[k] * y for k in range(3)]
+        fields += [acc[f"Q{k}"] + w * w * powers[k] for k in range(5)]
+        return F.struct(*[f.alias(n) for f, n in zip(fields, names)])
 
-    arr = F.col("_near")
-    sums = {f"S{k}": _sum(arr, lambda e, k=k: weight(e) * F.pow(v(e), k)) for k in range(5)}
-    sums.update({f"T{k}": _sum(arr, lambda e, k=k: weight(e) * F.pow(v(e), k) * e["y"]) for k in range(3)})
-    sums.update({f"Q{k}": _sum(arr, lambda e, k=k: weight(e) * weight(e) * F.pow(v(e), k)) for k in range(5)})
-    for name, expr in sums.items():
-        step = step.withColumn(f"_{name}", expr)
+    step = step.withColumn("_mom", F.aggregate(F.col("_wv"), zero, add))
+    for n in names:
+        step = step.withColumn(f"_{n}", F.col(f"_mom.{n}"))
     S = [F.col(f"_S{k}") for k in range(5)]
     T = [F.col(f"_T{k}") for k in range(3)]
     Q = [F.col(f"_Q{k}") for k in range(5)]

@@ -109,7 +109,7 @@ def approx_site_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketches.heavy_hitters(_log(spark, base_dir), "site_id", share=0.01)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 # The hashed features in position order, nulls as ''.
 _FEATURE_LIST_SQL = "[" + ", ".join(f"coalesce({c}, '')" for c in clicks.HASHED_FEATURES) + "]"

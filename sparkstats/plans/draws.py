@@ -75,7 +75,7 @@ def approx_draw_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.approx_quantiles(load_table(spark, base_dir, TABLE), [0.025, 0.25, 0.5, 0.75, 0.975])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _KEPT_SQL = """
 WITH sz AS (SELECT run_id, param, idx, count(*) AS dn FROM posterior_draws GROUP BY run_id, param, idx),

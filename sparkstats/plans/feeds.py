@@ -41,7 +41,7 @@ def quarantined_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed_feed(spark, base_dir)[1]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 LINE_COUNT_SQL = """
 SELECT count(*) FILTER (WHERE contains(line, 'a'))::BIGINT AS lines_with_a,

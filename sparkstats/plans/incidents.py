@@ -57,7 +57,7 @@ def smooth_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _DAILY_SQL = """
 WITH d AS (
@@ -100,3 +100,21 @@ FROM incidents
 WHERE occurred_at IS NOT NULL AND reported_at - occurred_at <= INTERVAL 7 DAYS
 GROUP BY ALL
 """
+
+
+def late_reports(spark: SparkSession, base_dir: str, max_delay_days: int = 7) -> DataFrame:
+    """Reports without an incident time, or filed more than ``max_delay_days`` after it.
+
+    These are the rows the daily counts set aside; listing them lets a
+    team follow up the sources that report late.
+    """
+    rows = load_table(spark, base_dir, TABLE)
+    delay = F.col("reported_at") - F.col("occurred_at")
+    late = F.col("occurred_at").isNull() | (delay > F.expr(f"INTERVAL {max_delay_days} DAYS"))
+    return rows.filter(late).select("incident_id", "series", "occurred_at", "reported_at", "severity")
+
+
+LATE_REPORTS_SQL = """
+SELECT incident_id, series, occurred_at, reported_at, severity FROM incidents
+WHERE occurred_at IS NULL OR reported_at - occurred_at > INTERVAL 7 DAYS
+"""

@@ -65,7 +65,7 @@ def argmax_row(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.argmax_row(_known(spark, base_dir), ["campaign_id"], "day", "margin_cents")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _KNOWN_SQL = """
 WITH k AS (SELECT campaign_id, day, margin_cents FROM margin_days WHERE margin_cents IS NOT NULL),

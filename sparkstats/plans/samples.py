@@ -46,7 +46,7 @@ def interval_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return intervals.interval_coverage(z.unionByName(t).unionByName(b), stats.select("sample_id", "true_mean"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _SAMPLE_STATS_SQL = """
 WITH d AS (SELECT sample_id, seq, any_value(value) AS value FROM measurements GROUP BY sample_id, seq),

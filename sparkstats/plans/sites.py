@@ -45,15 +45,26 @@ def site_click_shrinkage(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("site_id", "n", "raw_rate", "shrunk_rate")
 
 
-def _hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    valid = _valid(spark, base_dir).withColumn("t", yymmddhh_hour_index(F.col("hour"), FIRST_HOUR))
-    return valid.filter((F.col("t") >= 0) & (F.col("t") < HOURS))
+def _hourly_counts(spark: SparkSession, base_dir: str, by: list[str]) -> DataFrame:
+    """``by..., t, impressions, clicks`` per hour of the span.
+
+    Valid rows are first counted per raw hour text (partial aggregation), so
+    the text is parsed once per distinct hour rather than once per row;
+    hours outside the span are skipped.
+    """
+    per_text = _valid(spark, base_dir).groupBy(*by, "hour").agg(
+        F.count(F.lit(1)).alias("impressions"), F.sum("label").cast("long").alias("clicks")
+    )
+    timed = per_text.withColumn("t", yymmddhh_hour_index(F.col("hour"), FIRST_HOUR)).filter((F.col("t") >= 0) & (F.col("t") < HOURS))
+    return timed.groupBy(*by, F.col("t").cast("int").alias("t")).agg(
+        F.sum("impressions").cast("long").alias("impressions"), F.sum("clicks").cast("long").alias("clicks")
+    )
 
 
 def hourly_click_switchpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site category: posterior of the hour at which the hourly click rate switches."""
-    hourly = _hourly(spark, base_dir)
-    counts = hourly.groupBy("site_category", "t").agg(F.sum("label").cast("long").alias("events"))
+    hourly = _hourly_counts(spark, base_dir, ["site_category"]).cache()
+    counts = hourly.select("site_category", "t", F.col("clicks").alias("events"))
     dense = switchpoint.dense_counts(counts, hourly.select("site_category"), "site_category", HOURS)
     summary = switchpoint.poisson_switchpoint(dense, "site_category")
     return summary.select("site_category", "total", "s_mode", "s_prob", "s_mean", "early_rate", "late_rate")
@@ -61,9 +72,7 @@ def hourly_click_switchpoint(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_ctr_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """LOESS trend of the hourly click-through rate over the hours that have valid rows."""
-    per_hour = _hourly(spark, base_dir).groupBy("t").agg(
-        F.count(F.lit(1)).alias("impressions"), F.avg("label").alias("ctr")
-    ).withColumn("_scope", F.lit(0))
+    per_hour = _hourly_counts(spark, base_dir, []).withColumn("ctr", F.col("clicks") / F.col("impressions")).withColumn("_scope", F.lit(0)).cache()
     fitted = smoothing.loess(per_hour, by=["_scope"], t="t", y="ctr", span=0.75, band=False)
     return fitted.join(per_hour.select("t", "impressions"), on="t").select(
         F.col("t").cast("int").alias("t"), "impressions", "ctr", "fitted"

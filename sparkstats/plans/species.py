@@ -57,7 +57,7 @@ def regression_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return regression.regression_band(post, ["vore"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _MEASURES_SQL = """
 WITH m AS (

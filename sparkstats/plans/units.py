@@ -112,7 +112,7 @@ def rate_shrinkage_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/unit_rates").select(*per_unit.columns).withColumn("n", F.col("n"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _VALID_ROWS_SQL = """
 WITH v AS (
