@@ -115,6 +115,7 @@ def late_reports(spark: SparkSession, base_dir: str, max_delay_days: int = 7) ->
 
 
 LATE_REPORTS_SQL = """
-SELECT incident_id, series, occurred_at, reported_at, severity FROM incidents
+SELECT incident_id, series, timezone('UTC', occurred_at) AS occurred_at, timezone('UTC', reported_at) AS reported_at, severity
+FROM incidents
 WHERE occurred_at IS NULL OR reported_at - occurred_at > INTERVAL 7 DAYS
 """
