@@ -40,8 +40,12 @@ def is_valid_label(click: str = "click") -> Column:
 
 
 def valid_clicks(df: DataFrame, click: str = "click", label: str = "label") -> DataFrame:
-    """Rows with a valid label, with ``label`` added as a 0.0/1.0 double."""
-    return df.filter(is_valid_label(click)).withColumn(label, F.col(click).cast("double"))
+    """Rows with a valid label, with ``label`` added as a 0.0/1.0 double.
+
+    The filter is a plain ``IN`` list (a null label fails it), so it is
+    pushed down to the Parquet scan.
+    """
+    return df.filter(F.col(click).isin(*VALID_LABELS)).withColumn(label, F.col(click).cast("double"))
 
 
 def invalid_clicks(df: DataFrame, click: str = "click") -> DataFrame:

@@ -68,10 +68,9 @@ def fit_categorical_forest(spark: SparkSession, base_dir: str, out_dir: str | No
     features = clicks.HASHED_FEATURES
     dictionary = encoding.category_dictionary(log, features).persist(StorageLevel.MEMORY_AND_DISK)
     arity = {r["column"]: r["distinct_values"] for r in dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values")).collect()}
-    valid = clicks.valid_clicks(log)
-    coded = encoding.ordinal_encode(valid.withColumn("_key", F.monotonically_increasing_id()), features, key="_key", dictionary=dictionary)
-    rows = valid.withColumn("_key", F.monotonically_increasing_id()).select("_key", "id", "label")
-    data = coded.join(rows, on="_key").transform(clicks.train_test_split)
+    keyed = clicks.valid_clicks(log).withColumn("_key", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    coded = encoding.ordinal_encode(keyed, features, key="_key", dictionary=dictionary)
+    data = coded.join(keyed.select("_key", "id", "label"), on="_key").transform(clicks.train_test_split)
     data = data.withColumn("features", array_to_vector(F.transform("codes", lambda c: c.cast("double"))))
     data = models.with_categorical_metadata(data, "features", features, [arity.get(c, 0) for c in features], 4000)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)

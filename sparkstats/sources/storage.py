@@ -33,8 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, key: str) -> str:
-    """A stable folder for ``job`` over input ``key``: reruns and restarts find their state here."""
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    """A stable folder for ``job`` over input ``key``: reruns and restarts find their state here.
+
+    The package version is part of the folder key, so a new release never
+    resumes from state written by a different query plan.
+    """
+    from sparkstats import __version__
+
+    digest = hashlib.sha1(f"{__version__}:{key}".encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/{ROOT}/{job}/{digest}"
 
 
