@@ -124,3 +124,36 @@ def test_incident_daily_counts_fill_the_year(spark, data_root):
     daily = incident_plans.daily_counts(spark.read.parquet(f"{data_root}/odd/incidents.parquet"))
     per_series = daily.groupBy("series").count().collect()
     assert all(r["count"] == 365 for r in per_series)
+
+
+def test_model_fits_reach_their_optimum(spark, data_root):
+    import numpy as np
+
+    from sparkstats.plans import click_models
+    from sparkstats.sources import load_table
+
+    base = f"{data_root}/sf0.001"
+    rows = clicks.hash_features(load_table(spark, base, "ad_impressions"), keep=()).collect()
+    X = np.zeros((len(rows), 1000))
+    y = np.array([r.label for r in rows])
+    for i, r in enumerate(rows):
+        X[i, r.buckets] = 1.0
+    lin = {r.bucket: r.weight for r in click_models.fit_linear(spark, base).collect()}
+    beta = np.array([lin.get(j, 0.0) for j in range(1000)])
+    best = np.linalg.lstsq(X, y, rcond=None)[0]
+    assert np.mean((X @ beta - y) ** 2) <= 1.001 * np.mean((X @ best - y) ** 2)
+    log = {r.bucket: r.weight for r in click_models.fit_logistic(spark, base).collect()}
+    b = np.array([log.get(j, 0.0) for j in range(1000)])
+
+    def loss(v):
+        p = np.clip(1 / (1 + np.exp(-(X @ v))), 1e-15, 1 - 1e-15)
+        return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
+
+    # a few damped Newton steps from the fitted weights can only lower the loss by a little
+    v = b.copy()
+    for _ in range(20):
+        p = 1 / (1 + np.exp(-(X @ v)))
+        grad = X.T @ (p - y)
+        hess = X.T @ (X * (p * (1 - p))[:, None]) + 1e-6 * np.eye(1000)
+        v = v - np.linalg.solve(hess, grad)
+    assert loss(b) <= min(loss(v), loss(b)) + 0.001
