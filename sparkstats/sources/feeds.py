@@ -67,6 +67,17 @@ def parse_feed_lines(
     return accepted, quarantine
 
 
+def read_click_csv(spark, path: str, columns: Sequence[str]) -> DataFrame:
+    """Click records from CSV files with a header line each, every column read as a string.
+
+    Standard CSV quoting applies; an empty field is null.  Use
+    :func:`parse_feed_lines` instead when malformed lines must be quarantined
+    rather than coerced.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+
+
 def lines_with(lines: DataFrame, needle: str, line_col: str = "line") -> DataFrame:
     """Lines containing ``needle`` as a literal, case-sensitive substring."""
     return lines.filter(F.col(line_col).contains(needle))

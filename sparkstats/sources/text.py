@@ -3,8 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files at ``path``: ``value string``."""
     return spark.read.text(path)
+
+
+def _numbered(files: DataFrame) -> DataFrame:
+    lines = F.split(F.col("value"), "\r?\n", -1)
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.posexplode(lines).alias("line_no", "line"),
+    ).select("file_name", F.col("line_no").cast("long").alias("line_no"), "line")
+
+
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_no, line`` for every line of the text files at ``path``.
+
+    Each file is read whole, so line numbers are exact positions within
+    their file; files are the unit of work, one task per file.
+    """
+    return _numbered(spark.read.option("wholetext", True).text(path).select("value", "_metadata"))
+
+
+def file_lines_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
+    """The same rows as :func:`file_lines`, as a stream of files arriving at ``path``."""
+    files = spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", max_files).text(path)
+    return _numbered(files.select("value", "_metadata"))

@@ -102,3 +102,30 @@ def test_label_audit(spark):
     df = spark.createDataFrame(rows, "id string, click string, f string")
     got = {r.check: r.rows for r in clicks.label_audit(df).collect()}
     assert got == {"rows": 5, "valid_label": 3, "null_label": 1, "other_label": 1, "exact_repeats": 1, "conflicting_ids": 1}
+
+
+def test_click_csv_round_trip(spark, scratch):
+    rows = [("1", "0", "a,b"), ("2", "1", None), ("3", "1", 'say "hi"')]
+    df = spark.createDataFrame(rows, "id string, click string, site string")
+    df.coalesce(2).write.option("header", True).csv(f"{scratch}/csv")
+    back = feeds.read_click_csv(spark, f"{scratch}/csv", COLS)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_delivered_files_become_numbered_lines(spark, scratch):
+    import os
+
+    from sparkstats.sources.text import file_lines
+
+    os.makedirs(f"{scratch}/landing")
+    # made-up feed files for the test: a header with a byte-order mark, CRLF endings, a junk line
+    with open(f"{scratch}/landing/a.csv", "w", newline="") as f:
+        f.write("\ufeffid,click,site\r\n1,0,x\r\n#junk\r\n")
+    with open(f"{scratch}/landing/b.csv", "w", newline="") as f:
+        f.write("id,click,site\n2,1,\"q,r\"\n")
+    lines = file_lines(spark, f"{scratch}/landing")
+    got = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in lines.collect()}
+    assert got[("a.csv", 1)] == "1,0,x" and got[("b.csv", 1)] == '2,1,"q,r"'
+    accepted, quarantine = feeds.parse_feed_lines(lines, COLS)
+    assert sorted((r.id, r.site) for r in accepted.collect()) == [("1", "x"), ("2", "q,r")]
+    assert [r.line for r in quarantine.collect()] == ["#junk"]
