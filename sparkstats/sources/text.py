@@ -25,10 +25,10 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole, so line numbers are exact positions within
     their file; files are the unit of work, one task per file.
     """
-    return _numbered(spark.read.option("wholetext", True).text(path).select("value", "_metadata"))
+    return _numbered(spark.read.text(path, wholetext=True).select("value", "_metadata"))
 
 
 def file_lines_stream(spark: SparkSession, path: str, max_files: int = 1) -> DataFrame:
     """The same rows as :func:`file_lines`, as a stream of files arriving at ``path``."""
-    files = spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", max_files).text(path)
+    files = spark.readStream.option("maxFilesPerTrigger", max_files).text(path, wholetext=True)
     return _numbered(files.select("value", "_metadata"))

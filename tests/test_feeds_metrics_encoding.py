@@ -129,3 +129,28 @@ def test_delivered_files_become_numbered_lines(spark, scratch):
     accepted, quarantine = feeds.parse_feed_lines(lines, COLS)
     assert sorted((r.id, r.site) for r in accepted.collect()) == [("1", "x"), ("2", "q,r")]
     assert [r.line for r in quarantine.collect()] == ["#junk"]
+
+
+def test_delivered_files_stream_into_the_same_records(spark, scratch):
+    import os
+
+    from sparkstats.sources.text import file_lines_stream
+
+    os.makedirs(f"{scratch}/landing")
+    # made-up feed files for the test, arriving one after the other
+    with open(f"{scratch}/landing/a.csv", "w") as f:
+        f.write("id,click,site\n1,0,x\n")
+
+    def run():
+        accepted, _ = feeds.parse_feed_lines(file_lines_stream(spark, f"{scratch}/landing"), COLS)
+        q = (accepted.dropDuplicates(["file_name", "line_no"]).writeStream.format("parquet")
+             .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run()
+    with open(f"{scratch}/landing/b.csv", "w") as f:
+        f.write("id,click,site\n2,1,y\n3,1,z\n")
+    run()
+    got = sorted(r.id for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == ["1", "2", "3"]
