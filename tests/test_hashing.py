@@ -73,3 +73,8 @@ def test_reflect_hash_equals_sql_fold(spark):
         string_hash_unsigned("v").alias("a"), string_hash_fold("v").alias("b")
     ).collect()
     assert all(r.a == r.b for r in rows)
+
+
+def test_drop_positions_ignores_out_of_range(spark):
+    df = spark.createDataFrame([("i", "1", "a", "b", "c")], "id string, click string, f0 string, f1 string, f2 string")
+    assert clicks.drop_positions(df, [3, 10, 99]).columns == ["id", "click", "f0", "f2"]
