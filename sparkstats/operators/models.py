@@ -26,11 +26,12 @@ def bucket_vectors(hashed: DataFrame, width: int, buckets: str = "buckets", out:
     return model.transform(tokens).drop("_tokens")
 
 
-def fit_logistic(vectors: DataFrame, features: str = "features", label: str = "label", max_iter: int = 100, tol: float = 1e-7) -> LogisticRegressionModel:
+def fit_logistic(vectors: DataFrame, features: str = "features", label: str = "label", max_iter: int = 50, tol: float = 1e-7) -> LogisticRegressionModel:
     """Maximum-likelihood logistic regression without intercept or penalty (L-BFGS).
 
-    On the hashed click vectors the mean log loss is within 1e-5 of its
-    converged value after 25 iterations; the defaults leave a wide margin.
+    On the hashed click vectors the mean log loss is within 2e-5 of its
+    converged value after 25 iterations and within 2e-6 after 50, far inside
+    a 1e-3 tolerance; raise ``max_iter`` for other data if needed.
     """
     lr = LogisticRegression(
         featuresCol=features, labelCol=label, fitIntercept=False, regParam=0.0, elasticNetParam=0.0,
