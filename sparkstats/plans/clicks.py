@@ -204,3 +204,12 @@ SITE_HEAVY_HITTERS_SQL = """
 SELECT site_id, count(*)::BIGINT AS approx_rows FROM ad_impressions WHERE site_id IS NOT NULL
 GROUP BY site_id HAVING count(*) >= (SELECT count(*) FROM ad_impressions) * 0.01
 """
+
+HASH_FEATURES_SQL = f"""
+WITH rows_ AS (
+  SELECT row_number() OVER () AS rid, id, CAST(click AS DOUBLE) AS label, {_FEATURE_LIST_SQL} AS f
+  FROM ad_impressions WHERE click IN ('0', '1')
+), cells AS (SELECT rid, id, label, unnest(range(10)) AS pos, unnest(f) AS val FROM rows_)
+SELECT id, label, list_sort(list_distinct(list({_bucket_sql('val', 'pos')}::INTEGER))) AS buckets
+FROM cells GROUP BY rid, id, label
+"""
