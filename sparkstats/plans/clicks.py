@@ -213,3 +213,33 @@ WITH rows_ AS (
 SELECT id, label, list_sort(list_distinct(list({_bucket_sql('val', 'pos')}::INTEGER))) AS buckets
 FROM cells GROUP BY rid, id, label
 """
+
+# A value's UTF-16 code units as a list: lists compare element by element, which is the string order wanted.
+_UTF16_KEY_SQL = (
+    "flatten(list_transform(list_filter(string_split(value, ''), lambda c: c <> ''), lambda c: CASE WHEN unicode(c) > 65535 "
+    "THEN [55296 + (unicode(c) - 65536) // 1024, 56320 + (unicode(c) - 65536) % 1024] ELSE [unicode(c)] END))"
+)
+_ENCODED_NAMES_SQL = "[" + ", ".join(f"'{c}'" for c in clicks.ENCODED_COLUMNS) + "]"
+_ENCODED_VALUES_SQL = "[" + ", ".join(f"coalesce({c}, '')" for c in clicks.ENCODED_COLUMNS) + "]"
+
+_DICTIONARY_SQL = f"""
+WITH cells AS (SELECT DISTINCT unnest({_ENCODED_NAMES_SQL}) AS "column", unnest({_ENCODED_VALUES_SQL}) AS value FROM ad_impressions),
+keyed AS (SELECT "column", value, {_UTF16_KEY_SQL} AS k FROM cells),
+dict AS (SELECT "column", value, (row_number() OVER (PARTITION BY "column" ORDER BY k) - 1)::BIGINT AS code FROM keyed)
+"""
+
+CATEGORY_DICTIONARY_SQL = _DICTIONARY_SQL + 'SELECT "column", value, code FROM dict'
+
+_CODES_SQL = _DICTIONARY_SQL + f""", rows_ AS (SELECT row_number() OVER () AS rid, id, {_ENCODED_VALUES_SQL} AS vals FROM ad_impressions),
+cells_r AS (SELECT rid, id, unnest(range(11)) AS pos, unnest({_ENCODED_NAMES_SQL}) AS "column", unnest(vals) AS value FROM rows_),
+coded AS (
+  SELECT c.rid, c.id, list(d.code ORDER BY c.pos) AS codes
+  FROM cells_r c JOIN dict d ON d."column" = c."column" AND d.value = c.value GROUP BY c.rid, c.id
+)
+"""
+
+ORDINAL_ENCODE_SQL = _CODES_SQL + "SELECT id, codes FROM coded"
+
+ASSEMBLE_FEATURES_SQL = _CODES_SQL + """
+SELECT id, codes[1]::DOUBLE AS label, list_transform(codes[2:], lambda c: c::DOUBLE) AS features FROM coded
+"""
