@@ -135,3 +135,43 @@ BATCH_MEANS_ERROR_SQL = _KEPT_SQL + """, bm AS (
 ), err AS (SELECT run_id, param, idx, stddev_pop(m) / 10.0 AS mc_error FROM bm GROUP BY ALL)
 SELECT st.run_id, st.param, st.idx, st.nn::BIGINT AS n, err.mc_error FROM st LEFT JOIN err USING (run_id, param, idx)
 """
+
+DRAWS_SUMMARY_SQL = _KEPT_SQL + """, ranked AS (
+  SELECT run_id, param, idx, value, row_number() OVER (PARTITION BY run_id, param, idx ORDER BY value, draw) - 1 AS vr FROM kept
+), hpd AS (
+  SELECT a.run_id, a.param, a.idx, first(a.value ORDER BY b.value - a.value, a.vr) AS hpd_lo, first(b.value ORDER BY b.value - a.value, a.vr) AS hpd_hi
+  FROM ranked a JOIN st USING (run_id, param, idx)
+  JOIN ranked b ON b.run_id = a.run_id AND b.param = a.param AND b.idx = a.idx AND b.vr = a.vr + floor(st.nn * 0.95)
+  GROUP BY a.run_id, a.param, a.idx
+), bm AS (
+  SELECT k.run_id, k.param, k.idx, k.k // (st.nn // 100) AS batch, avg(k.value) AS m
+  FROM kept k JOIN st USING (run_id, param, idx) WHERE st.nn >= 100 AND k.k // (st.nn // 100) < 100 GROUP BY ALL
+), err AS (SELECT run_id, param, idx, stddev_pop(m) / 10.0 AS mc_error FROM bm GROUP BY ALL),
+mom AS (
+  SELECT run_id, param, idx, count(*)::BIGINT AS n, avg(value) AS mean, stddev_pop(value) AS sd,
+         quantile_cont(value, 0.025) AS q025, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q75, quantile_cont(value, 0.975) AS q975
+  FROM kept GROUP BY run_id, param, idx
+)
+SELECT mom.*, hpd.hpd_lo, hpd.hpd_hi, err.mc_error
+FROM mom LEFT JOIN hpd USING (run_id, param, idx) LEFT JOIN err USING (run_id, param, idx)
+"""
+
+PERCENTILE_BINS_2D_SQL = _KEPT_SQL + """, pairs AS (
+  SELECT a.run_id, a.value AS x, b.value AS y
+  FROM kept a JOIN kept b ON a.run_id = b.run_id AND a.draw = b.draw
+  WHERE a.param = 'alpha' AND a.idx = 0 AND b.param = 'beta' AND b.idx = 0
+), bounds AS (SELECT run_id, count(*) AS np, min(x) AS x0, max(x) AS x1, min(y) AS y0, max(y) AS y1 FROM pairs GROUP BY run_id),
+binned AS (
+  SELECT p.run_id,
+         CASE WHEN b.x1 > b.x0 THEN least(floor((p.x - b.x0) / ((b.x1 - b.x0) / 20)) + 1, 20) ELSE 1 END AS xbin,
+         CASE WHEN b.y1 > b.y0 THEN least(floor((p.y - b.y0) / ((b.y1 - b.y0) / 20)) + 1, 20) ELSE 1 END AS ybin
+  FROM pairs p JOIN bounds b USING (run_id)
+), counts AS (SELECT run_id, xbin, ybin, count(*) AS c FROM binned GROUP BY ALL),
+cells AS (SELECT b.run_id, b.np, g // 20 + 1 AS xbin, g % 20 + 1 AS ybin FROM bounds b, range(400) r(g)),
+full_ AS (SELECT cells.run_id, cells.np, cells.xbin, cells.ybin, coalesce(counts.c, 0)::BIGINT AS "count" FROM cells LEFT JOIN counts USING (run_id, xbin, ybin)),
+pct AS (SELECT *, 100.0 * sum("count") OVER (PARTITION BY run_id ORDER BY "count", xbin, ybin ROWS UNBOUNDED PRECEDING) / np AS pct FROM full_)
+SELECT run_id, xbin::INTEGER AS xbin, ybin::INTEGER AS ybin, "count", pct,
+       CASE WHEN pct > 32.7 THEN 'inner' WHEN pct > 4.5 THEN 'outer' ELSE 'none' END AS region
+FROM pct
+"""

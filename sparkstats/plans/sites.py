@@ -87,3 +87,46 @@ def bucket_rate_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     per_pair = intervals.likelihood_interval(intervals.likelihood_profile(per_bucket))
     return _join_pairs(per_bucket, per_pair).select("bucket", "n", "x", "lo", "hi")
+
+
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
+
+SITE_CLICK_SHRINKAGE_SQL = """
+WITH su AS (
+  SELECT site_id, count(*) AS n, sum(CAST(click AS BIGINT)) AS x FROM ad_impressions WHERE click IN ('0', '1') GROUP BY site_id
+), grid AS (
+  SELECT ia, ib, 1.0::DOUBLE + (ia + 0.5::DOUBLE) * 0.25::DOUBLE AS a, 1.0::DOUBLE + (ib + 0.5::DOUBLE) * 0.25::DOUBLE AS b
+  FROM range(56) t1(ia), range(56) t2(ib)
+), tr AS (SELECT n, x, count(*) AS c FROM su GROUP BY n, x),
+lw AS (
+  SELECT ia, ib, a, b, sum(c * (lgamma(a + x) + lgamma(b + n - x) - lgamma(a + b + n) - lgamma(a) - lgamma(b) + lgamma(a + b))) AS logw
+  FROM tr, grid GROUP BY ia, ib, a, b
+), e AS (SELECT *, exp(logw - max(logw) OVER ()) AS rel FROM lw),
+nw AS (SELECT *, rel / sum(rel) OVER () AS w FROM e)
+SELECT su.site_id, su.n::BIGINT AS n, su.x / su.n AS raw_rate, sum(nw.w * (nw.a + su.x) / (nw.a + nw.b + su.n)) AS shrunk_rate
+FROM su, nw GROUP BY su.site_id, su.n, su.x
+"""
+
+HOURLY_CLICK_SWITCHPOINT_SQL = """
+WITH v AS (
+  SELECT site_category, CAST(click AS BIGINT) AS y,
+         date_diff('hour', TIMESTAMP '2026-03-01 00:00:00', try_strptime(hour, '%y%m%d%H')) AS t
+  FROM ad_impressions WHERE click IN ('0', '1') AND length(hour) = 8
+), inspan AS (SELECT * FROM v WHERE t BETWEEN 0 AND 335),
+cats AS (SELECT DISTINCT site_category FROM inspan),
+c AS (SELECT site_category, t, sum(y) AS events FROM inspan GROUP BY ALL),
+dense AS (
+  SELECT k.site_category, r.t, coalesce(c.events, 0)::BIGINT AS events
+  FROM cats k CROSS JOIN range(336) r(t) LEFT JOIN c ON c.site_category IS NOT DISTINCT FROM k.site_category AND c.t = r.t
+), pre AS (
+  SELECT site_category, t AS sw,
+         coalesce(sum(events) OVER (PARTITION BY site_category ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::DOUBLE AS sb,
+         sum(events) OVER (PARTITION BY site_category)::DOUBLE AS tot, 336.0::DOUBLE AS np
+  FROM dense
+), lw AS (SELECT *, lgamma(sb + 1) - (sb + 1) * ln(sw + 1) + lgamma(tot - sb + 1) - (tot - sb + 1) * ln(np - sw + 1) AS logw FROM pre),
+e AS (SELECT *, exp(logw - max(logw) OVER (PARTITION BY site_category)) AS rel FROM lw),
+w AS (SELECT *, rel / sum(rel) OVER (PARTITION BY site_category) AS w FROM e)
+SELECT site_category, max(tot)::BIGINT AS total, first(sw ORDER BY w DESC, sw)::INTEGER AS s_mode, max(w) AS s_prob,
+       sum(w * sw) AS s_mean, sum(w * (sb + 1) / (sw + 1)) AS early_rate, sum(w * (tot - sb + 1) / (np - sw + 1)) AS late_rate
+FROM w GROUP BY site_category
+"""

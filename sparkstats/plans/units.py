@@ -185,3 +185,26 @@ SHRINK_RATES_SQL = _PRIOR_GRID_SQL + """
 SELECT su.unit_id, su.n, su.x / su.n AS raw_rate, sum(nw.w * (nw.a + su.x) / (nw.a + nw.b + su.n)) AS shrunk_rate
 FROM su JOIN nw USING (study_id) GROUP BY su.study_id, su.unit_id, su.n, su.x
 """
+
+RATE_PRIOR_FIT_SQL = _PRIOR_GRID_SQL + """, fit AS (SELECT study_id, sum(w * a) AS am, sum(w * b) AS bm FROM nw GROUP BY study_id),
+r AS (SELECT study_id, x / n AS rate FROM su),
+bounds AS (SELECT study_id, min(rate) AS lo, max(rate) AS hi, count(*) AS nu FROM r GROUP BY study_id),
+binned AS (
+  SELECT r.study_id, CASE WHEN b.hi = b.lo THEN 1 ELSE least(floor((r.rate - b.lo) / (b.hi - b.lo) * 10) + 1, 10) END AS bin
+  FROM r JOIN bounds b USING (study_id)
+), counts AS (SELECT study_id, bin, count(*) AS c FROM binned GROUP BY ALL),
+allbins AS (SELECT b.*, g.bin FROM bounds b, range(1, 11) g(bin) WHERE b.hi > b.lo OR g.bin = 1),
+h AS (
+  SELECT a.study_id, a.bin, CASE WHEN a.hi = a.lo THEN a.lo ELSE a.lo + (a.bin - 0.5) * ((a.hi - a.lo) / 10) END AS centre,
+         coalesce(c.c, 0)::BIGINT AS units, a.nu, a.hi, a.lo
+  FROM allbins a LEFT JOIN counts c USING (study_id, bin)
+)
+SELECT h.study_id, h.bin::INTEGER AS bin, h.centre, h.units,
+       CASE WHEN h.hi > h.lo THEN h.units / (h.nu * ((h.hi - h.lo) / 10)) END AS density,
+       CASE WHEN h.centre > 0 AND h.centre < 1
+            THEN exp((f.am - 1) * ln(h.centre) + (f.bm - 1) * ln(1 - h.centre) - (lgamma(f.am) + lgamma(f.bm) - lgamma(f.am + f.bm)))
+            WHEN h.centre = 0 AND f.am > 1 THEN 0.0 WHEN h.centre = 1 AND f.bm > 1 THEN 0.0
+            WHEN h.centre = 0 AND f.am = 1 THEN exp(-(lgamma(f.am) + lgamma(f.bm) - lgamma(f.am + f.bm)))
+            WHEN h.centre = 1 AND f.bm = 1 THEN exp(-(lgamma(f.am) + lgamma(f.bm) - lgamma(f.am + f.bm))) END AS beta_density
+FROM h JOIN fit f USING (study_id)
+"""
