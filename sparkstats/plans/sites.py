@@ -130,3 +130,33 @@ SELECT site_category, max(tot)::BIGINT AS total, first(sw ORDER BY w DESC, sw)::
        sum(w * sw) AS s_mean, sum(w * (sb + 1) / (sw + 1)) AS early_rate, sum(w * (tot - sb + 1) / (np - sw + 1)) AS late_rate
 FROM w GROUP BY site_category
 """
+
+
+def _bucket_rate_intervals_sql() -> str:
+    from sparkstats.plans.clicks import _FEATURE_LIST_SQL, _bucket_sql
+
+    return f"""
+WITH rows_ AS (
+  SELECT row_number() OVER () AS rid, CAST(click AS DOUBLE) AS label, {_FEATURE_LIST_SQL} AS f FROM ad_impressions WHERE click IN ('0', '1')
+), cells AS (SELECT rid, label, unnest(range(10)) AS pos, unnest(f) AS val FROM rows_),
+sets AS (SELECT DISTINCT rid, label, {_bucket_sql('val', 'pos')} AS bucket FROM cells),
+u AS (SELECT bucket, count(*)::BIGINT AS n, sum(label)::BIGINT AS x FROM sets GROUP BY bucket),
+pairs AS (SELECT DISTINCT n, x FROM u),
+g AS (SELECT n, x, i, i::DOUBLE / 999.0 AS p, (999 - i)::DOUBLE / 999.0 AS q FROM pairs, range(1000) r(i)),
+l AS (
+  SELECT *, CASE WHEN x > 0 AND i = 0 THEN NULL WHEN n - x > 0 AND i = 999 THEN NULL
+                 ELSE (CASE WHEN x = 0 THEN 0 ELSE x * ln(p) END) + (CASE WHEN n - x = 0 THEN 0 ELSE (n - x) * ln(q) END) END AS ll
+  FROM g
+), e AS (SELECT *, coalesce(exp(ll - max(ll) OVER (PARTITION BY n, x)), 0) AS rel FROM l),
+prof AS (SELECT n, x, i, p, rel / sum(rel) OVER (PARTITION BY n, x) AS mass FROM e),
+kept AS (
+  SELECT * FROM (
+    SELECT *, coalesce(sum(mass) OVER (PARTITION BY n, x ORDER BY mass DESC, i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+    FROM prof
+  ) WHERE before < 0.95
+), iv AS (SELECT n, x, min(p) AS lo, max(p) AS hi FROM kept GROUP BY n, x)
+SELECT u.bucket::INTEGER AS bucket, u.n, u.x, iv.lo, iv.hi FROM u JOIN iv USING (n, x)
+"""
+
+
+BUCKET_RATE_INTERVALS_SQL = _bucket_rate_intervals_sql()

@@ -96,8 +96,6 @@ def rate_shrinkage_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     shrunken rates and the per-study rate summary below ``out_dir`` (a new
     run folder by default) and returns the per-unit table.
     """
-    from pyspark.sql import functions as F
-
     from sparkstats.sources.storage import run_dir
 
     out = out_dir or run_dir(spark, "rate_shrinkage_job")
@@ -109,7 +107,7 @@ def rate_shrinkage_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     per_unit = shrunk.select("study_id", "unit_id", "n", "x", "raw_rate", "a_mean", "b_mean", "shrunk_rate")
     per_unit.write.parquet(f"{out}/unit_rates")
     shrinkage.rate_summary(units).write.parquet(f"{out}/rate_summary")
-    return spark.read.parquet(f"{out}/unit_rates").select(*per_unit.columns).withColumn("n", F.col("n"))
+    return spark.read.parquet(f"{out}/unit_rates").select(*per_unit.columns)
 
 
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
@@ -208,3 +206,10 @@ SELECT h.study_id, h.bin::INTEGER AS bin, h.centre, h.units,
             WHEN h.centre = 1 AND f.bm = 1 THEN exp(-(lgamma(f.am) + lgamma(f.bm) - lgamma(f.am + f.bm))) END AS beta_density
 FROM h JOIN fit f USING (study_id)
 """
+
+RATE_SHRINKAGE_JOB_SQL = _PRIOR_GRID_SQL + """, fit AS (SELECT study_id, sum(w * a) AS a_mean, sum(w * b) AS b_mean FROM nw GROUP BY study_id)
+SELECT su.study_id, su.unit_id, su.n, su.x, su.x / su.n AS raw_rate, any_value(fit.a_mean) AS a_mean, any_value(fit.b_mean) AS b_mean,
+       sum(nw.w * (nw.a + su.x) / (nw.a + nw.b + su.n)) AS shrunk_rate
+FROM su JOIN nw USING (study_id) JOIN fit USING (study_id)
+GROUP BY su.study_id, su.unit_id, su.n, su.x
+"""
