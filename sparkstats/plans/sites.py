@@ -160,3 +160,33 @@ SELECT u.bucket::INTEGER AS bucket, u.n, u.x, iv.lo, iv.hi FROM u JOIN iv USING
 
 
 BUCKET_RATE_INTERVALS_SQL = _bucket_rate_intervals_sql()
+
+HOURLY_CTR_TREND_SQL = """
+WITH v AS (
+  SELECT CAST(click AS DOUBLE) AS y, date_diff('hour', TIMESTAMP '2026-03-01 00:00:00', try_strptime(hour, '%y%m%d%H')) AS t
+  FROM ad_impressions WHERE click IN ('0', '1') AND length(hour) = 8
+), h AS (SELECT t, count(*)::BIGINT AS impressions, sum(y) / count(*) AS ctr FROM v WHERE t BETWEEN 0 AND 335 GROUP BY t),
+m AS (SELECT greatest(floor(count(*) * 0.75), 1) AS q FROM h),
+pairs AS (
+  SELECT a.t AS t0, b.t, b.ctr AS y, abs(b.t - a.t)::DOUBLE AS d,
+         row_number() OVER (PARTITION BY a.t ORDER BY abs(b.t - a.t), b.t) AS rk
+  FROM h a, h b
+), near AS (SELECT pairs.* FROM pairs, m WHERE rk <= m.q),
+dd AS (SELECT t0, max(d) AS dmax FROM near GROUP BY t0),
+wv AS (
+  SELECT n.t0, n.y,
+         pow(1 - pow(CASE WHEN dd.dmax > 0 THEN n.d / dd.dmax ELSE 0 END, 3), 3) AS w,
+         CASE WHEN dd.dmax > 0 THEN (n.t - n.t0) / dd.dmax ELSE 0 END AS v
+  FROM near n JOIN dd USING (t0)
+), mo AS (
+  SELECT t0, sum(w) AS s0, sum(w * v) AS s1, sum(w * v * v) AS s2, sum(w * v * v * v) AS s3, sum(w * v * v * v * v) AS s4,
+         sum(w * y) AS u0, sum(w * v * y) AS u1, sum(w * v * v * y) AS u2
+  FROM wv GROUP BY t0
+), sol AS (
+  SELECT t0, u0, u1, u2, s2 * s4 - s3 * s3 AS c0, s2 * s3 - s1 * s4 AS c1, s1 * s3 - s2 * s2 AS c2,
+         s0 * (s2 * s4 - s3 * s3) + s1 * (s2 * s3 - s1 * s4) + s2 * (s1 * s3 - s2 * s2) AS det, s0 FROM mo
+)
+SELECT h.t::INTEGER AS t, h.impressions, h.ctr,
+       CASE WHEN abs(sol.det) > 1e-12 * greatest(abs(sol.s0 * sol.c0), 1e-300) THEN (sol.c0 * sol.u0 + sol.c1 * sol.u1 + sol.c2 * sol.u2) / sol.det END AS fitted
+FROM h JOIN sol ON sol.t0 = h.t
+"""
