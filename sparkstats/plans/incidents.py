@@ -119,3 +119,36 @@ SELECT incident_id, series, timezone('UTC', occurred_at) AS occurred_at, timezon
 FROM incidents
 WHERE occurred_at IS NULL OR reported_at - occurred_at > INTERVAL 7 DAYS
 """
+
+SMOOTH_TREND_SQL = _DAILY_SQL + """, pairs AS (
+  SELECT a.series, a.t AS t0, b.t, b.events::DOUBLE AS y, abs(b.t - a.t)::DOUBLE AS d,
+         row_number() OVER (PARTITION BY a.series, a.t ORDER BY abs(b.t - a.t), b.t) AS rk
+  FROM dense a JOIN dense b ON a.series = b.series
+), near AS (SELECT * FROM pairs WHERE rk <= 273),
+dd AS (SELECT series, t0, max(d) AS dmax FROM near GROUP BY series, t0),
+wv AS (
+  SELECT n.series, n.t0, n.y, pow(1 - pow(CASE WHEN dd.dmax > 0 THEN n.d / dd.dmax ELSE 0 END, 3), 3) AS w,
+         CASE WHEN dd.dmax > 0 THEN (n.t - n.t0) / dd.dmax ELSE 0 END AS v
+  FROM near n JOIN dd USING (series, t0)
+), mo AS (
+  SELECT series, t0, sum(w) AS s0, sum(w * v) AS s1, sum(w * v * v) AS s2, sum(w * v * v * v) AS s3, sum(w * v * v * v * v) AS s4,
+         sum(w * y) AS u0, sum(w * v * y) AS u1, sum(w * v * v * y) AS u2,
+         sum(w * w) AS q0, sum(w * w * v) AS q1, sum(w * w * v * v) AS q2, sum(w * w * v * v * v) AS q3, sum(w * w * v * v * v * v) AS q4
+  FROM wv GROUP BY series, t0
+), det AS (
+  SELECT *, s0 * (s2 * s4 - s3 * s3) + s1 * (s2 * s3 - s1 * s4) + s2 * (s1 * s3 - s2 * s2) AS dt FROM mo
+), coef AS (
+  SELECT *, (s2 * s4 - s3 * s3) / dt AS c0, (s2 * s3 - s1 * s4) / dt AS c1, (s1 * s3 - s2 * s2) / dt AS c2 FROM det
+), fit AS (
+  SELECT c.series, c.t0 AS t, c.c0, c.c0 * c.u0 + c.c1 * c.u1 + c.c2 * c.u2 AS fitted,
+         c.c0 * c.c0 * c.q0 + 2 * c.c0 * c.c1 * c.q1 + (2 * c.c0 * c.c2 + c.c1 * c.c1) * c.q2 + 2 * c.c1 * c.c2 * c.q3 + c.c2 * c.c2 * c.q4 AS ss
+  FROM coef c
+), band AS (
+  SELECT f.*, d.events,
+         sqrt(sum(pow(d.events - f.fitted, 2)) OVER (PARTITION BY f.series) / greatest(365 - sum(f.c0) OVER (PARTITION BY f.series), 1.0)) AS sigma
+  FROM fit f JOIN dense d ON d.series = f.series AND d.t = f.t
+)
+SELECT series, (DATE '2026-01-01' + t::INTEGER) AS day, t::INTEGER AS t, events, fitted,
+       fitted - 1.959964 * sigma * sqrt(greatest(ss, 0)) AS lo, fitted + 1.959964 * sigma * sqrt(greatest(ss, 0)) AS hi
+FROM band
+"""
