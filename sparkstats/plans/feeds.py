@@ -50,3 +50,29 @@ FROM feed_lines
 """
 
 FILTER_CONTAINS_SQL = "SELECT file_name, line_no, line FROM feed_lines WHERE contains(line, 'a99f214a')"
+
+_HEADER_SQL = ",".join(CLICK_LOG_COLUMNS)
+_FIELD_RE_SQL = '"(?:[^"]|"")*"|[^,"]*'
+
+_PARSED_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, line,
+         regexp_full_match(line, '(?:{_FIELD_RE_SQL})(?:,(?:{_FIELD_RE_SQL}))*') AS wf,
+         regexp_extract_all(line, '(?:^|,)({_FIELD_RE_SQL})', 1) AS f
+  FROM feed_lines
+  WHERE line <> '' AND regexp_replace(line, '^\\x{{FEFF}}', '') <> '{_HEADER_SQL}'
+), t AS (SELECT *, wf AND len(f) = {len(CLICK_LOG_COLUMNS)} AS ok FROM l)
+"""
+
+
+def _unquoted(i: int) -> str:
+    v = f"f[{i + 1}]"
+    text = f"CASE WHEN starts_with({v}, '\"') THEN replace({v}[2:-2], '\"\"', '\"') ELSE {v} END"
+    return f"nullif({text}, '')"
+
+
+FEED_INGEST_SQL = _PARSED_SQL + (
+    "SELECT file_name, line_no, " + ", ".join(f"{_unquoted(i)} AS {c}" for i, c in enumerate(CLICK_LOG_COLUMNS)) + " FROM t WHERE ok"
+)
+
+FEED_QUARANTINE_SQL = _PARSED_SQL + "SELECT file_name, line_no, line FROM t WHERE NOT ok"
