@@ -154,3 +154,16 @@ def test_delivered_files_stream_into_the_same_records(spark, scratch):
     run()
     got = sorted(r.id for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == ["1", "2", "3"]
+
+
+def test_sketches_against_exact_counts(spark):
+    from sparkstats.operators import sketches
+
+    # one hot site with a third of the rows, many rare ones, and nulls
+    rows = [("hot", f"d{i % 5000}") for i in range(6000)] + [(f"s{i}", None) for i in range(12000)] + [(None, "x")] * 100
+    df = spark.createDataFrame(rows, "site string, device string")
+    card = {r.column: r.approx_distinct for r in sketches.approx_cardinality(df, ["site", "device"]).collect()}
+    assert abs(card["site"] - 12001) <= 0.05 * 12001
+    assert abs(card["device"] - 5001) <= 0.05 * 5001
+    hh = {r.site: r.approx_rows for r in sketches.heavy_hitters(df, "site", share=0.01).collect()}
+    assert hh == {"hot": 6000}
