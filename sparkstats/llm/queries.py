@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm import bpe
+from sparkstats.llm import bpe, classifier, line_rules
 from sparkstats.sources.tables import load_table
 
 
@@ -26,3 +26,24 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def crc32_of(key: str) -> Column:
+    """CRC-32 of a key's decimal text; it deals rows to folds."""
+    return F.crc32(F.col(key).cast("string"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, from a classifier that has seen two of three folds."""
+    docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = crc32_of("doc_id") % 3 == 1
+    model = classifier.fit(docs, load_table(spark, base_dir, "labels"), "quality", ~held_out)
+    scored = docs.select("doc_id", held_out.alias("held_out"), classifier.quality_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def line_rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text measures of each document, and whether it stays once failed lines are gone."""
+    docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return line_rules.clean_documents(docs).select("doc_id", *measures, "base_failed", "kept", "words_kept")
