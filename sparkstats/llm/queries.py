@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm import bpe, classifier, line_rules
+from sparkstats.llm import bpe, classifier, line_dedup, line_rules, simhash
 from sparkstats.sources.tables import load_table
 
 
@@ -47,3 +47,14 @@ def line_rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return line_rules.clean_documents(docs).select("doc_id", *measures, "base_failed", "kept", "words_kept")
+
+
+def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without the lines that five sites or more share."""
+    return line_dedup.remove_shared_lines(load_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document, and the smallest document that its links reach."""
+    groups = simhash.near_duplicates(load_table(spark, base_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
