@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm import bpe, classifier, line_dedup, line_rules, simhash
+from sparkstats.llm import bpe, classifier, decontaminate, line_dedup, line_rules, simhash
 from sparkstats.sources.tables import load_table
 
 
@@ -58,3 +58,8 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint of each document, and the smallest document that its links reach."""
     groups = simhash.near_duplicates(load_table(spark, base_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, copied or with other numbers, names or units."""
+    return decontaminate.contaminated_pairs(load_table(spark, base_dir, "documents"), load_table(spark, base_dir, "benchmark"))
