@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm import bpe, classifier, decontaminate, line_dedup, line_rules, simhash
+from sparkstats.llm import bpe, classifier, decontaminate, line_dedup, line_rules, simhash, token_files
+from sparkstats.sources.storage import run_dir
 from sparkstats.sources.tables import load_table
 
 
@@ -63,3 +64,11 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document that holds a benchmark item, copied or with other numbers, names or units."""
     return decontaminate.contaminated_pairs(load_table(spark, base_dir, "documents"), load_table(spark, base_dir, "benchmark"))
+
+
+def token_file_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, as read back from the files that hold them."""
+    docs = load_table(spark, base_dir, "documents")
+    index = token_files.write_documents(docs, run_dir(spark, "token_files"), vocabulary("byte_bpe_50k.json"), end_id=0)
+    read = token_files.read_documents(index)
+    return read.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
