@@ -21,14 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkstats.llm.columns import free_name
+from sparkstats.llm.text_bytes import FACTOR, WHITE, word_hashes
 
 BITS = 18  # 2**BITS vectors; number 0 stands for "no feature here"
 NGRAMS = (3, 4)
 ECHOES = 4
 BLOCK = 1 << 20
-_WHITE = np.zeros(256, bool)
-_WHITE[[9, 10, 11, 12, 13, 32]] = True
-_FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
 def blocks(texts: list[bytes]) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
@@ -65,26 +63,15 @@ def features(data: np.ndarray) -> Iterator[np.ndarray]:
 
     ``data`` begins and ends with a space.
     """
-    white = _WHITE[data]
+    white = WHITE[data]
     shift = np.uint64(64 - BITS)
-    factor = np.uint64(_FACTOR)
-    starts = np.flatnonzero(white[:-1] & ~white[1:]) + 1
-    ends = np.flatnonzero(~white[:-1] & white[1:]) + 1
-    # Hash of a word: sum of byte * factor**position, moved to position 0.
-    powers = np.full(len(data), factor)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    inverse = np.full(len(data), np.uint64(pow(_FACTOR, -1, 1 << 64)))
-    inverse[0] = 1
-    inverse = np.multiply.accumulate(inverse)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers)])
+    starts, hashes = word_hashes(data, white)
     words = np.zeros(len(data), np.int32)
-    words[starts] = np.maximum(((total[ends] - total[starts]) * inverse[starts] * factor) >> shift, np.uint64(ECHOES + 1))
+    words[starts] = np.maximum(hashes >> shift, np.uint64(ECHOES + 1))
     yield words
     # A word that repeats one of the last few has a feature of its own, whatever the word.
     for back in range(1, ECHOES + 1):
         echo = np.zeros(len(data), np.int32)
-        hashes = words[starts]
         echo[starts[back:]] = np.where(hashes[back:] == hashes[:-back], back, 0)
         yield echo
     data = np.where(white, np.uint8(32), data).astype(np.uint64)
@@ -95,7 +82,7 @@ def features(data: np.ndarray) -> Iterator[np.ndarray]:
             if i < n - 1:
                 within &= ~white[i : len(data) - n + 1 + i]
         found = np.zeros(len(data), np.int32)
-        found[: len(gram)] = np.where(within, np.maximum(((gram + np.uint64(n << 40)) * factor) >> shift, np.uint64(ECHOES + 1)), 0)
+        found[: len(gram)] = np.where(within, np.maximum(((gram + np.uint64(n << 40)) * FACTOR) >> shift, np.uint64(ECHOES + 1)), 0)
         yield found
 
 

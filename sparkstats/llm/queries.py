@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm import bpe, classifier, decontaminate, line_dedup, line_rules, simhash, token_files
+from sparkstats.llm import bpe, classifier, decontaminate, line_dedup, line_rules, ppm, simhash, token_files
 from sparkstats.sources.storage import run_dir
 from sparkstats.sources.tables import load_table
 
@@ -72,3 +72,10 @@ def token_file_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     index = token_files.write_documents(docs, run_dir(spark, "token_files"), vocabulary("byte_bpe_50k.json"), end_id=0)
     read = token_files.read_documents(index)
     return read.select("doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of each document under a PPM model of four of five folds, beside that of single words."""
+    docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = crc32_of("doc_id") % 5 == 1
+    return ppm.score_documents(docs, ~held_out).withColumn("held_out", held_out)
