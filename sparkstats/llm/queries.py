@@ -7,10 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm import bpe, classifier, decontaminate, line_dedup, line_rules, ppm, simhash, token_files
+from sparkstats.llm import bpe, classifier, decontaminate, line_dedup, line_rules, ppm, simhash, token_files, url_filter
 from sparkstats.sources.storage import run_dir
 from sparkstats.sources.tables import load_table
 
+URL_RULES = (
+    url_filter.Rule("allow", "org/"),
+    url_filter.Rule("block", "example.org/es/"),
+    url_filter.Rule("block", "example.org/en/1"),
+    url_filter.Rule("allow", "com/fr/"),
+    url_filter.Rule("block", "com/de/"),
+)
+
 
 def vocabulary(name: str) -> str:
     """Path of vocabulary file ``name`` in the folder that TOKENIZER_DIR names."""
@@ -79,3 +87,8 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = crc32_of("doc_id") % 5 == 1
     return ppm.score_documents(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by ``URL_RULES`` or else by its characters."""
+    return url_filter.judge_urls(load_table(spark, base_dir, "pages").select("page_id", "url"), URL_RULES)
