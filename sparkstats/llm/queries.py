@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm import bpe, classifier, decontaminate, line_dedup, line_rules, ppm, simhash, token_files, url_filter
+from sparkstats.llm import bpe, classifier, decontaminate, line_dedup, line_rules, ppm, simhash, token_files, url_filter, warc
 from sparkstats.sources.storage import run_dir
 from sparkstats.sources.tables import load_table
 
+CRAWL_DATE = "2026-01-01T00:00:00Z"
 URL_RULES = (
     url_filter.Rule("allow", "org/"),
     url_filter.Rule("block", "example.org/es/"),
@@ -92,3 +93,15 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by ``URL_RULES`` or else by its characters."""
     return url_filter.judge_urls(load_table(spark, base_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def archived_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payload size and digest of each page, as read back from web archives that hold each payload once."""
+    records = warc.archived_pages(load_table(spark, base_dir, "pages"), CRAWL_DATE)
+    return records.select(
+        F.col("key").cast("long").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
