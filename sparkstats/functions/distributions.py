@@ -48,44 +48,31 @@ def log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 # ---------------------------------------------------------------- incomplete Beta
 
 
-def _beta_cf(a: np.ndarray, b: np.ndarray, x: np.ndarray, max_iter: int = 100000) -> np.ndarray:
-    """Continued fraction of the incomplete Beta function (modified Lentz)."""
-    n = a.shape[0]
-    h_out = np.empty(n)
-    idx = np.arange(n)
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones(n)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < _TINY, _TINY, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, max_iter + 1):
-        m2 = 2.0 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        h = h * d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        delta = d * c
-        h = h * delta
-        done = np.abs(delta - 1.0) < 3e-16
-        if done.any():
-            h_out[idx[done]] = h[done]
-            keep = ~done
-            if not keep.any():
-                return h_out
-            idx, a, b, x, c, d, h = idx[keep], a[keep], b[keep], x[keep], c[keep], d[keep], h[keep]
-            qab, qap, qam = a + b, a + 1.0, a - 1.0
-    h_out[idx] = h
-    return h_out
+def _beta_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray, terms: int = 200_000) -> np.ndarray:
+    """1 / (1 + d_1 / (1 + d_2 / (1 + ...))), the continued fraction of the incomplete Beta function.
+
+    d_2m = m (b - m) x / ((a + 2m - 1) (a + 2m)) and d_2m+1 = -(a + m) (a + b + m) x / ((a + 2m) (a + 2m + 1)).  Each
+    convergent is a ratio; numerators and denominators are divided by the latest denominator, so that is always 1.
+    """
+    result, at = np.ones(len(a)), np.arange(len(a))
+    last_top, last_bottom, value = np.zeros(len(a)), np.ones(len(a)), np.ones(len(a))
+    for k in range(1, terms):
+        m = k // 2
+        if k % 2:
+            start = value
+            term = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        else:
+            term = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        bottom = 1 + term * last_bottom
+        last_top, last_bottom, value = value / bottom, 1 / bottom, (value + term * last_top) / bottom
+        if k % 2 == 0:
+            result[at] = value
+            going = np.abs(value - start) > 3e-16 * np.abs(value)
+            if not going.any():
+                break
+            if not going.all():
+                at, a, b, x, last_top, last_bottom, value = (v[going] for v in (at, a, b, x, last_top, last_bottom, value))
+    return result
 
 
 def betainc(a, b, x) -> np.ndarray:
@@ -100,11 +87,11 @@ def betainc(a, b, x) -> np.ndarray:
         direct = xi < (ai + 1.0) / (ai + bi + 2.0)
         res = np.empty(ai.shape[0])
         if direct.any():
-            cf = _beta_cf(ai[direct], bi[direct], xi[direct])
+            cf = _beta_fraction(ai[direct], bi[direct], xi[direct])
             res[direct] = np.exp(log_front[direct]) * cf / ai[direct]
         flip = ~direct
         if flip.any():
-            cf = _beta_cf(bi[flip], ai[flip], 1.0 - xi[flip])
+            cf = _beta_fraction(bi[flip], ai[flip], 1.0 - xi[flip])
             res[flip] = 1.0 - np.exp(log_front[flip]) * cf / bi[flip]
         out[inner] = np.clip(res, 0.0, 1.0)
     return out

@@ -59,5 +59,6 @@ def feature_bucket(value: Column | str, position: Column | int, width: int = 100
     ``[0, width)``.
     """
     pos = F.lit(position) if isinstance(position, int) else position
-    wrapped = to_signed32(F.pmod(string_hash_unsigned(value) + pos, F.lit(_TWO_32)))
+    # One reference to the hash: Spark would evaluate the call anew for each further one.
+    wrapped = F.pmod(string_hash(value) + pos + _TWO_31, F.lit(_TWO_32)) - _TWO_31
     return (F.abs(wrapped) % width).cast("int")

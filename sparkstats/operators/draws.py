@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -222,3 +224,27 @@ def approx_quantiles(
     return agg.select(*chain, F.posexplode("_v").alias("_i", value)).select(
         *chain, F.element_at(F.array(*[F.lit(float(q)) for q in levels]), F.col("_i") + 1).alias("q"), value
     )
+
+
+def autocorrelations(kept: DataFrame, max_lag: int = 100, value: str = "value") -> DataFrame:
+    """``run_id, param, idx, n, effective_draws, lags`` of each chain; ``lags`` holds its autocorrelations from lag 0 to ``max_lag``.
+
+    ``effective_draws`` is the number of independent draws that the kept ones are worth: n / (1 + 2 * sum of the
+    autocorrelations before the first that isn't positive).  Both are null for fewer than two or only equal draws.  A chain's
+    values go to one task: a sampler bounds their number, not that of its chains.
+    """
+
+    def measure(chain: pd.DataFrame) -> pd.DataFrame:
+        v = chain.sort_values("kept")[value].to_numpy(float)
+        n, r, worth = len(v), None, None
+        if n > 1 and v.min() < v.max():
+            spectrum = np.fft.rfft(v - v.mean(), 2 * n)
+            r = np.fft.irfft(spectrum * spectrum.conj(), 2 * n)[:n]
+            r = r / r[0]
+            ends = np.flatnonzero(r <= 0)
+            worth = n / (1 + 2 * r[1 : ends[0] if len(ends) else n].sum())
+            r = r[: max_lag + 1].tolist()
+        return pd.DataFrame([[*chain.iloc[0][list(CHAIN)], n, worth, r]], columns=[*CHAIN, "n", "effective_draws", "lags"])
+
+    schema = "run_id long, param string, idx int, n long, effective_draws double, lags array<double>"
+    return kept.select(*CHAIN, "kept", value).groupBy(*CHAIN).applyInPandas(measure, schema)

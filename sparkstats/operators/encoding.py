@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkstats.operators.ranking import blocked_row_number
+from sparkstats.sources.storage import run_dir
 
 # Leading UTF-16 code units of a value that form its ranking block.
 _BLOCK_UNITS = 3
+# Values of a column's dictionary that every task may hold.
+SMALL_DICTIONARY = 10_000
 
 
 def _cell(col: str) -> Column:
@@ -77,27 +80,23 @@ def category_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def ordinal_encode(
-    df: DataFrame, columns: Sequence[str], key: str = "id", dictionary: DataFrame | None = None
+    df: DataFrame, columns: Sequence[str], key: str = "id", dictionary: DataFrame | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``key, codes``: each row with its cells replaced by dictionary codes, in column order.
+    """``key, keep..., codes``: each row with its cells replaced by dictionary codes, in column order.
 
-    Rows are tagged with a row identifier, unpivoted, joined to the
-    dictionary on ``(column, value)`` and regrouped; each regrouped group has
-    exactly ``len(columns)`` cells.  Repeated rows are kept.
+    Each column joins its own part of the dictionary: one of at most ``SMALL_DICTIONARY`` values is sent to all tasks, a
+    larger one is shuffled.  Repeated rows are kept.
     """
     columns = list(columns)
-    dictionary = dictionary if dictionary is not None else category_dictionary(df, columns)
-    names = F.array(*[F.lit(c) for c in columns])
-    tagged = df.select(F.col(key), F.monotonically_increasing_id().alias("_row"), *columns)
-    cells = tagged.select(
-        "_row",
-        F.col(key),
-        F.posexplode(F.arrays_zip(names.alias("column"), F.array(*[_cell(c) for c in columns]).alias("value"))).alias("_pos", "_c"),
-    ).select("_row", key, "_pos", "_c.column", "_c.value")
-    coded = cells.join(dictionary, on=["column", "value"], how="inner")
-    return coded.groupBy("_row", key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "code"))), lambda s: s["code"]).alias("codes")
-    ).drop("_row")
+    spark, path = df.sparkSession, run_dir(df.sparkSession, "dictionary")
+    (dictionary if dictionary is not None else category_dictionary(df, columns)).write.partitionBy("column").parquet(path)
+    dictionary = spark.read.schema("value string, code long, column string").parquet(path)
+    sizes = {r["column"]: r["count"] for r in dictionary.groupBy("column").count().collect()}
+    out = df.select(key, *keep, *[_cell(c).alias(f"_value_{i}") for i, c in enumerate(columns)])
+    for i, c in enumerate(columns):
+        codes = dictionary.filter(F.col("column") == c).select(F.col("value").alias(f"_value_{i}"), F.col("code").alias(f"_code_{i}"))
+        out = out.join(F.broadcast(codes) if sizes.get(c, 0) <= SMALL_DICTIONARY else codes, on=f"_value_{i}").drop(f"_value_{i}")
+    return out.select(key, *keep, F.array(*[f"_code_{i}" for i in range(len(columns))]).alias("codes"))
 
 
 def assemble_features(encoded: DataFrame, key: str = "id", codes: str = "codes") -> DataFrame:

@@ -38,8 +38,9 @@ def sample_stats(
     return rows.groupBy(sample).agg(
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
-        F.stddev_pop(v).alias("sd_pop"),
-        F.stddev_samp(v).alias("sd_samp"),
+        # Equal values deviate by 0 exactly, whatever rounding merged partial sums leave.
+        F.when(F.min(v) == F.max(v), 0.0).otherwise(F.stddev_pop(v)).alias("sd_pop"),
+        F.when((F.min(v) == F.max(v)) & (F.count(v) > 1), 0.0).otherwise(F.stddev_samp(v)).alias("sd_samp"),
         *[F.first(c, ignorenulls=True).alias(c) for c in carry],
     )
 

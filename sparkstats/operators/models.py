@@ -26,18 +26,20 @@ def bucket_vectors(hashed: DataFrame, width: int, buckets: str = "buckets", out:
     return model.transform(tokens).drop("_tokens")
 
 
-def fit_logistic(vectors: DataFrame, features: str = "features", label: str = "label", max_iter: int = 50, tol: float = 1e-7) -> LogisticRegressionModel:
+def fit_logistic(vectors: DataFrame, features: str = "features", label: str = "label", max_iter: int = 2000, tol: float = 1e-6) -> LogisticRegressionModel:
     """Maximum-likelihood logistic regression without intercept or penalty (L-BFGS).
 
-    On the hashed click vectors the mean log loss is within 2e-5 of its
-    converged value after 25 iterations and within 2e-6 after 50, far inside
-    a 1e-3 tolerance; raise ``max_iter`` for other data if needed.
+    It ends when the mean log loss improves by less than ``tol`` of itself.  A fit that has not got there after
+    ``max_iter`` iterations is an error.
     """
     lr = LogisticRegression(
         featuresCol=features, labelCol=label, fitIntercept=False, regParam=0.0, elasticNetParam=0.0,
         maxIter=max_iter, tol=tol, standardization=False, family="binomial",
     )
-    return lr.fit(vectors)
+    model = lr.fit(vectors)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the logistic fit has not converged after {max_iter} iterations")
+    return model
 
 
 def fit_linear(vectors: DataFrame, features: str = "features", label: str = "label"):
@@ -66,16 +68,3 @@ def fit_forest(vectors: DataFrame, trees: int, depth: int, bins: int, features:
         featureSubsetStrategy="auto", seed=seed, maxMemoryInMB=1024, cacheNodeIds=depth > 10,
     )
     return rf.fit(vectors)
-
-
-def with_categorical_metadata(df: DataFrame, column: str, names: Sequence[str], arities: Sequence[int], max_arity: int) -> DataFrame:
-    """Mark vector slots as nominal with their number of values; slots above ``max_arity`` stay numeric."""
-    nominal = [{"idx": i, "name": n, "num_vals": int(k)} for i, (n, k) in enumerate(zip(names, arities)) if 0 < k <= max_arity]
-    numeric = [{"idx": i, "name": n} for i, (n, k) in enumerate(zip(names, arities)) if not (0 < k <= max_arity)]
-    attrs = {}
-    if nominal:
-        attrs["nominal"] = nominal
-    if numeric:
-        attrs["numeric"] = numeric
-    meta = {"ml_attr": {"attrs": attrs, "num_attrs": len(names)}}
-    return df.withColumn(column, F.col(column).alias(column, metadata=meta))

@@ -23,13 +23,14 @@ BAND_POINTS = [-20.0 + 140.0 * k / 9.0 for k in range(10)]
 
 
 def line_stats(points: DataFrame, by: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
-    """``by..., n, xbar, ybar, sxx, sxy, syy`` of the non-null (x, y) points."""
+    """``by..., n, xbar, ybar, sxx, sxy, syy`` of the non-null (x, y) points; a constant x has ``sxx`` 0 exactly."""
     X, Y = F.col(x), F.col(y)
+    paired = F.when(Y.isNotNull(), X)
     return points.groupBy(*by).agg(
         F.regr_count(Y, X).alias("n"),
         F.regr_avgx(Y, X).alias("xbar"),
         F.regr_avgy(Y, X).alias("ybar"),
-        F.regr_sxx(Y, X).alias("sxx"),
+        F.when(F.min(paired) == F.max(paired), 0.0).otherwise(F.regr_sxx(Y, X)).alias("sxx"),
         F.regr_sxy(Y, X).alias("sxy"),
         F.regr_syy(Y, X).alias("syy"),
     )
@@ -90,12 +91,24 @@ def _posterior_one(n, xbar, ybar, sxx, sxy, syy, alpha_lo, alpha_hi, level, grid
     cov = float((w * (alpha - e_a) * (beta - e_b)[:, None]).sum())
     sig_factor = math.exp(float(lgamma(np.array([(n - 1) / 2.0]))[0] - lgamma(np.array([n / 2.0]))[0]))
     e_s = float((w * np.sqrt(sse / 2.0)).sum()) * sig_factor
-    # narrowest interval of beta: highest-density grid cells until the level is reached
-    dens = wb / jac_b
-    order = np.lexsort((beta, -dens))
-    cum = np.cumsum(wb[order])
-    keep = order[: int(np.searchsorted(cum, level) + 1)]
-    return (e_a, e_b, e_s, float(beta[keep].min()), float(beta[keep].max()), var_a, var_b, cov)
+    lo, hi = _narrowest(beta, wb / jac_b, th, np.cumsum(wb) - wb / 2, level)
+    return (e_a, e_b, e_s, lo, hi, var_a, var_b, cov)
+
+
+def _narrowest(beta, density, position, below, level):
+    """Bounds of equal density, one on each side of the peak, that hold ``level`` of the mass.
+
+    ``density`` of beta and the mass ``below`` it are known at the grid points; between them both are interpolated over
+    ``position``, the grid's own even scale.
+    """
+    peak = int(density.argmax())
+    rise, fall = np.maximum.accumulate(density[: peak + 1]), np.maximum.accumulate(density[peak:][::-1])
+    low, high = 0.0, float(density[peak])
+    for _ in range(60):
+        cut = (low + high) / 2
+        a, b = np.interp(cut, rise, position[: peak + 1]), np.interp(cut, fall, position[peak:][::-1])
+        low, high = (cut, high) if np.interp(b, position, below) - np.interp(a, position, below) > level else (low, cut)
+    return float(np.interp(a, position, beta)), float(np.interp(b, position, beta))
 
 
 def bayes_line_posterior(stats: DataFrame, by: Sequence[str], alpha_bounds: tuple[float, float] = (-100.0, 100.0), level: float = 0.95) -> DataFrame:

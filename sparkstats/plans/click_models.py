@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkstats.operators import clicks, encoding, metrics, models
-from sparkstats.sources import load_table
+from sparkstats.sources import feeds, load_table
 from sparkstats.sources.storage import run_dir
 
 TABLE = "ad_impressions"
@@ -62,20 +63,16 @@ def fit_hashed_forest(spark: SparkSession, base_dir: str, out_dir: str | None =
 def fit_categorical_forest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and test error of a 3-tree, depth-30 forest on dictionary-coded categories (4,000 bins).
 
-    Columns with more distinct values than bins are treated as ordered codes.
+    Every column's codes are ordered numbers, however many values it has.
     """
-    log = load_table(spark, base_dir, TABLE)
-    features = clicks.HASHED_FEATURES
-    dictionary = encoding.category_dictionary(log, features).persist(StorageLevel.MEMORY_AND_DISK)
-    arity = {r["column"]: r["distinct_values"] for r in dictionary.groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values")).collect()}
-    keyed = clicks.valid_clicks(log).withColumn("_key", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
-    coded = encoding.ordinal_encode(keyed, features, key="_key", dictionary=dictionary)
-    data = coded.join(keyed.select("_key", "id", "label"), on="_key").transform(clicks.train_test_split)
-    data = data.withColumn("features", array_to_vector(F.transform("codes", lambda c: c.cast("double"))))
-    data = models.with_categorical_metadata(data, "features", features, [arity.get(c, 0) for c in features], 4000)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    log = clicks.valid_clicks(load_table(spark, base_dir, TABLE))
+    out = out_dir or run_dir(spark, "fit_categorical_forest")
+    coded = encoding.ordinal_encode(log, clicks.HASHED_FEATURES, keep=["label"]).transform(clicks.train_test_split)
+    features = array_to_vector(F.transform("codes", lambda c: c.cast("double")))
+    coded.select("part", "label", features.alias("features")).write.parquet(f"{out}/rows")
+    data = spark.read.parquet(f"{out}/rows")
     model = models.fit_forest(data.filter(F.col("part") == "train"), trees=3, depth=30, bins=4000)
-    model.save(f"{out_dir or run_dir(spark, 'fit_categorical_forest')}/model")
+    model.save(f"{out}/model")
     return _split_errors(model, data).select("split", "rows", "error_rate")
 
 
@@ -97,3 +94,39 @@ def click_model_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     model.save(f"{out}/model")
     scored = models.score_probability(model, vectors, keep=["part"])
     return metrics.log_loss(scored, by=["part"]).select(F.col("part").alias("split"), "rows", "log_loss")
+
+
+def feed_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score newly delivered click CSV files with a model of the whole click log: expected and real clicks per file.
+
+    Below ``out_dir``, a new run folder by default, it writes the feed as text files (``files``), their parsed lines with the
+    malformed ones marked (``lines``), the model (``model``) and the click probability of each labelled line (``scores``).
+    """
+    out = out_dir or run_dir(spark, "feed_scoring_job")
+    feed = load_table(spark, base_dir, "feed_lines").select("file_name", "line_no", "line")
+    ordered = feed.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+    ordered.write.partitionBy("file_name").option("lineSep", "\n").text(f"{out}/files")
+    delivered = spark.read.schema("line string, file_name string").option("lineSep", "\n").text(f"{out}/files")
+    tagged = feeds.tag_feed_lines(delivered.withColumn("line_no", F.lit(None)), clicks.CLICK_LOG_COLUMNS)
+    tagged.drop("line_no").write.parquet(f"{out}/lines")
+    accepted = spark.read.parquet(f"{out}/lines").filter("accepted")
+
+    vectors = models.bucket_vectors(clicks.hash_features(load_table(spark, base_dir, TABLE), keep=()), WIDTH).persist(StorageLevel.MEMORY_AND_DISK)
+    models.fit_logistic(vectors).save(f"{out}/model")
+    vectors.unpersist()
+    model = LogisticRegressionModel.load(f"{out}/model")
+    labelled = models.bucket_vectors(clicks.hash_features(accepted, keep=("file_name", "id")), WIDTH)
+    models.score_probability(model, labelled, keep=["file_name", "id"]).write.parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+
+    per_file = scores.groupBy("file_name").agg(
+        F.count("*").alias("labelled"), F.sum("label").cast("long").alias("clicks"), F.sum("prediction").alias("expected_clicks")
+    )
+    losses = metrics.log_loss(scores, by=["file_name"]).select("file_name", "log_loss")
+    # Every delivered file has a row, also one without any accepted line.
+    files = feed.groupBy("file_name").agg(F.lit(0).alias("none")).drop("none")
+    counts = accepted.groupBy("file_name").agg(F.count("*").alias("accepted"))
+    joined = files.join(counts, "file_name", "left").join(per_file, "file_name", "left").join(losses, "file_name", "left")
+    return joined.fillna(0, ["accepted", "labelled", "clicks", "expected_clicks"]).select(
+        "file_name", "accepted", "labelled", "clicks", "expected_clicks", "log_loss"
+    )

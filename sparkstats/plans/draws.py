@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkstats.operators import draws as ops
 from sparkstats.sources import load_table
+from sparkstats.sources.storage import run_dir
 
 TABLE = "posterior_draws"
 CHAIN = list(ops.CHAIN)
@@ -75,6 +76,18 @@ def approx_draw_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.approx_quantiles(load_table(spark, base_dir, TABLE), [0.025, 0.25, 0.5, 0.75, 0.975])
 
 
+def chain_mixing_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lag-1 autocorrelation of each chain's kept draws, and the independent draws they are worth.
+
+    Writes the autocorrelations up to lag 100, one row per chain and lag, below ``out_dir`` (a new run folder by default).
+    """
+    out = out_dir or run_dir(spark, "chain_mixing_job")
+    ops.autocorrelations(_kept(spark, base_dir)).write.parquet(f"{out}/chains")
+    chains = spark.read.parquet(f"{out}/chains")
+    chains.select(*CHAIN, F.posexplode("lags").alias("lag", "autocorrelation")).write.parquet(f"{out}/autocorrelations")
+    return chains.select(*CHAIN, "n", F.get("lags", F.lit(1)).alias("lag1"), "effective_draws")
+
+
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _KEPT_SQL = """

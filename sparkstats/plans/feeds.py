@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkstats.operators.clicks import CLICK_LOG_COLUMNS
 from sparkstats.sources import feeds, load_table
+from sparkstats.sources.storage import run_dir
 
 TABLE = "feed_lines"
 # Placeholder device id searched for by the literal filter job.
@@ -41,6 +43,19 @@ def quarantined_feed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed_feed(spark, base_dir)[1]
 
 
+def feed_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Click records of all feed lines, written as a table beside the quarantined lines.
+
+    Both are parsed anew from the current feed into a new run folder (or the new folder ``out_dir``), as ``kind=accepted`` and
+    ``kind=quarantine`` below ``lines``, so a run that stopped halfway leaves nothing that a later one would lose or repeat.
+    """
+    out = out_dir or run_dir(spark, "feed_ingest")
+    tagged = feeds.tag_feed_lines(_lines(spark, base_dir), CLICK_LOG_COLUMNS)
+    kind = F.when(F.col("accepted"), "accepted").otherwise("quarantine")
+    tagged.withColumn("kind", kind).drop("accepted").write.partitionBy("kind").parquet(f"{out}/lines")
+    return spark.read.parquet(f"{out}/lines").filter("kind = 'accepted'").drop("line", "kind")
+
+
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 LINE_COUNT_SQL = """

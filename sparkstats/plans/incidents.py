@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkstats.functions.time import day_index, utc_day
 from sparkstats.operators import smoothing, switchpoint
 from sparkstats.sources import load_table
+from sparkstats.sources.storage import run_dir
 
 TABLE = "incidents"
 # The year the daily series covers.
@@ -41,11 +42,19 @@ def poisson_switchpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     return switchpoint.poisson_switchpoint(_daily(spark, base_dir), "series")
 
 
-def switchpoint_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily counts per series with the fitted one-switch step rate."""
-    daily = _daily(spark, base_dir).cache()
-    summary = switchpoint.poisson_switchpoint(daily, "series")
-    return switchpoint.step_rate(daily, summary, "series").select("series", "day", "t", "events", "rate")
+def switchpoint_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily counts per series with the fitted one-switch step rate.
+
+    Writes the posterior of each series' switch (``switches``) and the daily counts with their rates (``daily_rates``)
+    below ``out_dir``, a new run folder by default, and returns the latter.
+    """
+    out = out_dir or run_dir(spark, "switchpoint_job")
+    _daily(spark, base_dir).write.parquet(f"{out}/daily_counts")
+    daily = spark.read.parquet(f"{out}/daily_counts")
+    switchpoint.poisson_switchpoint(daily, "series").write.parquet(f"{out}/switches")
+    rates = switchpoint.step_rate(daily, spark.read.parquet(f"{out}/switches"), "series")
+    rates.select("series", "day", "t", "events", "rate").write.parquet(f"{out}/daily_rates")
+    return spark.read.parquet(f"{out}/daily_rates")
 
 
 def smooth_trend(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkstats.operators import intervals
 from sparkstats.sources import load_table
+from sparkstats.sources.storage import run_dir
 
 TABLE = "measurements"
 
@@ -46,6 +47,24 @@ def interval_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return intervals.interval_coverage(z.unionByName(t).unionByName(b), stats.select("sample_id", "true_mean"))
 
 
+def rate_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of samples whose 95% interval for a proportion holds the true rate, per method.
+
+    Values spread evenly around their sample's true mean, so the share of values above it is one half in truth.
+    """
+    rows = load_table(spark, base_dir, TABLE).dropDuplicates(["sample_id", "seq"])
+    used = rows.filter(F.col("value").isNotNull() & ~F.isnan("value") & (F.col("value") != F.col("true_mean")))
+    counts = used.groupBy("sample_id").agg(F.count("*").alias("n"), F.count_if(F.col("value") > F.col("true_mean")).alias("x"))
+    path = run_dir(spark, "rate_coverage_job")
+    counts.write.parquet(path)  # five methods read it
+    bounds = intervals.compare_intervals(spark.read.parquet(path), key="sample_id")
+    covered = F.count_if((F.col("lo") <= 0.5) & (F.col("hi") >= 0.5))
+    found = bounds.groupBy("method").agg(F.count("*").alias("samples"), covered.alias("covered"))
+    methods = spark.createDataFrame([(m,) for m in ("normal", "t", "likelihood", "bayes", "exact")], "method string")
+    counted = methods.join(F.broadcast(found), "method", "left").fillna(0, ["samples", "covered"])
+    return counted.withColumn("coverage", F.when(F.col("samples") > 0, F.col("covered") / F.col("samples")))
+
+
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _SAMPLE_STATS_SQL = """

@@ -62,10 +62,13 @@ def _hourly_counts(spark: SparkSession, base_dir: str, by: list[str]) -> DataFra
 
 
 def hourly_click_switchpoint(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per site category: posterior of the hour at which the hourly click rate switches."""
-    hourly = _hourly_counts(spark, base_dir, ["site_category"]).cache()
-    counts = hourly.select("site_category", "t", F.col("clicks").alias("events"))
-    dense = switchpoint.dense_counts(counts, hourly.select("site_category"), "site_category", HOURS)
+    """Per site category: posterior of the hour at which the hourly click rate switches.
+
+    A category whose valid rows all lie outside the span has no clicks in any hour.
+    """
+    counts = _hourly_counts(spark, base_dir, ["site_category"]).select("site_category", "t", F.col("clicks").alias("events"))
+    categories = _valid(spark, base_dir).select("site_category").distinct()
+    dense = switchpoint.dense_counts(counts, categories, "site_category", HOURS)
     summary = switchpoint.poisson_switchpoint(dense, "site_category")
     return summary.select("site_category", "total", "s_mode", "s_prob", "s_mean", "early_rate", "late_rate")
 

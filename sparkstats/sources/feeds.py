@@ -22,49 +22,48 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep the regex engine from backtracking on very long fields.
 _FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
 _LINE_RE = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
-_FIELDS_RE = f"(?:^|,)({_FIELD})"
+_FIELDS_RE = f",({_FIELD})"
 _BOM = "\ufeff"
 
 
 def csv_fields(line: Column) -> Column:
-    """The raw (still quoted) fields of a well-formed CSV line."""
-    return F.regexp_extract_all(line, F.lit(_FIELDS_RE), 1)
+    """The raw (still quoted) fields of a well-formed CSV line.
 
+    With a comma put in front, every field has one before it, so each match takes one up even where the field is empty.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS_RE), 1)
 
-def parse_feed_lines(
-    lines: DataFrame, columns: Sequence[str], file_col: str = "file_name", line_no_col: str = "line_no", line_col: str = "line"
-) -> tuple[DataFrame, DataFrame]:
-    """Split feed lines into ``(accepted, quarantine)``.
 
-    ``accepted`` has ``file_name, line_no`` and one string column per name in
-    ``columns``; ``quarantine`` has ``file_name, line_no, line`` for malformed
-    lines.  Headers and empty lines appear in neither.
+def tag_feed_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``file_name, line_no, line, accepted`` and the fields of every line that is neither empty nor a header.
+
+    The fields of a malformed line are null.
     """
     columns = list(columns)
-    header = ",".join(columns)
-    line = F.col(line_col)
-    no_bom = F.when(F.startswith(line, F.lit(_BOM)), F.substring(line, F.lit(2), F.length(line) - 1)).otherwise(line)
-    tagged = lines.select(
-        F.col(file_col).alias("file_name"),
-        F.col(line_no_col).cast("long").alias("line_no"),
-        line.alias("line"),
-        (no_bom == header).alias("_header"),
-        (line == "").alias("_empty"),
-        line.rlike(_LINE_RE).alias("_well_formed"),
-    ).filter(~F.col("_header") & ~F.col("_empty"))
-    tagged = tagged.withColumn("_fields", F.when(F.col("_well_formed"), csv_fields(F.col("line"))))
-    ok = F.coalesce(F.col("_well_formed") & (F.size("_fields") == len(columns)), F.lit(False))
-    tagged = tagged.withColumn("_ok", ok)
+    line = F.col("line")
+    bare = F.when(F.startswith(line, F.lit(_BOM)), F.substring(line, F.lit(2), F.length(line) - 1)).otherwise(line)
+    rows = lines.filter((line != "") & (bare != ",".join(columns))).select("file_name", F.col("line_no").cast("long").alias("line_no"), "line")
+    fields = F.when(line.rlike(_LINE_RE), csv_fields(line))
+    tagged = rows.withColumn("_fields", fields).withColumn("accepted", F.coalesce(F.size("_fields") == len(columns), F.lit(False)))
 
     def value(i: int) -> Column:
-        raw = F.element_at(F.col("_fields"), i + 1)
+        raw = F.when(F.col("accepted"), F.element_at(F.col("_fields"), i + 1))
         quoted = F.startswith(raw, F.lit('"'))
         text = F.when(quoted, F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')).otherwise(raw)
         return F.when(text != "", text)
 
-    accepted = tagged.filter(F.col("_ok")).select("file_name", "line_no", *[value(i).alias(c) for i, c in enumerate(columns)])
-    quarantine = tagged.filter(~F.col("_ok")).select("file_name", "line_no", "line")
-    return accepted, quarantine
+    return tagged.select("file_name", "line_no", "line", "accepted", *[value(i).alias(c) for i, c in enumerate(columns)])
+
+
+def parse_feed_lines(lines: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split feed lines into ``(accepted, quarantine)``.
+
+    ``accepted`` has ``file_name, line_no`` and one string column per name in
+    ``columns``; ``quarantine`` has ``file_name, line_no, line`` for malformed
+    lines.  Headers and empty lines appear in neither.
+    """
+    tagged = tag_feed_lines(lines, columns)
+    return tagged.filter("accepted").drop("line", "accepted"), tagged.filter("NOT accepted").select("file_name", "line_no", "line")
 
 
 def read_click_csv(spark, path: str, columns: Sequence[str]) -> DataFrame:

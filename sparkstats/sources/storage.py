@@ -44,6 +44,13 @@ def job_dir(spark: SparkSession, job: str, key: str) -> str:
     return f"{shared_dir(spark)}/{ROOT}/{job}/{digest}"
 
 
+def source_version(spark: SparkSession, path: str) -> str:
+    """Length and time of a single file, so that work on it starts anew when it is replaced; empty for a folder of files."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return "" if status.isDirectory() else f"{status.getLen()}:{status.getModificationTime()}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` (never reused, never cleared)."""
     return f"{shared_dir(spark)}/{ROOT}/{job}/runs/{uuid.uuid4().hex}"

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from sparkstats.operators import clicks, intervals, shrinkage
 from sparkstats.operators.clicks import CLICK_LOG_COLUMNS
 from sparkstats.sources import feeds
-from sparkstats.sources.storage import job_dir
 from sparkstats.streaming.runtime import (
     all_snapshots,
     latest_snapshot,
     run_until_caught_up,
     snapshot_writer,
+    table_job_dir,
     table_stream,
 )
 
@@ -26,7 +26,7 @@ def bucket_click_rates(spark: SparkSession, base_dir: str, work: str | None = No
     The streaming aggregate keeps one state row per bucket; each micro-batch
     writes the complete bucket table as a snapshot.
     """
-    work = work or job_dir(spark, "streaming_bucket_click_rates", base_dir)
+    work = work or table_job_dir(spark, "streaming_bucket_click_rates", base_dir, "ad_impressions")
     rows = table_stream(spark, base_dir, "ad_impressions")
     hashed = clicks.hash_features(rows, keep=())
     counts = hashed.select(F.explode("buckets").alias("bucket"), "label").groupBy("bucket").agg(
@@ -50,10 +50,11 @@ def incident_daily_counts(spark: SparkSession, base_dir: str, work: str | None =
     A report is late when it arrives more than ``max_delay_days`` after the
     incident; late and undated reports go to a side output.  Because
     reports arrive in report order, a watermark of the delay plus one day on
-    the incident day never drops an on-time report, and a day's state is
-    dropped once no on-time report can still change it.
+    the incident day never drops an on-time report.  A day's count is final,
+    and goes to the table of closed days, once no on-time report can still
+    change it; until then its latest count is provisional.
     """
-    work = work or job_dir(spark, "streaming_incident_daily_counts", base_dir)
+    work = work or table_job_dir(spark, "streaming_incident_daily_counts", base_dir, "incidents")
     reports = table_stream(spark, base_dir, "incidents")
     delay = F.col("reported_at") - F.col("occurred_at")
     late = F.col("occurred_at").isNull() | (delay > F.expr(f"INTERVAL {max_delay_days} DAYS"))
@@ -69,56 +70,61 @@ def incident_daily_counts(spark: SparkSession, base_dir: str, work: str | None =
         .dropDuplicates(["series", "day_ts", "incident_id"])
         .groupBy("series", "day_ts").agg(F.count(F.lit(1)).alias("events"))
     )
-    main = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(snapshot_writer(f"{work}/updates"))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    closed = (
+        counts.writeStream.format("parquet").outputMode("append")
+        .option("path", f"{work}/closed_days").option("checkpointLocation", f"{work}/checkpoint_closed")
+        .trigger(availableNow=True).start()
     )
-    run_until_caught_up(side, main)
-    updates = all_snapshots(spark, f"{work}/updates", "series string, day_ts timestamp, events bigint")
-    # counts only grow, so the latest value of a day is its largest
-    return updates.groupBy("series", "day_ts").agg(F.max("events").alias("events")).select(
-        "series", F.date_from_unix_date(F.floor(F.unix_micros("day_ts") / _MICROS_PER_DAY).cast("int")).alias("day"), "events"
+    provisional = (
+        counts.writeStream.outputMode("update").foreachBatch(snapshot_writer(f"{work}/updates"))
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True).start()
     )
+    run_until_caught_up(side, closed, provisional)
+    schema = "series string, day_ts timestamp, events bigint"
+    final = spark.read.schema(schema).parquet(f"{work}/closed_days")
+    # Counts only grow, so the latest value of an open day is its largest.
+    latest = all_snapshots(spark, f"{work}/updates", schema).groupBy("series", "day_ts").agg(F.max("events").alias("events"))
+    days = final.union(latest.join(final, ["series", "day_ts"], "left_anti"))
+    return days.select("series", F.date_from_unix_date(F.floor(F.unix_micros("day_ts") / _MICROS_PER_DAY).cast("int")).alias("day"), "events")
 
 
 def set_aside_reports(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """The late and undated reports written by :func:`incident_daily_counts`."""
-    work = work or job_dir(spark, "streaming_incident_daily_counts", base_dir)
+    work = work or table_job_dir(spark, "streaming_incident_daily_counts", base_dir, "incidents")
     return spark.read.parquet(f"{work}/set_aside")
 
 
+_TAGGED_SCHEMA = "file_name string, line_no bigint, line string, " + ", ".join(f"{c} string" for c in CLICK_LOG_COLUMNS) + ", accepted boolean"
+
+
 def feed_ingest(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Ingest feed lines as they arrive: accepted click records, each line exactly once.
 
-    Parsing is per line.  Accepted rows and quarantined lines go to two
-    file sinks; both drop repeated (file_name, line_no) keys with streaming
-    state, so a re-sent file or a replayed batch adds nothing twice, and a
-    restart resumes from the checkpoints.  Returns the accepted table.
+    Each batch is parsed once and written as one table, in which quarantined lines are marked.  Lines of earlier batches,
+    as a re-sent file has them, are left out by a join with these tables, so no state grows with the feed.
+    A replayed batch writes an equal copy that readers ignore.  Returns the accepted records.
     """
-    work = work or job_dir(spark, "feed_ingest", base_dir)
-    lines = table_stream(spark, base_dir, "feed_lines")
-    accepted, quarantine = feeds.parse_feed_lines(lines, CLICK_LOG_COLUMNS)
-    qa = (
-        accepted.dropDuplicates(["file_name", "line_no"]).writeStream.format("parquet").outputMode("append")
-        .option("path", f"{work}/accepted").option("checkpointLocation", f"{work}/checkpoint_accepted")
-        .trigger(availableNow=True).start()
-    )
-    qq = (
-        quarantine.dropDuplicates(["file_name", "line_no"]).writeStream.format("parquet").outputMode("append")
-        .option("path", f"{work}/quarantine").option("checkpointLocation", f"{work}/checkpoint_quarantine")
-        .trigger(availableNow=True).start()
+    work = work or table_job_dir(spark, "streaming_feed_ingest", base_dir, "feed_lines")
+    key = ["file_name", "line_no"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = all_snapshots(batch.sparkSession, f"{work}/lines", _TAGGED_SCHEMA, before=batch_id)
+        new = feeds.tag_feed_lines(batch, CLICK_LOG_COLUMNS).dropDuplicates(key).join(earlier.select(*key), key, "left_anti")
+        snapshot_writer(f"{work}/lines")(new, batch_id)
+
+    query = (
+        table_stream(spark, base_dir, "feed_lines").writeStream.foreachBatch(write)
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
     )
-    run_until_caught_up(qa, qq)
-    return spark.read.parquet(f"{work}/accepted")
+    run_until_caught_up(query)
+    return all_snapshots(spark, f"{work}/lines", _TAGGED_SCHEMA).filter("accepted").drop("line", "accepted")
 
 
 def quarantined_lines(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
-    """The malformed lines written by :func:`feed_ingest`."""
-    work = work or job_dir(spark, "feed_ingest", base_dir)
-    return spark.read.parquet(f"{work}/quarantine")
+    """The malformed lines among those that :func:`feed_ingest` has written."""
+    work = work or table_job_dir(spark, "streaming_feed_ingest", base_dir, "feed_lines")
+    return all_snapshots(spark, f"{work}/lines", _TAGGED_SCHEMA).filter("NOT accepted").select("file_name", "line_no", "line")
 
 
 _RATE_SCHEMA = "study_id bigint, units bigint, trials bigint, successes bigint, pooled_rate double, mean_rate double"
@@ -131,7 +137,7 @@ def study_rates(spark: SparkSession, base_dir: str, work: str | None = None) ->
     once across batches), summed per (study, unit) in the state store, and
     each batch's complete unit table is rolled up to a study snapshot.
     """
-    work = work or job_dir(spark, "streaming_study_rates", base_dir)
+    work = work or table_job_dir(spark, "streaming_study_rates", base_dir, "trial_counts")
     rows = table_stream(spark, base_dir, "trial_counts")
     valid = rows.filter(intervals.valid_trials(rows)).dropDuplicates()
     per_unit = valid.groupBy("study_id", "unit_id").agg(
@@ -146,8 +152,3 @@ def study_rates(spark: SparkSession, base_dir: str, work: str | None = None) ->
     )
     run_until_caught_up(q)
     return latest_snapshot(spark, f"{work}/studies", _RATE_SCHEMA)
-
-
-def streaming_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feed ingestion as files arrive, kept apart from the batch ingest's state."""
-    return feed_ingest(spark, base_dir, job_dir(spark, "streaming_feed_ingest", base_dir))

@@ -16,11 +16,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkstats.sources.storage import is_directory
+from sparkstats.sources.storage import is_directory, job_dir, source_version
 from sparkstats.sources.tables import table_path
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1000) -> DataFrame:
     """Table ``name`` under ``base_dir`` read as a stream of arriving Parquet files."""
     path = table_path(base_dir, name)
     schema = spark.read.parquet(path).schema
@@ -40,6 +40,12 @@ def snapshot_writer(out: str, transform: Callable[[DataFrame], DataFrame] | None
     return write
 
 
+def table_job_dir(spark: SparkSession, job: str, base_dir: str, name: str) -> str:
+    """Folder of a stream's state and tables: the same for each call, until a table that is one file is replaced."""
+    path = table_path(base_dir, name)
+    return job_dir(spark, job, f"{path}:{source_version(spark, path)}")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -73,9 +79,9 @@ def latest_snapshot(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return spark.read.parquet(attempts[max(attempts)])
 
 
-def all_snapshots(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """Every finished batch under ``out``, one attempt per batch (empty with ``schema`` when none)."""
-    attempts = _finished_attempts(spark, out)
+def all_snapshots(spark: SparkSession, out: str, schema: str, before: int | None = None) -> DataFrame:
+    """Every finished batch under ``out``, or those ``before`` one; one attempt per batch (empty with ``schema`` when none)."""
+    attempts = {b: a for b, a in _finished_attempts(spark, out).items() if before is None or b < before}
     if not attempts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[attempts[b] for b in sorted(attempts)])

@@ -2,8 +2,6 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sparkstats.operators import draws, sequences
@@ -31,12 +29,27 @@ def test_longest_run_fixture(spark):
         assert (out.start_day is None) == (want[0] is None)
 
 
-@settings(max_examples=15, deadline=None)
-@given(st.lists(st.lists(st.integers(-5, 5), min_size=1, max_size=9), min_size=1, max_size=4), st.integers(-2, 2))
-def test_longest_run_equals_all_pairs(spark, groups, k):
-    df = _series(spark, {i: g for i, g in enumerate(groups)})
-    got = {r.campaign_id: (r.start_pos, r.length) for r in sequences.longest_run_at_least(df, ["campaign_id"], "day", "margin_cents", k).collect()}
-    assert got == {i: brute_longest(g, k) for i, g in enumerate(groups)}
+def test_longest_run_equals_all_pairs(spark):
+    rng = np.random.default_rng(8)
+    groups = {i: rng.integers(-5, 6, rng.integers(1, 10)).tolist() for i in range(300)}
+    df = _series(spark, groups)
+    for k in (-2, 1):
+        got = {r.campaign_id: (r.start_pos, r.length) for r in sequences.longest_run_at_least(df, ["campaign_id"], "day", "margin_cents", k).collect()}
+        assert got == {i: brute_longest(g, k) for i, g in groups.items()}
+
+
+def test_autocorrelations_equal_the_definition(spark):
+    rng = np.random.default_rng(9)
+    chains = {0: rng.normal(size=150).cumsum() * 0.1 + rng.normal(size=150), 1: np.full(5, 2.0), 2: np.array([1.0]), 3: np.array([0.0, 1.0, 0.0, 1.0])}
+    rows = [(1, "theta", i, t, float(v)) for i, values in chains.items() for t, v in enumerate(values)]
+    got = {r.idx: r for r in draws.autocorrelations(spark.createDataFrame(rows, "run_id long, param string, idx int, kept long, value double")).collect()}
+    for i in (0, 3):
+        v = chains[i] - chains[i].mean()
+        r = [float(v[: len(v) - k] @ v[k:] / (v @ v)) for k in range(len(v))]
+        positive = r[1 : next(k for k in range(1, len(r) + 1) if k == len(r) or r[k] <= 0)]
+        assert got[i].lags == pytest.approx(r[:101], abs=1e-12) and got[i].n == len(v)
+        assert got[i].effective_draws == pytest.approx(len(v) / (1 + 2 * sum(positive)))
+    assert [(got[i].n, got[i].lags, got[i].effective_draws) for i in (1, 2)] == [(5, None, None), (1, None, None)]
 
 
 def test_prefix_sum_and_running_max(spark):
