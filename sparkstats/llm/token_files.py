@@ -1,8 +1,8 @@
 """Token ids of documents as equal-length sequences in Arrow stream files.
 
 A file is an Arrow IPC stream.  Each record batch has ``BATCH`` sequences as two fixed-size lists,
-``tokens`` (unsigned 32-bit) and ``mask`` (1 for a token, 0 for the padding at a file's
-end), so any sequence is a slice of the mapped file, without a copy.  Documents follow one another in the order
+``tokens`` (unsigned, of 16 bits where the vocabulary allows it, else 32) and ``mask`` (true for a token, false for the
+padding at a file's end), so any sequence is a slice of the mapped file, without a copy.  Documents follow one another in the order
 of their keys, each with an end token; an index says where each one lies.
 """
 
@@ -41,6 +41,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+        self.dtype = np.dtype(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.pieces = Cache(self._whole, CACHED_PIECES)
 
     def _whole(self, text: str) -> tuple[int, ...]:
@@ -48,8 +49,8 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         if _RUN.search(text) or self.special.search(text):
-            return np.array(self._whole(text), np.uint32)
-        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, _PIECE.findall(text))), np.uint32)
+            return np.array(self._whole(text), self.dtype)
+        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, _PIECE.findall(text))), self.dtype)
 
 
 @lru_cache(maxsize=1)
@@ -61,9 +62,9 @@ def encoder(vocabulary_file: str) -> Encoder:
 class SequenceWriter:
     """Cuts a run of ids into sequences and writes them to a stream file."""
 
-    def __init__(self, sink: pa.NativeFile, length: int):
-        self.length, self.waiting, self.size = length, [], 0
-        self.schema = pa.schema({"tokens": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length)})
+    def __init__(self, sink: pa.NativeFile, length: int, dtype: np.dtype):
+        self.length, self.dtype, self.waiting, self.size = length, dtype, [], 0
+        self.schema = pa.schema({"tokens": pa.list_(pa.from_numpy_dtype(dtype), length), "mask": pa.list_(pa.bool_(), length)})
         self.sink, self.stream = sink, pa.ipc.new_stream(sink, self.schema)
 
     def _write(self, tokens: np.ndarray, mask: np.ndarray) -> None:
@@ -76,14 +77,14 @@ class SequenceWriter:
         if self.size >= (full := BATCH * self.length):
             ids = np.concatenate(self.waiting)
             for start in range(0, len(ids) - full + 1, full):
-                self._write(ids[start : start + full], np.ones(full, np.uint8))
+                self._write(ids[start : start + full], np.ones(full, bool))
             self.waiting = [ids[len(ids) // full * full :]]
             self.size = len(self.waiting[0])
 
     def close(self) -> None:
         if self.size:
             pad = -self.size % self.length
-            self._write(np.concatenate([*self.waiting, np.zeros(pad, np.uint32)]), np.repeat([1, 0], [self.size, pad]).astype(np.uint8))
+            self._write(np.concatenate([*self.waiting, np.zeros(pad, self.dtype)]), np.repeat([True, False], [self.size, pad]))
         self.stream.close()
         self.sink.close()
 
@@ -93,10 +94,10 @@ class SequenceFile:
 
     def __init__(self, location: str):
         batches = list(pa.ipc.open_stream(open_file(location)))
-        self.tokens, self.masks = ([b[c].flatten().to_numpy() for b in batches] for c in ("tokens", "mask"))
+        self.tokens, self.masks = [b["tokens"].flatten().to_numpy() for b in batches], [b["mask"].flatten() for b in batches]
         self.length = batches[0].schema.field("tokens").type.list_size if batches else 0
 
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Tokens and mask of a sequence, as views of the file."""
         batch, at = divmod(number, BATCH)
         part = slice(at * self.length, (at + 1) * self.length)
@@ -109,7 +110,7 @@ class SequenceFile:
             batch, at = divmod(start, full)
             parts.append(self.tokens[batch][at : at + count])
             start, count = start + len(parts[-1]), count - len(parts[-1])
-        return np.concatenate(parts) if parts else np.array([], np.uint32)
+        return np.concatenate(parts) if parts else np.array([], np.uint16)
 
 
 def write_documents(docs: DataFrame, path: str, vocabulary_file: str, end_id: int, key: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -121,14 +122,14 @@ def write_documents(docs: DataFrame, path: str, vocabulary_file: str, end_id: in
     schema = f"`{key}` {dict(docs.dtypes)[key]}, part int, file string, at long, n_tokens long"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, at, writer = encoder(vocabulary_file).encode, TaskContext.get().partitionId(), 0, None
+        coder, part, at, writer = encoder(vocabulary_file), TaskContext.get().partitionId(), 0, None
         for batch in batches:
             if writer is None:
                 location, sink = new_file(f"{path}/sequences", ".arrow")
-                writer = SequenceWriter(sink, length)
+                writer = SequenceWriter(sink, length, coder.dtype)
             counts = []
             for text in batch["text"]:
-                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id))
+                ids = np.append(coder.encode(text.as_py() or ""), coder.dtype.type(end_id))
                 writer.add(ids)
                 counts.append(len(ids))
             n = np.array(counts, np.int64)
