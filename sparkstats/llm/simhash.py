@@ -124,7 +124,9 @@ def near_links(values: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     placed = sharded.join(trees, "shard").withColumn("own", F.pmod(F.xxhash64("value"), F.col("trees")))
     # Each fingerprint searches its own tree and those before it, so each pair of trees meets once.
     searches = placed.select("shard", "value", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("own"))).alias("tree"))
-    ordered = searches.select("shard", "tree", (F.col("own") > F.col("tree")).alias("guest"), "value").repartition("shard", "tree")
+    ordered = searches.select("shard", "tree", (F.col("own") > F.col("tree")).alias("guest"), "value")
+    # A fixed number of partitions: these rows are few bytes but much work, and by their size alone would share a task.
+    ordered = ordered.repartition(int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard", "tree")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree, queries in tree_blocks(batches):
@@ -146,9 +148,9 @@ def tree_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[BKTree, np.
             members = []
             if len(tree.values) > 1:
                 yield tree, tree.values
-        if guests:
+        if guests and tree is not None:  # by chance, a tree may have no members
             yield tree, np.concatenate(guests)
-            guests = []
+        guests = []
 
     for batch in batches:
         shard, number = (batch[c].to_numpy() for c in ("shard", "tree"))
