@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkstats.llm.columns import free_name
+from sparkstats.llm.columns import free_name, in_slices
 
 # Contractions, runs of letters, single digits, runs of other visible characters.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -146,6 +146,9 @@ def encode_decode(docs: DataFrame, vocabulary_file: str, text_col: str = "text",
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def both(texts: pa.Array) -> pa.Array:
+        return in_slices(some, texts)
+
+    def some(texts: pa.Array) -> pa.Array:
         c = codec(vocabulary_file)
         ids = [c.encode(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(map(c.decode, ids), pa.string())], ["ids", "decoded"])

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkstats.llm.columns import free_name
+from sparkstats.llm.columns import free_name, in_slices
 from sparkstats.llm.text_bytes import FACTOR, WHITE, word_hashes
 
 BITS = 18  # 2**BITS vectors; number 0 stands for "no feature here"
@@ -40,7 +40,7 @@ def blocks(texts: list[bytes]) -> Iterator[tuple[list[int], list[int], np.ndarra
 
     def block():
         starts = np.cumsum([0, *(len(p) + 1 for p in pieces[:-1])])
-        return owners, starts, np.frombuffer(b" " + b" ".join(pieces) + b" ", np.uint8)
+        return owners, starts, np.frombuffer(b" " + b" ".join(pieces) + b" " * max(NGRAMS), np.uint8)
 
     for k, text in enumerate(texts):
         while True:
@@ -166,6 +166,9 @@ def quality_score(model: Model, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        return in_slices(some, texts)
+
+    def some(texts: pa.Array) -> pa.Array:
         return pa.array(model.score([t or b"" for t in texts.cast(pa.binary()).to_pylist()]))
 
     return score(text)

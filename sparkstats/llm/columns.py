@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def free_name(name: str, *frames: DataFrame) -> str:
     return name
 
 
+def in_slices(make: Callable[[pa.Array], pa.Array], texts: pa.Array, rows: int = 256) -> pa.Array:
+    """``make`` applied to a few texts at a time, so that its own lists stay small."""
+    return pa.concat_arrays([make(texts.slice(i, rows)) for i in range(0, max(len(texts), 1), rows)])
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character kept."""
     return F.translate(text, CAPITALS, SMALL)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkstats.llm.columns import WORDS, free_name
+from sparkstats.llm.columns import WORDS, free_name, in_slices
 
 MAX_MARKED = 0.2
 MIN_SEPARATORS = 0.2
@@ -128,6 +128,9 @@ def clean_documents(docs: DataFrame, text_col: str = "text", max_loss: float = 0
 
     @F.arrow_udf("struct<" + ", ".join(f"{k}: {v}" for k, v in MEASURES.items()) + ">")
     def measures(texts: pa.Array) -> pa.Array:
+        return in_slices(some, texts)
+
+    def some(texts: pa.Array) -> pa.Array:
         columns = zip(*(measure(t.as_py()) for t in texts)) if len(texts) else [[] for _ in MEASURES]
         types = [pa.string() if v == "string" else pa.int64() for v in MEASURES.values()]
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], list(MEASURES))
