@@ -21,22 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkstats.llm.columns import LOWER
 from sparkstats.llm.text_bytes import WHITE, word_hashes
 from sparkstats.sources.storage import run_dir
 
 ORDER = 5
-BLOCK = 32 << 20
-WINDOW = 1 << 20
-PART = 1 << 20
+BLOCK = 24 << 20
+WINDOW = 1 << 19
+PART = 1 << 19
 END = 0xFF  # no UTF-8 text has this byte
 # Sequences and words share one column of keys: sequences are below WORD, words are not.
 WORD = 1 << 62
 END_WORD = WORD
-_LOWER = bytes(range(256)).translate(bytes.maketrans(*(bytes("".join(map(chr, c)), "ascii") for c in (LOWER.keys(), LOWER.values()))))
 _BETWEEN = WHITE.copy()
 _BETWEEN[END] = True
 
@@ -44,15 +43,20 @@ _BETWEEN[END] = True
 class Texts:
     """Lower-cased texts as one array, each after ``ORDER`` end marks and before one of its own."""
 
-    def __init__(self, texts: list[bytes | None]):
-        gap = bytes([END]) * ORDER
-        texts = [(t or b"").translate(_LOWER) for t in texts]
-        self.data = np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
-        sizes = np.array([len(t) for t in texts], np.int64)
+    def __init__(self, texts: pa.ChunkedArray):
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
         self.ends = np.cumsum(sizes + ORDER)
-        self.starts = self.ends - sizes
-        self.counted = self.data != END
-        self.counted[self.ends] = True
+        self.data = np.full(int(sizes.sum()) + ORDER * (len(texts) + 1), END, np.uint8)
+        for text, start, end in zip(texts, self.ends - sizes, self.ends):
+            if start < end:
+                self.data[start:end] = np.frombuffer(text.as_buffer(), np.uint8)
+        self.data[self.data - np.uint8(ord("A")) < 26] |= 32  # A-Z become a-z
+
+    def counted(self, start: int, length: int) -> np.ndarray:
+        """Places within a part of the array that hold a byte of a text, or the first end mark after one."""
+        text = self.data[start : start + length] != END
+        text[self.ends[np.searchsorted(self.ends, start) : np.searchsorted(self.ends, start + length)] - start] = True
+        return np.flatnonzero(text)
 
     def windows(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """The array in parts that end between words: first place, sequence at each place, places and hashes of words."""
@@ -70,19 +74,25 @@ class Texts:
             start = end
 
 
-def _sum_by(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sorted keys, and the sums of their counts."""
-    keys, at = np.unique(keys, return_inverse=True)
-    return keys, *(np.bincount(at, c, len(keys)).astype(np.int64) for c in counts)
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts, first)
 
 
-def block_counts(texts: list[bytes | None], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def block_counts(texts: pa.ChunkedArray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct sequences and words of a block, and how often its training texts have each."""
     block, found = Texts(texts), [(np.array([END_WORD]), np.array([learn.sum()]))]
     for start, sequence, at, words in block.windows():
-        counted = np.flatnonzero(block.counted[start : start + len(sequence)])
+        counted = block.counted(start, len(sequence))
         for keys, places in ((sequence[counted], counted + start), (words, at)):
             found.append(_sum_by(keys, learn[np.searchsorted(block.ends, places)]))
+        if sum(len(keys) for keys, _ in found) > PART + 2 * len(found[0][0]):
+            found = [_sum_by(*map(np.concatenate, zip(*found)))]
     return _sum_by(*map(np.concatenate, zip(*found)))
 
 
@@ -179,7 +189,8 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text_co
     placed = docs.select(block.alias("block"), F.col(key).alias("key"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
 
     def count(group: tuple, table: pa.Table) -> pa.Table:
-        keys, n = block_counts(table["text"].cast(pa.binary()).to_pylist(), table["learn"].to_numpy().astype(np.int64))
+        pa.default_memory_pool().release_unused()  # what the last block has left
+        keys, n = block_counts(table["text"], table["learn"].to_numpy().astype(np.int64))
         return pa.table({"block": pa.array(np.full(len(keys), group[0].as_py(), np.int32)), "key": keys, "n": n})
 
     placed.groupBy("block").applyInArrow(count, "block int, key long, n long").write.parquet(f"{path}/blocks")
@@ -191,13 +202,14 @@ def score_documents(docs: DataFrame, learn: Column, key: str = "doc_id", text_co
     values = words.select("key", F.col("n").cast("double").alias("value")).union(sequence_values(counts.filter(F.col("key") < WORD)))
 
     def score(texts: pa.Table, values: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         values = values.sort_by("key")
         known, value = values["key"].to_numpy(), values["value"].to_numpy()
-        text = Texts(texts["text"].cast(pa.binary()).to_pylist())
+        text = Texts(texts["text"])
         n_tokens, n_known, base, ppm = (np.zeros(len(texts)) for _ in range(4))
         end = _values(known, value, np.array([END_WORD]))
         for start, sequence, at, words in text.windows():
-            places = np.flatnonzero(text.counted[start : start + len(sequence)])
+            places = text.counted(start, len(sequence))
             ppm += np.bincount(np.searchsorted(text.ends, places + start), _values(known, value, sequence[places]), len(texts))
             owner, seen = np.searchsorted(text.ends, at), _values(known, value, words)
             n_tokens += np.bincount(owner, minlength=len(texts))
