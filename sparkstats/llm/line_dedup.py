@@ -6,8 +6,8 @@ task no more than any other.  Where the estimate lies too near the threshold to
 line's sites are counted exactly.
 
 A shared line stays in the document with the smallest key and goes from all others, so
-no text is lost from the corpus.  Lines of fewer than ``min_words`` words always stay:
-a lone "Yes." is no boilerplate.  Lines are compared by a 64-bit hash.
+no text is lost from the corpus.  Short lines count like all others; only lines without a
+word always stay, as they part paragraphs.  Lines are compared by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
 
 def remove_shared_lines(
-    docs: DataFrame, key: str = "doc_id", site_col: str = "source", text_col: str = "text", min_sites: int = 5, min_words: int = 4, removed_col: str = "lines_removed"
+    docs: DataFrame, key: str = "doc_id", site_col: str = "source", text_col: str = "text", min_sites: int = 5, removed_col: str = "lines_removed"
 ) -> DataFrame:
     """``docs`` without lines that stand on ``min_sites`` sites or more, and the number of lines each row lost.
 
@@ -53,10 +53,9 @@ def remove_shared_lines(
     one site.  Rows with a null key count as one document, which comes after all others.
     """
     row, text, bad = free_name("row", docs), F.col(text_col), free_name("shared", docs)
-    line_words = F.regexp_count(F.col("text"), F.lit(WORD_PATTERN))
     lines = (
         docs.select(F.col(key).alias("key"), F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"), F.explode(_lines(text)).alias("text"))
-        .filter(line_words >= min_words)
+        .filter(F.col("text").rlike(WORD_PATTERN))
         .select("key", "site", F.xxhash64("text").alias("line"))
     )
     path = run_dir(docs.sparkSession, "shared_lines")

@@ -4,11 +4,11 @@ from sparkstats.llm.line_dedup import remove_shared_lines
 
 
 def test_shared_lines_stay_once(spark):
-    # Each line i stands on i sites, twice on the first of them; short lines stand on all.
+    # Each line i stands on i sites, twice on the first of them; the short line stands on all, and so does the empty one.
     rows = []
     for i in range(1, 13):
         for site in [0, *range(i)]:
-            rows.append((len(rows), f"site{site}", f"A longer line with number {i}\nok\nOnly document {len(rows)} has this line"))
+            rows.append((len(rows), f"site{site}", f"A longer line with number {i}\nok\n\nOnly document {len(rows)} has this line"))
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     sites, first = defaultdict(set), {}
     for key, site, text in rows:
@@ -19,7 +19,7 @@ def test_shared_lines_stay_once(spark):
         got = {r.doc_id: r for r in remove_shared_lines(docs, min_sites=min_sites).collect()}
         for key, _, text in rows:
             lines = text.split("\n")
-            left = [x for x in lines if len(x) < 5 or len(sites[x]) < min_sites or first[x] == key]
+            left = [x for x in lines if not x or len(sites[x]) < min_sites or first[x] == key]
             assert (got[key].text, got[key].lines_removed) == ("\n".join(left), len(lines) - len(left))
 
 
