@@ -7,7 +7,8 @@ form one match of an item in a document.  The match stands if its slots are cons
 the same value in the item is always the same value in the document, and different ones
 stay different.  An unchanged copy is consistent by nature.
 
-Windows of placeholders alone say little: ``MIN_LITERALS`` of the words must be literal.
+Windows of placeholders alone say little: ``MIN_LITERALS`` of a template window's words must be literal.  Windows of the
+unreplaced words are joined too, so an unchanged copy is found however many placeholders its template has.
 An item shorter than ``WINDOW`` is one window of its own length; items of fewer than
 ``MIN_LITERALS`` words are not searched.
 """
@@ -15,6 +16,7 @@ An item shorter than ``WINDOW`` is one window of its own length; items of fewer
 from __future__ import annotations
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from sparkstats.sources.storage import run_dir
 
 WINDOW = 8
 MIN_LITERALS = 5
+FORMS = ("copy", "template")  # the word lists in which a passage is searched
 #: Units of measure and currencies that may follow a number.
 UNITS = (
     "mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons "
@@ -52,20 +55,35 @@ def _words(text: Column) -> Column:
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, " "))
 
 
+def _forms(marked: Column) -> list[Column]:
+    """The words of ``marked`` in each of ``FORMS``; all have the same length."""
+    return [_words(form).alias(name) for name, form in zip(FORMS, (F.translate(marked, _NAME, ""), template(marked)))]
+
+
 def _windows(words: Column, size: int) -> Column:
     """Hash of each window of ``size`` words; none for shorter texts."""
     last = F.size(words) - size
     return F.when(last >= 0, F.transform(F.sequence(F.lit(1), last + 1), lambda i: F.xxhash64(F.slice(words, i, size))))
 
 
+def _document_windows(forms: DataFrame, size: int) -> DataFrame:
+    """``doc, at, window`` for each window of ``size`` words, once where its forms agree."""
+    hashes = F.arrays_zip(*[_windows(F.col(form), size).alias(form) for form in FORMS])
+    each = forms.select("doc", F.posexplode(hashes).alias("at", "of")).select("doc", "at", *[F.col(f"of.{form}").alias(form) for form in FORMS])
+    different = [F.when(F.col(b) != F.col(a), F.col(b)) for a, b in pairwise(FORMS)]
+    return each.select("doc", "at", F.explode(F.array(FORMS[0], *different)).alias("window")).filter("window IS NOT NULL")
+
+
 def benchmark_windows(items: DataFrame, item_key: str, text_col: str) -> DataFrame:
-    """``item, size, item_at, window`` for each searched window of the benchmark."""
-    words = items.select(F.col(item_key).alias("item"), _words(template(marked_text(F.col(text_col)))).alias("words"))
-    sized = words.withColumn("size", F.least(F.size("words"), F.lit(WINDOW))).filter(F.col("size") >= MIN_LITERALS)
-    at = sized.select("item", "size", "words", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))).alias("item_at"))
-    window = F.slice("words", F.col("item_at") + 1, F.col("size"))
-    literals = F.size(F.filter(window, lambda w: ~w.startswith("<")))
-    return at.filter(literals >= MIN_LITERALS).select("item", "size", "item_at", F.xxhash64(window).alias("window"))
+    """``item, size, item_at, window, forms`` for each searched window of the benchmark."""
+    words = items.select(F.col(item_key).alias("item"), *_forms(marked_text(F.col(text_col))))
+    sized = words.withColumn("size", F.least(F.size("copy"), F.lit(WINDOW))).filter(F.col("size") >= MIN_LITERALS)
+    at = sized.select("item", "size", *FORMS, F.explode(F.sequence(F.lit(0), F.size("copy") - F.col("size"))).alias("item_at"))
+    windows = [F.struct(F.lit(form).alias("form"), F.slice(form, F.col("item_at") + 1, F.col("size")).alias("words")) for form in FORMS]
+    each = at.select("item", "size", "item_at", F.inline(F.array(*windows)))
+    literals = F.size(F.filter("words", lambda w: ~w.startswith("<")))
+    searched = each.filter(literals >= MIN_LITERALS).groupBy("item", "size", "item_at", F.xxhash64("words").alias("window"))
+    return searched.agg(F.collect_set("form").alias("forms"))
 
 
 def contaminated_pairs(docs: DataFrame, items: DataFrame, key: str = "doc_id", text_col: str = "text", item_key: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -77,32 +95,38 @@ def contaminated_pairs(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "decontamination")
     benchmark_windows(items.filter(F.col(item_key).isNotNull()), item_key, item_text_col).write.parquet(f"{path}/benchmark")
     wanted = spark.read.parquet(f"{path}/benchmark")
-    marked = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("doc"), marked_text(F.col(text_col)).alias("marked"))
-    templates = marked.select("doc", _words(template(F.col("marked"))).alias("words"))
+    texts = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text_col).alias("text"))
     sizes = [r["size"] for r in wanted.select("size").distinct().collect()]  # WINDOW and shorter ones: a handful
-    found = [
-        templates.select("doc", F.posexplode(_windows(F.col("words"), size)).alias("at", "window")).join(wanted.filter(F.col("size") == size), "window")
-        for size in sizes or [WINDOW]
-    ]
+    forms = texts.select("doc", marked_text(F.col("text")).alias("marked")).select("doc", *_forms(F.col("marked")))
+    found = [_document_windows(forms, size).join(wanted.filter(F.col("size") == size), "window") for size in sizes or [WINDOW]]
     hits = reduce(DataFrame.union, found)
     # Windows that line up have the same distance between their places in document and item.
-    matches = hits.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.min("item_at").alias("first"), F.max(F.col("item_at") + F.col("size")).alias("end")
+    matches = (
+        hits.select("doc", "item", "at", "item_at", "size", F.explode("forms").alias("form"))
+        .groupBy("doc", "item", "form", (F.col("at") - F.col("item_at")).alias("shift"))
+        .agg(F.min("item_at").alias("first"), F.max(F.col("item_at") + F.col("size")).alias("end"))
     )
     matches.write.parquet(f"{path}/matches")
     matches = spark.read.parquet(f"{path}/matches")
-    texts = items.select(F.col(item_key).alias("item"), marked_text(F.col(item_text_col)).alias("item_marked"))
-    compared = matches.join(texts, "item").join(marked, "doc").select("doc", "item", "first", "end", consistent_slots().alias("consistent"))
-    pairs = compared.filter("consistent").groupBy("doc", "item").agg(F.max(F.col("end") - F.col("first")).cast("long").alias("matched_words"))
+    item_forms = items.select(F.col(item_key).alias("item"), *_forms(marked_text(F.col(item_text_col))))
+    slots = F.inline(F.array(*[F.struct(F.lit(form).alias("form"), F.col(form).alias("slots")) for form in FORMS]))
+    item_slots = item_forms.select("item", F.col("copy").alias("ours"), slots)
+    aligned = matches.join(item_slots, ["item", "form"])
+    changeable = F.exists(F.slice("slots", F.col("first") + 1, F.col("end") - F.col("first")), lambda w: w.startswith("<"))
+    # Only matches with slots need the document's words again; others are copies.
+    slotted = aligned.filter(changeable).select("doc").distinct()
+    held = texts.join(slotted, "doc", "left_semi").select("doc", F.translate(marked_text(F.col("text")), _NAME, "").alias("theirs"))
+    compared = aligned.filter(changeable).join(held, "doc").filter(consistent_slots()).select("doc", "item", "first", "end")
+    compared = compared.union(aligned.filter(~changeable).select("doc", "item", "first", "end"))
+    pairs = compared.groupBy("doc", "item").agg(F.max(F.col("end") - F.col("first")).cast("long").alias("matched_words"))
     return pairs.select(F.col("doc").alias(key), F.col("item").alias(item_key), "matched_words")
 
 
 def consistent_slots() -> Column:
     """Whether item and document values of the match's slots map one to one."""
     length = F.col("end") - F.col("first")
-    slots = F.slice(_words(template(F.col("item_marked"))), F.col("first") + 1, length)
-    ours = F.slice(_words(F.col("item_marked")), F.col("first") + 1, length)
-    theirs = F.slice(_words(F.col("marked")), F.col("first") + F.col("shift") + 1, length)
+    slots, ours = (F.slice(c, F.col("first") + 1, length) for c in ("slots", "ours"))
+    theirs = F.slice(_words(F.col("theirs")), F.col("first") + F.col("shift") + 1, length)
     values = F.filter(F.arrays_zip(slots.alias("slot"), ours.alias("ours"), theirs.alias("theirs")), lambda v: v["slot"].startswith("<"))
     pairs = F.array_distinct(F.transform(values, lambda v: F.struct(v["ours"], v["theirs"])))
     return (F.size(pairs) == F.size(F.array_distinct(values["ours"]))) & (F.size(pairs) == F.size(F.array_distinct(values["theirs"])))

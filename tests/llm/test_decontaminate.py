@@ -26,6 +26,18 @@ def test_windows_that_begin_late_and_short_items(spark):
     assert [(r.doc_id, r.item_id, r.matched_words) for r in contaminated_pairs(docs, items).collect()] == [(1, 1, 5)]
 
 
+def _pairs(spark, docs, items):
+    found = contaminated_pairs(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_copies_dense_in_numbers_or_names_are_found(spark):
+    # Made-up items and names.
+    items = ["Compute 12 + 15 + 18 - 7 * 3 + 44 / 11 - 9 now.", "the list: Anna Berg, Carl Dahl, Eva Falk, Gus Holm, Ida Juhl"]
+    docs = [f"A page with it. {items[0]} More.", f"Here is {items[1]}, and others.", "Compute 13 + 16 + 19 - 8 * 4 + 45 / 12 - 8 now."]
+    assert _pairs(spark, docs, items) == {(0, 0), (1, 1)}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, "word word word word word word word word"), (None, "No key here at all, none.")], "item_id long, text string")
     assert [r.doc_id for r in contaminated_pairs(odd_docs, items).collect()] == [4]
