@@ -4,8 +4,8 @@ Texts become templates: a number is ``<number>``, a unit after a number ``<unit>
 a capitalised word within a sentence ``<name>``; the other words are lower-cased, and punctuation goes.  Windows of ``WINDOW``
 template words are hashed and joined with those of the benchmark.  Windows that line up
 form one match of an item in a document.  The match stands if its slots are consistent:
-the same value in the item is always the same value in the document, and different ones
-stay different.  An unchanged copy is consistent by nature.
+the same value in the item is always the same value in the document.  Different ones may
+become equal.  An unchanged copy is consistent by nature.
 
 Windows of placeholders alone say little: ``MIN_LITERALS`` of a template window's words must be literal.  Windows of the
 unreplaced words are joined too, so an unchanged copy is found however many placeholders its template has.
@@ -123,13 +123,13 @@ def contaminated_pairs(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
 
 
 def consistent_slots() -> Column:
-    """Whether item and document values of the match's slots map one to one."""
+    """Whether each item value of the match's slots has one value in the document."""
     length = F.col("end") - F.col("first")
     slots, ours = (F.slice(c, F.col("first") + 1, length) for c in ("slots", "ours"))
     theirs = F.slice(_words(F.col("theirs")), F.col("first") + F.col("shift") + 1, length)
     values = F.filter(F.arrays_zip(slots.alias("slot"), ours.alias("ours"), theirs.alias("theirs")), lambda v: v["slot"].startswith("<"))
     pairs = F.array_distinct(F.transform(values, lambda v: F.struct(v["ours"], v["theirs"])))
-    return (F.size(pairs) == F.size(F.array_distinct(values["ours"]))) & (F.size(pairs) == F.size(F.array_distinct(values["theirs"])))
+    return F.size(pairs) == F.size(F.array_distinct(values["ours"]))
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", **columns: str) -> DataFrame:

@@ -38,6 +38,12 @@ def test_copies_dense_in_numbers_or_names_are_found(spark):
     assert _pairs(spark, docs, items) == {(0, 0), (1, 1)}
 
 
+def test_different_numbers_may_become_equal(spark):
+    item = "On the bus are 4 adults and 6 children until 9 people get off at noon."
+    docs = [item.replace("4", "5").replace("6", "7").replace("9", n) for n in "78"]
+    assert _pairs(spark, docs, [item]) == {(0, 0), (1, 0)}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, "word word word word word word word word"), (None, "No key here at all, none.")], "item_id long, text string")
     assert [r.doc_id for r in contaminated_pairs(odd_docs, items).collect()] == [4]
