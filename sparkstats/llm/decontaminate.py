@@ -1,12 +1,13 @@
 """Benchmark passages in documents, found again after numbers, names or units have changed.
 
 Texts become templates: a number is ``<number>``, a unit after a number ``<unit>``, and
-a capitalised word within a sentence ``<name>``; the other words are lower-cased, and punctuation goes.  Windows of ``WINDOW``
+a capitalised word ``<name>``; the other words are lower-cased, and punctuation goes.  Windows of ``WINDOW``
 template words are hashed and joined with those of the benchmark.  Windows that line up
 form one match of an item in a document.  The match stands if its slots are consistent:
 the same value in the item is always the same value in the document.  Different ones may
 become equal.  An unchanged copy is consistent by nature.
 
+A capitalised word that begins a sentence may be a name or not, so there is a second template in which it is literal.
 Windows of placeholders alone say little: ``MIN_LITERALS`` of a template window's words must be literal.  Windows of the
 unreplaced words are joined too, so an unchanged copy is found however many placeholders its template has.
 An item shorter than ``WINDOW`` is one window of its own length; items of fewer than
@@ -26,22 +27,23 @@ from sparkstats.sources.storage import run_dir
 
 WINDOW = 8
 MIN_LITERALS = 5
-FORMS = ("copy", "template")  # the word lists in which a passage is searched
+FORMS = ("copy", "inner_names", "all_names")  # the word lists in which a passage is searched
 #: Units of measure and currencies that may follow a number.
 UNITS = (
     "mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons "
     "ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months year years "
     "mph kmh kph percent dollar dollars cent cents euro euros usd eur gbp"
 ).split()
-_NAME = "\u0001"  # marks a name until the template is made
+_NAME, _FIRST = "\u0001", "\u0002"  # mark capitalised words within and at the start of sentences until the template is made
 
 
 def marked_text(text: Column) -> Column:
-    """Words separated by single spaces: no punctuation, lower case, a mark before each name."""
+    """Words separated by single spaces: no punctuation, lower case, a mark before each capitalised word."""
     named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},] )(?=\p{Lu}\p{Ll})", _NAME)
+    named = F.regexp_replace(named, rf"(?<![\p{{L}}\p{{M}}\p{{N}}{_NAME}])(?=\p{{Lu}}\p{{Ll}})", _FIRST)
     joined = F.regexp_replace(named, r"(?<=\d)[.,](?=\d)", "")  # 1,000.5 is one word
     spaced = F.regexp_replace(joined, r"(?<=\d)(?=\p{L})", " ")  # 12kg is two
-    return F.trim(F.regexp_replace(F.lower(spaced), rf"[^\p{{L}}\p{{M}}\p{{N}}{_NAME}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(spaced), rf"[^\p{{L}}\p{{M}}\p{{N}}{_NAME}{_FIRST}]+", " "))
 
 
 def template(marked: Column) -> Column:
@@ -55,9 +57,14 @@ def _words(text: Column) -> Column:
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, " "))
 
 
+def _unmarked(marked: Column) -> Column:
+    return F.translate(marked, _NAME + _FIRST, "")
+
+
 def _forms(marked: Column) -> list[Column]:
     """The words of ``marked`` in each of ``FORMS``; all have the same length."""
-    return [_words(form).alias(name) for name, form in zip(FORMS, (F.translate(marked, _NAME, ""), template(marked)))]
+    forms = _unmarked(marked), template(F.translate(marked, _FIRST, "")), template(F.translate(marked, _FIRST, _NAME))
+    return [_words(form).alias(name) for name, form in zip(FORMS, forms)]
 
 
 def _windows(words: Column, size: int) -> Column:
@@ -115,7 +122,7 @@ def contaminated_pairs(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     changeable = F.exists(F.slice("slots", F.col("first") + 1, F.col("end") - F.col("first")), lambda w: w.startswith("<"))
     # Only matches with slots need the document's words again; others are copies.
     slotted = aligned.filter(changeable).select("doc").distinct()
-    held = texts.join(slotted, "doc", "left_semi").select("doc", F.translate(marked_text(F.col("text")), _NAME, "").alias("theirs"))
+    held = texts.join(slotted, "doc", "left_semi").select("doc", _unmarked(marked_text(F.col("text"))).alias("theirs"))
     compared = aligned.filter(changeable).join(held, "doc").filter(consistent_slots()).select("doc", "item", "first", "end")
     compared = compared.union(aligned.filter(~changeable).select("doc", "item", "first", "end"))
     pairs = compared.groupBy("doc", "item").agg(F.max(F.col("end") - F.col("first")).cast("long").alias("matched_words"))

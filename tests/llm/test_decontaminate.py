@@ -44,6 +44,13 @@ def test_different_numbers_may_become_equal(spark):
     assert _pairs(spark, docs, [item]) == {(0, 0), (1, 0)}
 
 
+def test_names_that_begin_sentences_may_change(spark):
+    # Made-up items; the second has a single window.
+    items = ["Tom sold three red apples at noon. Sam bought four green pears at night.", "Paris is the capital of which country"]
+    docs = [items[0].replace("Tom", "Max").replace("Sam", "Leo"), f"He asked {items[1]} and left.", "they asked what rome is the capital of", items[1].lower()]
+    assert _pairs(spark, docs, items) == {(0, 0), (1, 1), (3, 1)}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, "word word word word word word word word"), (None, "No key here at all, none.")], "item_id long, text string")
     assert [r.doc_id for r in contaminated_pairs(odd_docs, items).collect()] == [4]
