@@ -182,7 +182,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text_col: str = "text"
     classes = prints.groupBy("value").agg(F.min("key").alias("first"))
     classes.write.parquet(f"{path}/classes")
     classes = spark.read.parquet(f"{path}/classes")
-    links = near_links(classes.select("value"))
+    links = near_links(classes.select("value"), radius)
     groups = smallest_reachable(links, classes.select(F.col("value").alias("node"), F.col("first").alias("label")), f"{path}/groups")
     named = groups.select(F.col("node").alias("value"), F.col("label").alias("component_id"))
     return prints.join(named, "value").select(F.col("key").alias(key), F.col("value").alias("fingerprint"), "component_id")

@@ -60,3 +60,8 @@ def test_odd_rows(odd_docs, no_docs):
     assert [r.component_id for r in rows if r.doc_id == 1] == [1, 1]
     assert [r.component_id for r in rows if r.doc_id is None] == [None]
     assert simhash.near_duplicates(no_docs).count() == 0
+
+
+def test_a_radius_beyond_the_shards_is_refused(odd_docs):
+    with pytest.raises(ValueError):
+        simhash.near_duplicates(odd_docs, radius=simhash.MAX_BITS + 1)
