@@ -31,10 +31,11 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
+    """The document with the smallest id of each near-duplicate group, once; rows without an id stay once for each text."""
     groups = simhash.near_duplicates(docs)
     first = free_name("first", docs)
-    return docs.join(groups.select(F.col("component_id").alias(first)).distinct(), F.col("doc_id").eqNullSafe(F.col(first)), "left_semi")
+    kept = docs.join(groups.select(F.col("component_id").alias(first)).distinct(), F.col("doc_id").eqNullSafe(F.col(first)), "left_semi")
+    return kept.withColumn(first, F.when(F.col("doc_id").isNull(), F.col("text"))).dropDuplicates(["doc_id", first]).drop(first)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,3 +26,10 @@ def test_stages_take_empty_and_odd_tables(spark, data_root):
     for rows in ([], odd):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, spark.createDataFrame(rows, kind), base).count() <= len(rows)
+
+
+def test_rows_delivered_twice_stay_once(spark):
+    # Made-up texts.
+    rows = [(1, "A first text about ships."), (1, "A first text about ships."), (None, "Another one on bees."), (None, "Another one on bees."), (None, "Rain fell all day.")]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.text for r in kept.collect()) == ["A first text about ships.", "Another one on bees.", "Rain fell all day."]
