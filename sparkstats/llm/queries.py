@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm import bpe, classifier, decontaminate, line_dedup, line_rules, ppm, simhash, token_files, url_filter, warc, whitening
+from sparkstats.llm import bpe, classifier, decontaminate, lexical_search, line_dedup, line_rules, ppm, simhash, token_files, url_filter, warc, whitening
 from sparkstats.sources.storage import run_dir
 from sparkstats.sources.tables import load_table
 
@@ -111,3 +111,8 @@ def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each embedding along the 16 main axes of the distinct ones, scaled to unit variance."""
     white = whitening.whitened_vectors(load_table(spark, base_dir, "embeddings").select("vec_id", "embedding"))
     return white.select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its terms."""
+    return lexical_search.search(load_table(spark, base_dir, "documents"), load_table(spark, base_dir, "benchmark"))
