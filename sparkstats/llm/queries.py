@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkstats.llm import bpe, classifier, decontaminate, lexical_search, line_dedup, line_rules, ppm, simhash, token_files, url_filter, warc, whitening
+from sparkstats.llm import bpe, classifier, decontaminate, lexical_search, line_dedup, line_rules, packing, ppm, simhash, token_files, url_filter, warc, whitening
 from sparkstats.sources.storage import run_dir
 from sparkstats.sources.tables import load_table
 
@@ -116,3 +116,9 @@ def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best by its terms."""
     return lexical_search.search(load_table(spark, base_dir, "documents"), load_table(spark, base_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's token ids lie in sequences of 2,048, with a checksum of each piece."""
+    pieces = packing.cut_documents(load_table(spark, base_dir, "documents"), vocabulary("byte_bpe_50k.json"), end_id=0)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
