@@ -1,13 +1,13 @@
 """Documents packed into as few token sequences of one length as possible, by a grouping genetic algorithm.
 
 A document's token ids are cut into pieces only where they are longer than a sequence.  Pieces are dealt into
-blocks, and each block starts with a best-fit packing, longest pieces first.  A block that has more sequences
-than its tokens need evolves on several islands: a child takes whole well-filled sequences from one parent, the
-other's sequences that hold none of their pieces, and best-fits the pieces that are left.  After each epoch every
-island's best packing also goes to the next island.
+blocks, and each block starts with a best-fit packing, longest pieces first.  Sequences without room are settled, and
+the pieces of the others are dealt anew into fewer blocks, as long as that settles most of them.  So all blocks together
+leave hardly more room than a single one would.
 
-Sequences without room are settled.  The pieces of the others are dealt anew into fewer blocks, so all
-blocks together leave hardly more room than a single one would.
+A block of the last deal that has more sequences than its tokens need evolves on several islands: a child takes whole
+well-filled sequences from one parent, the other's sequences that hold none of their pieces, and best-fits the pieces
+that are left.  After each epoch every island's best packing also goes to the next island.
 """
 
 from __future__ import annotations
@@ -159,20 +159,25 @@ def _state(block: int, island: int, rows: np.ndarray, lengths: np.ndarray, packi
     return pa.table(columns, names=[c.split()[0] for c in _STATE.split(", ")])
 
 
-def pack_blocks(pieces: DataFrame, capacity: int, path: str) -> DataFrame:
-    """The best packing found for each ``block`` of ``pieces`` (``block, row, length``), as a table of ``_STATE``."""
-    spark = pieces.sparkSession
+def best_fit_blocks(pieces: DataFrame, capacity: int, path: str) -> DataFrame:
+    """A best-fit packing of each ``block`` of ``pieces`` (``block, row, length``), as a table of ``_STATE``."""
 
     def start(block: pa.Table) -> pa.Table:
         block = block.sort_by("row")  # so that a repeated task returns the same
         lengths = block["length"].to_numpy()
         return _state(block["block"][0].as_py(), 0, block["row"].to_numpy(), lengths, np.array(best_fit(lengths, [], capacity)), capacity)
 
-    pieces.groupBy("block").applyInArrow(start, _STATE).write.parquet(f"{path}/start")
-    started = spark.read.parquet(f"{path}/start")
-    unsolved = started.filter("NOT solved")
+    pieces.groupBy("block").applyInArrow(start, _STATE).write.parquet(path)
+    return pieces.sparkSession.read.parquet(path)
+
+
+def evolved_blocks(started: DataFrame, capacity: int, path: str) -> DataFrame:
+    """``started`` with the best packing that the islands find for each block that isn't solved."""
+    spark, unsolved = started.sparkSession, started.filter("NOT solved")
     if unsolved.isEmpty():
         return started
+    # A fixed number of partitions: islands are few bytes but much work, and by their size alone would share a task.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     elites = unsolved.withColumn("island", F.explode(F.array(*[F.lit(i) for i in range(ISLANDS)])))
     for epoch in range(EPOCHS):
         guests = elites.select("block", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), "row", F.col("sequence").alias("guest"))
@@ -186,7 +191,7 @@ def pack_blocks(pieces: DataFrame, capacity: int, path: str) -> DataFrame:
             return _state(block, number, island["row"].to_numpy(), lengths, best, capacity)
 
         together = elites.select("block", "island", "row", "length", "sequence").join(guests, ["block", "island", "row"])
-        together.groupBy("block", "island").applyInArrow(live, _STATE).write.parquet(f"{path}/epoch{epoch}")
+        together.repartition(partitions, "block", "island").groupBy("block", "island").applyInArrow(live, _STATE).write.parquet(f"{path}/epoch{epoch}")
         elites = spark.read.parquet(f"{path}/epoch{epoch}")
     best = elites.groupBy("block").agg(F.min_by("island", F.struct("sequences", -F.col("squares"), "island")).alias("island"))
     return started.filter("solved").unionByName(elites.join(best, ["block", "island"]))
@@ -209,15 +214,17 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = LENGTH)
     while count:
         blocks = -(-count // BLOCK)
         dealt = waiting.withColumn("block", F.pmod(F.xxhash64("row", F.lit(number)), F.lit(blocks)))
-        packed = pack_blocks(dealt, capacity, f"{path}/{number}")
-        sequence = F.lit(number) * F.lit(1 << 56) + F.col("block") * F.lit(2 * BLOCK) + F.col("sequence")
-        place = packed.select("row", "length", sequence.alias("sequence_id"), "offset", "room")
-        waiting = place.filter("room > 0").select("row", "length")
+        packed = best_fit_blocks(dealt, capacity, f"{path}/{number}/start")
+        waiting = packed.filter("room > 0").select("row", "length")
         left = waiting.count() if blocks > 1 else count
-        again = 2 * left <= count  # or else dealing anew gains little
-        settled.append(place.filter("room = 0") if again else place)
+        if again := 2 * left <= count:  # or else dealing anew gains little
+            packed = packed.filter("room = 0")
+        else:
+            packed = evolved_blocks(packed, capacity, f"{path}/{number}")
+        sequence = F.lit(number) * F.lit(1 << 56) + F.col("block") * F.lit(2 * BLOCK) + F.col("sequence")
+        settled.append(packed.select("row", sequence.alias("sequence_id"), "offset"))
         count, number = left if again else 0, number + 1
     full = stored.filter(F.col("length") == capacity).select("piece.*", (-1 - F.col("row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     for place in settled:
-        full = full.union(stored.join(place.drop("length", "room"), "row").select("piece.*", "sequence_id", "offset"))
+        full = full.union(stored.join(place, "row").select("piece.*", "sequence_id", "offset"))
     return full
