@@ -152,6 +152,34 @@ def betaincinv(a, b, p) -> np.ndarray:
 # ---------------------------------------------------------------- incomplete Gamma
 
 
+def _mean_cdf(a, b, other_a, other_b, nodes: int = 200) -> np.ndarray:
+    """Probability that a draw from Beta(other_a, other_b) is below one from Beta(a, b), which should be the narrower."""
+    mean = a / (a + b)
+    spread = 12 * np.sqrt(mean * (1 - mean) / (a + b + 1))
+    lo, hi = np.maximum(mean - spread, 0.0), np.minimum(mean + spread, 1.0)
+    at, weight = np.polynomial.legendre.leggauss(nodes)
+    p = lo[:, None] + (hi - lo)[:, None] * (at + 1) / 2
+    a, b, other_a, other_b = (np.broadcast_to(v[:, None], p.shape) for v in (a, b, other_a, other_b))
+    density = np.exp(beta_logpdf(p, a, b)).reshape(p.shape) * weight
+    return (density * betainc(other_a, other_b, p).reshape(p.shape)).sum(1) / density.sum(1)
+
+
+def beta_exceeds(a1, b1, a2, b2) -> np.ndarray:
+    """Probability that a draw from Beta(a2, b2) exceeds one from Beta(a1, b1); exchanging them gives 1 minus it."""
+    def variance(a, b):
+        return a * b / ((a + b) ** 2 * (a + b + 1))
+
+    first, second = variance(a1, b1), variance(a2, b2)
+    out = np.empty(len(a1))
+    for chosen, share in ((second < first, 1.0), (second > first, 0.0), (second == first, 0.5)):
+        if chosen.any():
+            one, two = (a1[chosen], b1[chosen]), (a2[chosen], b2[chosen])
+            above = _mean_cdf(*two, *one) if share else 0.0
+            below = _mean_cdf(*one, *two) if share < 1 else 0.0
+            out[chosen] = share * above + (1 - share) * (1 - below)
+    return out
+
+
 def _gamma_series(k, x, max_iter=100000):
     n = k.shape[0]
     out = np.empty(n)

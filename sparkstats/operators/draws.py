@@ -1,9 +1,8 @@
 """Summaries of posterior draws exported by a sampler.
 
 A chain is one (run, parameter, element) with draws numbered in iteration
-order.  Chains can be long, so every rank here is computed with
-``blocked_row_number``: blocks of draw numbers (or of value ranges) are
-numbered independently and offset by the counts of the blocks before them.
+order.  Chains can be long, so ranks are computed in blocks, of draw numbers or between
+sampled quantiles of the values: each is numbered on its own and offset by the counts of those before it.
 Quantiles and narrowest intervals then come from equi-joins on ranks, not
 from collecting a chain's values in one place.
 """
@@ -17,12 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkstats.operators.ranking import blocked_row_number
+from sparkstats.operators.ranking import blocked_row_number, ranged_row_number
 
 CHAIN = ("run_id", "param", "idx")
-# Draws per ranking block along the draw number, and value-range blocks per chain.
+# Draws per ranking block along the draw number.
 DRAW_BLOCK = 4096
-VALUE_BLOCKS = 1024
 # Quantile levels of the draws summary, and their output names.
 SUMMARY_QUANTILES = ((0.025, "q025"), (0.25, "q25"), (0.5, "median"), (0.75, "q75"), (0.975, "q975"))
 
@@ -64,14 +62,9 @@ def posterior_means(kept: DataFrame, chain: Sequence[str] = CHAIN, value: str =
     return kept.groupBy(*chain).agg(F.count(F.lit(1)).alias("draws"), F.avg(value).alias("mean"))
 
 
-def value_ranks(kept: DataFrame, stats: DataFrame, chain: Sequence[str] = CHAIN, value: str = "value", draw: str = "draw") -> DataFrame:
+def value_ranks(kept: DataFrame, chain: Sequence[str] = CHAIN, value: str = "value", draw: str = "draw") -> DataFrame:
     """Kept draws with ``vrank``, the 0-based rank of the value in its chain (ties by draw)."""
-    chain = list(chain)
-    joined = kept.join(stats.select(*chain, "lo_v", "hi_v"), on=chain, how="inner")
-    span = F.col("hi_v") - F.col("lo_v")
-    block = F.when(span > 0, F.least(F.floor((F.col(value) - F.col("lo_v")) / span * VALUE_BLOCKS), F.lit(VALUE_BLOCKS - 1))).otherwise(F.lit(0))
-    blocked = joined.withColumn("_vb", block).drop("lo_v", "hi_v")
-    return blocked_row_number(blocked, chain, [F.col(value), F.col(draw)], F.col("_vb"), out="vrank").drop("_vb")
+    return ranged_row_number(kept, chain, [F.col(value), F.col(draw)], out="vrank")
 
 
 def hpd_interval(ranked: DataFrame, stats: DataFrame, chain: Sequence[str] = CHAIN, value: str = "value", level: float = 0.95) -> DataFrame:
@@ -199,7 +192,7 @@ def draws_summary(kept: DataFrame, chain: Sequence[str] = CHAIN, value: str = "v
     """Per chain: n, mean, sd, five quantiles, narrowest interval and Monte Carlo error."""
     chain = list(chain)
     stats = chain_stats(kept, chain, value)
-    ranked = value_ranks(kept, stats, chain, value)
+    ranked = value_ranks(kept, chain, value)
     qs = quantiles(ranked, stats, [q for q, _ in SUMMARY_QUANTILES], chain, value)
     wide = qs.groupBy(*chain).agg(
         *[F.first(F.when(F.abs(F.col("q") - q) < 1e-12, F.col(value)), ignorenulls=True).alias(name) for q, name in SUMMARY_QUANTILES]
@@ -248,3 +241,25 @@ def autocorrelations(kept: DataFrame, max_lag: int = 100, value: str = "value")
 
     schema = "run_id long, param string, idx int, n long, effective_draws double, lags array<double>"
     return kept.select(*CHAIN, "kept", value).groupBy(*CHAIN).applyInPandas(measure, schema)
+
+
+def run_agreement(kept: DataFrame, value: str = "value") -> DataFrame:
+    """``param, idx, runs, within, between, r_hat``: whether independent runs of a sampler agree on each parameter.
+
+    Each chain gives its first and its last half, without a draw in the middle; halves of one draw don't count.  ``within`` is the mean of the
+    halves' sample variances, ``between`` the sample variance of their means.  ``r_hat`` is near 1 where they agree, and null where
+    no half varies.  A parameter without halves has 0 runs.
+    """
+    sizes = kept.groupBy(*CHAIN).agg(F.count("*").alias("_n"))
+    length = F.floor(F.col("_n") / 2)
+    half = F.when(F.col("kept") < length, 0).when(F.col("kept") >= F.col("_n") - length, 1)
+    placed = kept.join(sizes, list(CHAIN)).withColumn("_half", half).filter(F.col("_half").isNotNull() & (length >= 2))
+    halves = placed.groupBy(*CHAIN, "_half").agg(
+        F.count("*").alias("_h"), F.avg(value).alias("_mean"), F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_samp(value)).alias("_var")
+    )
+    spread = halves.groupBy("param", "idx").agg(
+        F.count_distinct("run_id").alias("runs"), F.avg("_h").alias("_h"), F.avg("_var").alias("within"), F.var_samp("_mean").alias("between")
+    )
+    r_hat = F.when(F.col("within") > 0, F.sqrt(((F.col("_h") - 1) / F.col("_h") * F.col("within") + F.col("between")) / F.col("within")))
+    every = sizes.select("param", "idx").distinct()
+    return every.join(spread, ["param", "idx"], "left").select("param", "idx", F.coalesce("runs", F.lit(0)).cast("long").alias("runs"), "within", "between", r_hat.alias("r_hat"))

@@ -220,49 +220,39 @@ def likelihood_interval(profile: DataFrame, level: float = 0.95) -> DataFrame:
     )
 
 
+def with_likelihood_interval(units: DataFrame, level: float = 0.95) -> DataFrame:
+    """``units`` (with ``n, x``) and ``lo, hi, mass`` of :func:`likelihood_interval`, without a table of grid points."""
+    found = units.withColumn("_i", udfs.likelihood_interval(F.col("n"), F.col("x"), GRID_POINTS, level))
+    return found.select(*units.columns, "_i.lo", "_i.hi", "_i.mass")
+
+
 def proportion_ci_likelihood(units: DataFrame, key: str = "unit_id", level: float = 0.95) -> DataFrame:
     """Likelihood interval of each unit from its own grid profile: ``key, lo, hi, mass``."""
-    per_pair = likelihood_interval(likelihood_profile(units), level)
-    return units.select(key, "n", "x").join(per_pair, on=["n", "x"], how="inner").select(key, "lo", "hi", "mass")
+    return with_likelihood_interval(units, level).select(key, "lo", "hi", "mass")
 
 
-def beta_posterior_summary(pairs: DataFrame, prior_a: float = 1.0, prior_b: float = 1.0) -> DataFrame:
-    """``n, x, mean, median, lo, hi`` of Beta(x + a, n - x + b) for each distinct (n, x)."""
-    distinct = pairs.select("n", "x").distinct()
+def with_beta_posterior(units: DataFrame, prior_a: float = 1.0, prior_b: float = 1.0) -> DataFrame:
+    """``units`` (with ``n, x``) and ``mean, median, lo, hi`` of Beta(x + a, n - x + b)."""
     a = (F.col("x") + prior_a).cast("double")
     b = (F.col("n") - F.col("x") + prior_b).cast("double")
-    return distinct.select(
-        "n", "x",
-        (a / (a + b)).alias("mean"),
-        udfs.beta_quantile(a, b, F.lit(0.5)).alias("median"),
-        udfs.beta_hpd_95(a, b).alias("_h"),
-    ).select("n", "x", "mean", "median", F.col("_h.lo").alias("lo"), F.col("_h.hi").alias("hi"))
+    found = units.select("*", (a / (a + b)).alias("mean"), udfs.beta_quantile(a, b, F.lit(0.5)).alias("median"), udfs.beta_hpd_95(a, b).alias("_h"))
+    return found.select(*units.columns, "mean", "median", "_h.lo", "_h.hi")
 
 
 def proportion_ci_bayes(units: DataFrame, key: str = "unit_id") -> DataFrame:
     """Flat-prior posterior mean, median and narrowest 95% interval of each unit's rate."""
-    per_pair = beta_posterior_summary(units)
-    return units.select(key, "n", "x").join(per_pair, on=["n", "x"], how="inner").select(
-        key, "mean", "median", "lo", "hi"
-    )
+    return with_beta_posterior(units).select(key, "mean", "median", "lo", "hi")
 
 
-def clopper_pearson(pairs: DataFrame, level: float = 0.95) -> DataFrame:
-    """``n, x, lo, hi``: exact interval from Beta quantiles, per distinct (n, x)."""
+def proportion_ci_exact(units: DataFrame, key: str = "unit_id", level: float = 0.95) -> DataFrame:
+    """Clopper-Pearson interval of each unit's rate, from Beta quantiles: ``key, lo, hi``."""
     alpha = 1.0 - level
-    distinct = pairs.select("n", "x").distinct()
     x, n = F.col("x").cast("double"), F.col("n").cast("double")
     lo = F.when(F.col("x") == 0, F.lit(0.0)).otherwise(udfs.beta_quantile(F.when(F.col("x") > 0, x), n - x + 1.0, F.lit(alpha / 2)))
     hi = F.when(F.col("x") == F.col("n"), F.lit(1.0)).otherwise(
         udfs.beta_quantile(x + 1.0, F.when(F.col("x") < F.col("n"), n - x), F.lit(1.0 - alpha / 2))
     )
-    return distinct.select("n", "x", lo.alias("lo"), hi.alias("hi"))
-
-
-def proportion_ci_exact(units: DataFrame, key: str = "unit_id", level: float = 0.95) -> DataFrame:
-    """Clopper-Pearson interval of each unit's rate: ``key, lo, hi``."""
-    per_pair = clopper_pearson(units, level)
-    return units.select(key, "n", "x").join(per_pair, on=["n", "x"], how="inner").select(key, "lo", "hi")
+    return units.select(key, lo.alias("lo"), hi.alias("hi"))
 
 
 def compare_intervals(units: DataFrame, key: str = "unit_id") -> DataFrame:

@@ -61,10 +61,20 @@ def score_probability(model, vectors: DataFrame, keep: Sequence[str], label: str
     return scored.select(*keep, vector_to_array("probability")[1].alias("prediction"), F.col(label).alias("label"))
 
 
-def fit_forest(vectors: DataFrame, trees: int, depth: int, bins: int, features: str = "features", label: str = "label", seed: int = 0):
-    """Two-class random forest with gini impurity."""
+def bounded_sample(df: DataFrame, rows: int, key: str = "id", label: str = "label") -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if it has no more, with the same share of each label; a fixed choice by key."""
+    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}  # a row for each class
+    share = min(1.0, rows / max(1, sum(counts.values())))
+    # Within a class, keys are as good as random; a class of few rows keeps one at least by a share rounded up.
+    shares = F.create_map(*[F.lit(x) for c, n in counts.items() for x in (c, -(-n * share // 1) / n)]) if counts else F.lit(None)
+    u = F.pmod(F.xxhash64(F.lit("fit"), F.col(key)), F.lit(1 << 53)) / float(1 << 53)
+    return df.filter(u < shares[F.col(label)]) if share < 1 else df
+
+
+def fit_forest(vectors: DataFrame, trees: int, depth: int, bins: int, features: str = "features", label: str = "label", seed: int = 0, leaf_rows: int = 1):
+    """Two-class random forest with gini impurity; each leaf has ``leaf_rows`` rows at least."""
     rf = RandomForestClassifier(
         featuresCol=features, labelCol=label, numTrees=trees, maxDepth=depth, maxBins=bins, impurity="gini",
-        featureSubsetStrategy="auto", seed=seed, maxMemoryInMB=1024, cacheNodeIds=depth > 10,
+        featureSubsetStrategy="auto", seed=seed, minInstancesPerNode=leaf_rows, maxMemoryInMB=1024, cacheNodeIds=depth > 10,
     )
     return rf.fit(vectors)

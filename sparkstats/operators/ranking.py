@@ -6,6 +6,9 @@ key that is monotone in the sort order (a value range, a prefix), counts the
 rows per block, turns the counts into offsets with a small window over blocks,
 and numbers rows inside each block.  A block is a bounded unit of work, and
 the offsets table has one row per block.
+
+``ranged_row_number`` needs no block key: blocks are the parts of a range partitioning, which Spark cuts at
+quantiles of a sample.  However values are distributed, parts are about equally large.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkstats.sources.storage import run_dir
+
 
 def blocked_row_number(
     df: DataFrame,
@@ -47,3 +52,14 @@ def blocked_row_number(
         .withColumn(out, (F.col("_off") + F.row_number().over(in_block) - 1).cast("long"))
         .drop("_blk", "_off")
     )
+
+
+def ranged_row_number(df: DataFrame, by: Sequence[str], order: Sequence[Column], out: str = "rank") -> DataFrame:
+    """Add ``out`` as :func:`blocked_row_number` does, with blocks cut at sampled quantiles of ``by`` and ``order``.
+
+    ``order`` should tell all rows of a group apart, or else equal ones share a block.
+    """
+    path = run_dir(df.sparkSession, "ranked_rows")
+    # Written, so that rows and their counts come from the same cuts.
+    df.repartitionByRange(*[F.col(c) for c in by], *order).withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    return blocked_row_number(df.sparkSession.read.parquet(path), by, order, F.col("_part"), out).drop("_part")

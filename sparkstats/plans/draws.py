@@ -56,7 +56,7 @@ def percentile_bins_2d(spark: SparkSession, base_dir: str) -> DataFrame:
 def hpd_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     """Narrowest 95% interval of each chain's kept draws."""
     kept, stats = _kept_and_stats(spark, base_dir)
-    return ops.hpd_interval(ops.value_ranks(kept, stats), stats)
+    return ops.hpd_interval(ops.value_ranks(kept), stats)
 
 
 def batch_means_error(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,6 +88,11 @@ def chain_mixing_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return chains.select(*CHAIN, "n", F.get("lags", F.lit(1)).alias("lag1"), "effective_draws")
 
 
+def run_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spread of each parameter between sampler runs, compared with that within them."""
+    return ops.run_agreement(_kept(spark, base_dir))
+
+
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _KEPT_SQL = """
@@ -188,3 +193,15 @@ SELECT run_id, xbin::INTEGER AS xbin, ybin::INTEGER AS ybin, "count", pct,
        CASE WHEN pct > 32.7 THEN 'inner' WHEN pct > 4.5 THEN 'outer' ELSE 'none' END AS region
 FROM pct
 """
+
+RUN_AGREEMENT_SQL = _KEPT_SQL + """, halves AS (
+  SELECT run_id, param, idx, k >= nn - nn // 2 AS second, count(*) AS h, avg(value) AS m, CASE WHEN min(value) = max(value) THEN 0 ELSE var_samp(value) END AS v
+  FROM kept JOIN st USING (run_id, param, idx)
+  WHERE nn // 2 >= 2 AND (k < nn // 2 OR k >= nn - nn // 2) GROUP BY ALL
+), spread AS (
+  SELECT param, idx, count(DISTINCT run_id) AS runs, avg(h) AS h, avg(v) AS within, var_samp(m) AS between FROM halves GROUP BY ALL
+)
+SELECT e.param, e.idx, coalesce(runs, 0)::BIGINT AS runs, within, between,
+       CASE WHEN within > 0 THEN sqrt(((h - 1) / h * within + between) / within) END AS r_hat
+FROM (SELECT DISTINCT param, idx FROM posterior_draws) e LEFT JOIN spread USING (param, idx)
+"""

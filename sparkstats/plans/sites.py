@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkstats.functions import udfs
 from sparkstats.functions.time import yymmddhh_hour_index
 from sparkstats.operators import clicks, intervals, shrinkage, smoothing, switchpoint
 from sparkstats.sources import load_table
@@ -13,6 +14,8 @@ TABLE = "ad_impressions"
 # The click log's span: 14 days of hours from this first hour.
 FIRST_HOUR = "26030100"
 HOURS = 336
+# First and last days of its two weeks.
+FIRST_WEEK, SECOND_WEEK = ("260301", "260307"), ("260308", "260314")
 
 
 def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,19 +28,27 @@ def _site_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _join_pairs(units: DataFrame, per_pair: DataFrame) -> DataFrame:
-    return units.join(per_pair, on=["n", "x"], how="inner")
-
-
 def site_click_rate_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per site: impressions, clicks, rate and the flat-prior 95% narrowest interval."""
-    sites = _site_counts(spark, base_dir)
-    post = intervals.beta_posterior_summary(sites)
-    return _join_pairs(sites, post).select(
+    return intervals.with_beta_posterior(_site_counts(spark, base_dir)).select(
         "site_id", F.col("n").alias("impressions"), F.col("x").alias("clicks"), (F.col("x") / F.col("n")).alias("rate"), "lo", "hi"
     )
 
 
+def site_rate_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per site: valid impressions and clicks of the log's two weeks, the change of the click rate, and how probable a real rise is.
+
+    The probability is that of the second week's rate being above the first's, when all rates are equally likely beforehand.
+    """
+    day = F.substring("hour", 1, 6)
+    weeks = [day.between(*week) for week in (FIRST_WEEK, SECOND_WEEK)]
+    counts = [F.count_if(w).alias(f"n{i}") for i, w in enumerate(weeks, 1)] + [F.count_if(w & (F.col("label") == 1)).alias(f"x{i}") for i, w in enumerate(weeks, 1)]
+    sites = _valid(spark, base_dir).filter(weeks[0] | weeks[1]).groupBy("site_id").agg(*counts)
+    n1, x1, n2, x2 = (F.col(c) for c in ("n1", "x1", "n2", "x2"))
+    rise = udfs.beta_rise(*[c.cast("double") for c in (x1 + 1, n1 - x1 + 1, x2 + 1, n2 - x2 + 1)])
+    return sites.select("site_id", "n1", "x1", "n2", "x2", (F.try_divide(x2, n2) - F.try_divide(x1, n1)).alias("change"), rise.alias("rise_probability"))
+
+
 def site_click_shrinkage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every site's click rate shrunk toward one Beta prior fitted across all sites."""
     sites = _site_counts(spark, base_dir).withColumn("_scope", F.lit(0))
@@ -88,8 +99,7 @@ def bucket_rate_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     per_bucket = hashed.select(F.explode("buckets").alias("bucket"), "label").groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.sum("label").cast("long").alias("x")
     )
-    per_pair = intervals.likelihood_interval(intervals.likelihood_profile(per_bucket))
-    return _join_pairs(per_bucket, per_pair).select("bucket", "n", "x", "lo", "hi")
+    return intervals.with_likelihood_interval(per_bucket).select("bucket", "n", "x", "lo", "hi")
 
 
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
