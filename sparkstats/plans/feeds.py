@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkstats.operators.clicks import CLICK_LOG_COLUMNS
 from sparkstats.sources import feeds, load_table
 from sparkstats.sources.storage import run_dir
+from sparkstats.sources.text import numbered_lines
 
 TABLE = "feed_lines"
 # Placeholder device id searched for by the literal filter job.
@@ -56,6 +57,19 @@ def feed_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/lines").filter("kind = 'accepted'").drop("line", "kind")
 
 
+def joined_feed_sections(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Where each click CSV file begins in the large text file at ``path`` that they were joined into, and what it holds.
+
+    The parsed lines are written by kind below ``out_dir``, a new run folder by default: ``lines/kind=malformed`` has those to
+    be looked at, with their numbers in the file.
+    """
+    out = out_dir or run_dir(spark, "joined_feed")
+    tagged = feeds.tag_lines(numbered_lines(spark, path), CLICK_LOG_COLUMNS)
+    tagged.write.partitionBy("kind").parquet(f"{out}/lines")
+    sections = feeds.file_sections(spark.read.parquet(f"{out}/lines"))
+    return sections.select("first_line", "lines", "records", "clicks", "malformed", "empty")
+
+
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 LINE_COUNT_SQL = """
