@@ -1,23 +1,22 @@
 """Benchmark passages in documents, found again after numbers, names or units have changed.
 
-Texts become templates: a number is ``<number>``, a unit after a number ``<unit>``, and
-a capitalised word ``<name>``; the other words are lower-cased, and punctuation goes.  Windows of ``WINDOW``
-template words are hashed and joined with those of the benchmark.  Windows that line up
-form one match of an item in a document.  The match stands if its slots are consistent:
-the same value in the item is always the same value in the document.  Different ones may
-become equal.  An unchanged copy is consistent by nature.
-
-A capitalised word that begins a sentence may be a name or not, so there is a second template in which it is literal.
-Windows of placeholders alone say little: ``MIN_LITERALS`` of a template window's words must be literal.  Windows of the
-unreplaced words are joined too, so an unchanged copy is found however many placeholders its template has.
-An item shorter than ``WINDOW`` is one window of its own length; items of fewer than
-``MIN_LITERALS`` words are not searched.
+A text is a list of words in lower case, and a template of the same length: a number is ``<number>``, a unit after a number
+``<unit>``, and a word with a capital letter ``<name>``.  Windows of ``WINDOW`` words of both lists are hashed and joined with those
+of the benchmark.  A document needs only every ``STEP``-th of its windows for that, as the benchmark has them all: any common
+passage of ``LEAST`` words has one.
+
+Around each common window the item is laid on the document.  The match is as long as words are equal or have
+the same placeholder, and its slots must be consistent: the same value in the item is always the same value in the document.
+Different ones may become equal.  A match counts if it is the whole item.  A part of one counts if it has a window that no
+other item has, and is ``MOST`` of the item or ``LONG`` words; items often begin alike.
+
+An item of fewer than ``LEAST`` words is only found as a whole and unchanged.  Items of one or two words are no passages, and
+are not searched.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,120 +24,122 @@ from pyspark.sql import functions as F
 from sparkstats.llm.columns import free_name
 from sparkstats.sources.storage import run_dir
 
-WINDOW = 8
-MIN_LITERALS = 5
-FORMS = ("copy", "inner_names", "all_names")  # the word lists in which a passage is searched
+WINDOW, STEP = 5, 4
+LEAST = WINDOW + STEP - 1
+SHORTEST = 3
+MIN_LITERALS = 2  # words of a template window that are no placeholders
+MOST, LONG = 0.7, 13
+BLOCK_WINDOWS = 1_000_000  # windows of the benchmark that are sent to all tasks at once
 #: Units of measure and currencies that may follow a number.
 UNITS = (
     "mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons "
     "ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months year years "
     "mph kmh kph percent dollar dollars cent cents euro euros usd eur gbp"
 ).split()
-_NAME, _FIRST = "\u0001", "\u0002"  # mark capitalised words within and at the start of sentences until the template is made
 
 
-def marked_text(text: Column) -> Column:
-    """Words separated by single spaces: no punctuation, lower case, a mark before each capitalised word."""
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},] )(?=\p{Lu}\p{Ll})", _NAME)
-    named = F.regexp_replace(named, rf"(?<![\p{{L}}\p{{M}}\p{{N}}{_NAME}])(?=\p{{Lu}}\p{{Ll}})", _FIRST)
-    joined = F.regexp_replace(named, r"(?<=\d)[.,](?=\d)", "")  # 1,000.5 is one word
-    spaced = F.regexp_replace(joined, r"(?<=\d)(?=\p{L})", " ")  # 12kg is two
-    return F.trim(F.regexp_replace(F.lower(spaced), rf"[^\p{{L}}\p{{M}}\p{{N}}{_NAME}{_FIRST}]+", " "))
+def split_words(text: Column) -> Column:
+    """Runs of letters, marks and digits; ``1,000.5`` is one word, and ``12kg`` is two."""
+    joined = F.regexp_replace(text, r"[.,](?<=\d.)(?=\d)", "")
+    return F.regexp_extract_all(F.regexp_replace(joined, r"(\d)(?=\p{L})", "$1 "), F.lit(r"[0-9A-Za-z\p{L}\p{M}\p{N}]+"), 0)
 
 
-def template(marked: Column) -> Column:
-    """``marked`` with each word that may change replaced by its placeholder; the number of words stays."""
-    numbers = F.regexp_replace(marked, r"(?<!\S)\d+(?!\S)", "<number>")
-    names = F.regexp_replace(numbers, rf"{_NAME}\S+", "<name>")
-    return F.regexp_replace(names, rf"(?<=<number> )(?:{'|'.join(UNITS)})(?!\S)", "<unit>")
+def _is_number(word: Column) -> Column:
+    return (word >= "0") & (word < ":")  # by its first character; letters never follow a digit
 
 
-def _words(text: Column) -> Column:
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, " "))
+def template(raw: Column, small: Column) -> Column:
+    """The words ``small`` with a placeholder for each that may change; ``raw`` has them as they were written."""
 
+    def slot(word: Column, i: Column) -> Column:
+        unit = word.isin(UNITS) & (i > 0) & _is_number(F.get(small, i - 1))
+        return F.when(_is_number(word), "<number>").when(unit, "<unit>").when(F.get(raw, i) != word, "<name>").otherwise(word)
 
-def _unmarked(marked: Column) -> Column:
-    return F.translate(marked, _NAME + _FIRST, "")
+    return F.transform(small, slot)
 
 
-def _forms(marked: Column) -> list[Column]:
-    """The words of ``marked`` in each of ``FORMS``; all have the same length."""
-    forms = _unmarked(marked), template(F.translate(marked, _FIRST, "")), template(F.translate(marked, _FIRST, _NAME))
-    return [_words(form).alias(name) for name, form in zip(FORMS, forms)]
+def _texts(rows: DataFrame, key: str, text_col: str, name: str) -> DataFrame:
+    """``name, words, template`` of each row with a key."""
+    raw = rows.filter(F.col(key).isNotNull()).select(F.col(key).alias(name), split_words(F.col(text_col)).alias("raw"))
+    small = raw.select(name, "raw", F.transform("raw", F.lower).alias("words"))
+    return small.select(name, "words", template(F.col("raw"), F.col("words")).alias("template"))
 
 
-def _windows(words: Column, size: int) -> Column:
-    """Hash of each window of ``size`` words; none for shorter texts."""
-    last = F.size(words) - size
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(1), last + 1), lambda i: F.xxhash64(F.slice(words, i, size))))
+def _windows(texts: DataFrame, size: int, step: int) -> DataFrame:
+    """``texts`` with ``at, window``: the place and hash of every ``step``-th window of ``size`` words, in one or both lists."""
+    last = F.size("words") - size
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
+    hashes = F.transform(starts, lambda i: F.struct(i.alias("at"), *[F.xxhash64(F.slice(c, i + 1, size)).alias(c) for c in ("words", "template")]))
+    each = texts.select("*", F.explode(hashes).alias("_w"))
+    both = F.array(F.col("_w.words"), F.when(F.col("_w.template") != F.col("_w.words"), F.col("_w.template")))
+    return each.select(*texts.columns, F.col("_w.at").alias("at"), F.explode(both).alias("window")).filter("window IS NOT NULL")
 
 
-def _document_windows(forms: DataFrame, size: int) -> DataFrame:
-    """``doc, at, window`` for each window of ``size`` words, once where its forms agree."""
-    hashes = F.arrays_zip(*[_windows(F.col(form), size).alias(form) for form in FORMS])
-    each = forms.select("doc", F.posexplode(hashes).alias("at", "of")).select("doc", "at", *[F.col(f"of.{form}").alias(form) for form in FORMS])
-    different = [F.when(F.col(b) != F.col(a), F.col(b)) for a, b in pairwise(FORMS)]
-    return each.select("doc", "at", F.explode(F.array(FORMS[0], *different)).alias("window")).filter("window IS NOT NULL")
+def benchmark_windows(items: DataFrame) -> DataFrame:
+    """``item, size, step, item_at, window, own`` for each searched window of ``items``; no other text has an ``own`` one."""
+    length = F.size("words")
+    sized = items.withColumn("size", F.least(length, F.lit(WINDOW))).withColumn("step", F.least(length, F.lit(LEAST)) - F.col("size") + 1)
+    places = sized.filter(length >= SHORTEST).select("*", F.explode(F.sequence(F.lit(0), length - F.col("size"))).alias("item_at"))
+    part = {c: F.slice(c, F.col("item_at") + 1, F.col("size")) for c in ("words", "template")}
+    literals = F.size(F.filter(part["template"], lambda w: ~w.startswith("<")))
+    changed = F.when((length >= LEAST) & (literals >= MIN_LITERALS), F.xxhash64(part["template"]))
+    each = places.select("item", "size", "step", "item_at", F.xxhash64("words").alias("text"), F.explode(F.array_distinct(F.array(F.xxhash64(part["words"]), changed))).alias("window"))
+    each = each.filter("window IS NOT NULL")
+    owners = each.groupBy("window").agg(F.min("text").alias("first"), F.max("text").alias("last"))
+    return each.join(owners, "window").select("item", "size", "step", "item_at", "window", (F.col("first") == F.col("last")).alias("own"))
 
 
-def benchmark_windows(items: DataFrame, item_key: str, text_col: str) -> DataFrame:
-    """``item, size, item_at, window, forms`` for each searched window of the benchmark."""
-    words = items.select(F.col(item_key).alias("item"), *_forms(marked_text(F.col(text_col))))
-    sized = words.withColumn("size", F.least(F.size("copy"), F.lit(WINDOW))).filter(F.col("size") >= MIN_LITERALS)
-    at = sized.select("item", "size", *FORMS, F.explode(F.sequence(F.lit(0), F.size("copy") - F.col("size"))).alias("item_at"))
-    windows = [F.struct(F.lit(form).alias("form"), F.slice(form, F.col("item_at") + 1, F.col("size")).alias("words")) for form in FORMS]
-    each = at.select("item", "size", "item_at", F.inline(F.array(*windows)))
-    literals = F.size(F.filter("words", lambda w: ~w.startswith("<")))
-    searched = each.filter(literals >= MIN_LITERALS).groupBy("item", "size", "item_at", F.xxhash64("words").alias("window"))
-    return searched.agg(F.collect_set("form").alias("forms"))
+def _laid_on(matches: DataFrame) -> DataFrame:
+    """``doc, item, shift, own, first, end, whole``: each match as far as it goes; ``first`` and ``end`` are places in the item."""
+    before = F.least("at", "item_at")
+    length = before + F.least(F.size("words") - F.col("at"), F.size("item_words") - F.col("item_at"))
+    lists = {"words": "at", "template": "at", "item_words": "item_at", "item_template": "item_at"}
+    laid = matches.select("doc", "item", "own", "at", "item_at", before.alias("before"), F.size("item_words").alias("size"), *[F.slice(c, F.col(at) - before + 1, length).alias(c) for c, at in lists.items()])
+    pairs = F.arrays_zip("words", "template", "item_words", "item_template")
+    equal = F.array_join(F.transform(pairs, lambda p: F.when((p["words"] == p["item_words"]) | (p["template"] == p["item_template"]), "1").otherwise("0")), "")
+    laid = laid.withColumn("pairs", pairs).withColumn("equal", equal)
+    left = F.length(F.regexp_extract(F.substring("equal", F.lit(1), F.col("before")), "1*$", 0))
+    right = F.length(F.regexp_extract(F.substring("equal", F.col("before") + 1, F.length("equal")), "^1*", 0))
+    run = laid.withColumn("left", left).withColumn("run", F.slice("pairs", F.col("before") - left + 1, left + right))
+    slots = F.filter("run", lambda p: p["item_template"].startswith("<"))
+    values = F.array_distinct(F.transform(slots, lambda p: F.struct(p["item_words"], p["words"])))
+    consistent = F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: v["item_words"])))
+    exact = F.forall("run", lambda p: p["words"] == p["item_words"])
+    matched = F.size("run")
+    kept = run.filter(consistent & F.when(F.col("size") < LEAST, exact & (matched == F.col("size"))).otherwise(matched >= LEAST))
+    return kept.select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"), "own", "size", matched.alias("matched"))
 
 
 def contaminated_pairs(docs: DataFrame, items: DataFrame, key: str = "doc_id", text_col: str = "text", item_key: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``key, item_key, matched_words``: each document with each benchmark item it holds, and the longest match in words.
 
     Null and empty texts match nothing.  Rows with a null key can't be told apart and match nothing either.  Repeated
-    rows count once.
+    rows count once.  A large benchmark is searched in blocks of about ``BLOCK_WINDOWS`` windows, each in all documents.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "decontamination")
-    benchmark_windows(items.filter(F.col(item_key).isNotNull()), item_key, item_text_col).write.parquet(f"{path}/benchmark")
-    wanted = spark.read.parquet(f"{path}/benchmark")
-    texts = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text_col).alias("text"))
-    sizes = [r["size"] for r in wanted.select("size").distinct().collect()]  # WINDOW and shorter ones: a handful
-    forms = texts.select("doc", marked_text(F.col("text")).alias("marked")).select("doc", *_forms(F.col("marked")))
-    found = [_document_windows(forms, size).join(wanted.filter(F.col("size") == size), "window") for size in sizes or [WINDOW]]
-    hits = reduce(DataFrame.union, found)
-    # Windows that line up have the same distance between their places in document and item.
-    matches = (
-        hits.select("doc", "item", "at", "item_at", "size", F.explode("forms").alias("form"))
-        .groupBy("doc", "item", "form", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.min("item_at").alias("first"), F.max(F.col("item_at") + F.col("size")).alias("end"))
-    )
-    matches.write.parquet(f"{path}/matches")
-    matches = spark.read.parquet(f"{path}/matches")
-    item_forms = items.select(F.col(item_key).alias("item"), *_forms(marked_text(F.col(item_text_col))))
-    slots = F.inline(F.array(*[F.struct(F.lit(form).alias("form"), F.col(form).alias("slots")) for form in FORMS]))
-    item_slots = item_forms.select("item", F.col("copy").alias("ours"), slots)
-    aligned = matches.join(item_slots, ["item", "form"])
-    changeable = F.exists(F.slice("slots", F.col("first") + 1, F.col("end") - F.col("first")), lambda w: w.startswith("<"))
-    # Only matches with slots need the document's words again; others are copies.
-    slotted = aligned.filter(changeable).select("doc").distinct()
-    held = texts.join(slotted, "doc", "left_semi").select("doc", _unmarked(marked_text(F.col("text"))).alias("theirs"))
-    compared = aligned.filter(changeable).join(held, "doc").filter(consistent_slots()).select("doc", "item", "first", "end")
-    compared = compared.union(aligned.filter(~changeable).select("doc", "item", "first", "end"))
-    pairs = compared.groupBy("doc", "item").agg(F.max(F.col("end") - F.col("first")).cast("long").alias("matched_words"))
+    _texts(items, item_key, item_text_col, "item").distinct().write.parquet(f"{path}/items")
+    texts = spark.read.parquet(f"{path}/items")
+    benchmark_windows(texts).write.parquet(f"{path}/windows")
+    wanted = spark.read.parquet(f"{path}/windows")
+    groups = [tuple(r) for r in wanted.groupBy("size", "step").count().collect()]  # one, and one for each length of short items
+    held, found = _texts(docs, key, text_col, "doc"), []
+    laid_out = texts.select("item", F.col("words").alias("item_words"), F.col("template").alias("item_template"))
+    for size, step, count in groups:
+        blocks = -(-count // BLOCK_WINDOWS)
+        for block in range(blocks):
+            own_block = F.pmod(F.xxhash64("item"), F.lit(blocks)) == block
+            some = wanted.filter((F.col("size") == size) & (F.col("step") == step) & own_block).drop("size", "step")
+            hits = _windows(held, size, step).join(F.broadcast(some), "window").join(F.broadcast(laid_out.filter(own_block)), "item")
+            found.append(_laid_on(hits))
+    if not found:
+        return docs.select(F.col(key)).crossJoin(items.select(F.col(item_key))).limit(0).withColumn("matched_words", F.lit(0).cast("long"))
+    matches = reduce(DataFrame.union, found).groupBy("doc", "item", "shift").agg(F.max("matched").alias("matched"), F.max("own").alias("own"), F.first("size").alias("size"))
+    whole = F.col("matched") == F.col("size")
+    telling = F.col("own") & ((F.col("matched") >= MOST * F.col("size")) | (F.col("matched") >= LONG))
+    pairs = matches.filter(whole | telling).groupBy("doc", "item").agg(F.max("matched").cast("long").alias("matched_words"))
     return pairs.select(F.col("doc").alias(key), F.col("item").alias(item_key), "matched_words")
 
 
-def consistent_slots() -> Column:
-    """Whether each item value of the match's slots has one value in the document."""
-    length = F.col("end") - F.col("first")
-    slots, ours = (F.slice(c, F.col("first") + 1, length) for c in ("slots", "ours"))
-    theirs = F.slice(_words(F.col("theirs")), F.col("first") + F.col("shift") + 1, length)
-    values = F.filter(F.arrays_zip(slots.alias("slot"), ours.alias("ours"), theirs.alias("theirs")), lambda v: v["slot"].startswith("<"))
-    pairs = F.array_distinct(F.transform(values, lambda v: F.struct(v["ours"], v["theirs"])))
-    return F.size(pairs) == F.size(F.array_distinct(values["ours"]))
-
-
 def remove_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", **columns: str) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item; columns and other rows stay as they are."""
     found = contaminated_pairs(docs, items, key, **columns)

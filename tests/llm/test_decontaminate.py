@@ -1,3 +1,5 @@
+import random
+
 from sparkstats.llm.decontaminate import contaminated_pairs, remove_contaminated
 
 QUESTION = "Yesterday the farmer Anna had 12 apples and gave 5 apples to Ben, so 12 minus 5 were left over."
@@ -51,6 +53,38 @@ def test_names_that_begin_sentences_may_change(spark):
     assert _pairs(spark, docs, items) == {(0, 0), (1, 1), (3, 1)}
 
 
+def test_short_items_and_repeated_patterns_are_found(spark):
+    items = ["What is 12 + 30?", "Tom has 3 cats, Sam has 5 cats, Ann has 7 cats.", "Paris"]
+    docs = ["So: What is 12 + 30?", "What is 13 + 30?", "Now Max has 2 cats, Leo has 9 cats, Eva has 4 cats.", "Paris is large."]
+    assert _pairs(spark, docs, items) == {(0, 0), (2, 1)}
+
+
+def test_items_that_begin_alike_are_told_apart(spark):
+    start = "Which of the following best describes the role of"
+    items = [f"{start} {rest}?" for rest in ("enzymes in digestion", "the heart in mammals", "light in plant growth")]
+    docs = [f"{start} water in soil?", f"Asked: {items[1]}", f"{start} enzymes"]
+    assert _pairs(spark, docs, items) == {(1, 1)}
+
+
+def test_long_parts_and_changed_copies_equal_brute_force(spark):
+    # Made-up words; each document has a part of an item, with some numbers changed, between other words.
+    random.seed(6)
+    words = lambda n: [random.choice("abcdefgh") * random.randint(1, 3) + random.choice("xyz") for _ in range(n)]
+    items = [words(random.randint(10, 40)) for _ in range(12)]
+    for item in items:
+        item[len(item) // 2] = "17"
+    docs, expected = [], set()
+    for number in range(120):
+        i = random.randrange(len(items))
+        length = random.randint(5, len(items[i]))
+        first = random.randint(0, len(items[i]) - length)
+        part = [random.choice(["17", "23"]) if w == "17" else w for w in items[i][first : first + length]]
+        docs.append(" ".join([*words(random.randint(0, 9)), "so", *part, "thus", *words(5)]))
+        if length == len(items[i]) or length >= 8 and (length >= 0.7 * len(items[i]) or length >= 13):
+            expected.add((number, i))
+    assert _pairs(spark, docs, [" ".join(i) for i in items]) == expected
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, "word word word word word word word word"), (None, "No key here at all, none.")], "item_id long, text string")
     assert [r.doc_id for r in contaminated_pairs(odd_docs, items).collect()] == [4]
