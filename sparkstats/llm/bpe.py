@@ -154,5 +154,5 @@ def encode_decode(docs: DataFrame, vocabulary_file: str, text_col: str = "text",
         return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(map(c.decode, ids), pa.string())], ["ids", "decoded"])
 
     coded = free_name("coded", docs)
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (ids_col, decoded_col)]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in (ids_col.lower(), decoded_col.lower())]
     return docs.withColumn(coded, both(F.col(text_col))).select(*kept, F.col(coded)["ids"].alias(ids_col), F.col(coded)["decoded"].alias(decoded_col))

@@ -39,7 +39,8 @@ def shared_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     sketched.write.parquet(path)
     sketched = lines.sparkSession.read.parquet(path)
     sure = F.col("sites") > min_sites * (1 + NEAR)
-    exact = lines.join(sketched.filter(~sure).select("line", "keeper"), "line").groupBy("line", "site").agg(F.first("keeper").alias("keeper"))
+    # Each site counts once before the join, so a line of many documents on few sites brings few rows to it.
+    exact = lines.select("line", "site").distinct().join(sketched.filter(~sure).select("line", "keeper"), "line").groupBy("line", "site").agg(F.first("keeper").alias("keeper"))
     counted = exact.groupBy("line").agg(F.count("*").alias("sites"), F.first("keeper").alias("keeper")).filter(F.col("sites") >= min_sites)
     return sketched.filter(sure).select("line", "keeper").union(counted.select("line", "keeper"))
 
@@ -65,5 +66,5 @@ def remove_shared_lines(
     left = F.filter(_lines(text), lambda line: ~F.array_contains(F.col(bad), F.xxhash64(line)))
     cleaned = F.when(F.col(bad).isNull(), text).otherwise(F.array_join(left, "\n"))
     lost = F.when(F.col(bad).isNull(), 0).otherwise(F.size(_lines(text)) - F.size(left))
-    kept = [cleaned.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != removed_col]
+    kept = [cleaned.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c.lower() != removed_col.lower()]
     return docs.join(found, F.col(f"`{key}`").eqNullSafe(F.col(row)), "left").select(*kept, lost.cast("long").alias(removed_col))

@@ -4,7 +4,7 @@ A line with words goes when
 - punctuation: it has ``LONG_LINE`` words or more and no sentence mark, or more than ``MAX_MARKED`` of its words carry
   runs of symbols or of sentence marks;
 - navigation: ``|``, ``»``, ``›``, ``•`` or ``·`` stand between its words as often as ``MIN_SEPARATORS`` of them;
-- boilerplate: it has one of ``BOILERPLATE``, or it repeats an earlier line of the text;
+- boilerplate: ``MIN_BOILERPLATE`` of its words are phrases of ``BOILERPLATE``, or it repeats an earlier line of the text;
 - echoes: more than ``MAX_ECHOES`` of its words only repeat the word before.
 
 A document is rejected when it loses more than ``max_loss`` of its words that way.
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ MAX_MARKED = 0.2
 MIN_SEPARATORS = 0.2
 MAX_ECHOES = 0.3
 LONG_LINE = 10
+MIN_BOILERPLATE = 0.3
 
 #: Phrases of web pages' own furniture, in lower case.
 BOILERPLATE = (
@@ -40,7 +42,7 @@ BOILERPLATE = (
     "terms of use",
 )
 _BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)))
-_SENTENCE_MARK = re.compile(r"[.!?…。！？]")
+_SENTENCE_MARK = regex.compile(r"[\p{Sentence_Terminal}…]")  # of any script
 _MARKED = re.compile(r"[#*$%&<>{}~^\\]{2}|[!?]{2}")
 _SEPARATORS = re.compile(r"[|»›•·]")
 SYMBOLS = "#*$%&|<>"
@@ -62,7 +64,7 @@ def failed_rule(line: str, words: list[str]) -> str | None:
         return "punctuation"
     if len(_SEPARATORS.findall(line)) > MIN_SEPARATORS * n:
         return "navigation"
-    if _BOILERPLATE.search(line.lower()):
+    if sum(len(phrase.split()) for phrase in _BOILERPLATE.findall(line.lower())) > MIN_BOILERPLATE * n:
         return "boilerplate"
     if sum(a == b for a, b in zip(words, words[1:])) > MAX_ECHOES * n:
         return "echoes"

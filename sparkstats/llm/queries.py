@@ -38,6 +38,11 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _first(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with ``columns`` before all others."""
+    return df.select(*columns, *[c for c in df.columns if c not in columns])
+
+
 def crc32_of(key: str) -> Column:
     """CRC-32 of a key's decimal text; it deals rows to folds."""
     return F.crc32(F.col(key).cast("string"))
@@ -87,12 +92,14 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-probability of each document under a PPM model of four of five folds, beside that of single words."""
     docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
     held_out = crc32_of("doc_id") % 5 == 1
-    return ppm.score_documents(docs, ~held_out).withColumn("held_out", held_out)
+    scored = ppm.score_documents(docs, ~held_out).withColumn("held_out", held_out)
+    return _first(scored, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by ``URL_RULES`` or else by its characters."""
-    return url_filter.judge_urls(load_table(spark, base_dir, "pages").select("page_id", "url"), URL_RULES)
+    judged = url_filter.judge_urls(load_table(spark, base_dir, "pages").select("page_id", "url"), URL_RULES)
+    return _first(judged, "page_id", "host", "path", "rule", "verdict")
 
 
 def archived_payloads(spark: SparkSession, base_dir: str) -> DataFrame:

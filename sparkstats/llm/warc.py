@@ -9,6 +9,7 @@ large package, and then reads single records by their ranges; nothing is extract
 from __future__ import annotations
 
 import gzip
+import hashlib
 import json
 import re
 import struct
@@ -98,8 +99,11 @@ def record_ranges(file: pa.NativeFile) -> list[tuple[int, int]]:
     archives = {m.name.removeprefix("archive/"): m for m in found if m.name.startswith("archive/")}
     ranges = []
     for index in (m for m in found if m.name.startswith("indexes/")):
-        for line in _range(file, index.offset, index.size).decode("utf-8").splitlines():
-            entry = json.loads(line[line.index("{") :])
+        data = _range(file, index.offset, index.size)
+        for line in (gzip.decompress(data) if index.name.endswith(".gz") else data).decode("utf-8").splitlines():
+            entry = json.loads(line[line.find("{") :]) if "{" in line else {}
+            if not {"filename", "offset", "length"} <= entry.keys():
+                continue  # a header, or a line of an index of indexes
             ranges.append((archives[entry["filename"]].offset + int(entry["offset"]), int(entry["length"])))
     return ranges
 
@@ -114,7 +118,7 @@ def build_record(key: object, url: str | None, payload: bytes, digest: str, refe
     block = http + payload if refers_to is None else http
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{key}>",
+        "WARC-Record-ID": f"<urn:page:{'' if key is None else key}>",
         "WARC-Date": date,
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": f"sha256:{digest}",
@@ -127,24 +131,38 @@ def build_record(key: object, url: str | None, payload: bytes, digest: str, refe
 
 
 def _parse_headers(data: bytes) -> dict[str, str]:
-    lines = data.decode("utf-8").split("\r\n")[1:]
+    lines = data.decode("utf-8", "replace").split("\r\n")[1:]
     return {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
-def parse_record(data: bytes) -> dict[str, object]:
-    """``record_type``, ``key``, ``refers_to``, ``url``, ``payload``, ``payload_bytes`` and ``payload_digest`` of a record."""
+def _page(record_id: str | None) -> str | None:
+    """The page of an id that this library gave, or any other id as it is, without its brackets."""
+    return record_id and (record_id.strip("<>").removeprefix("urn:page:") or None)
+
+
+def parse_record(data: bytes) -> dict[str, object] | None:
+    """``record_type``, ``key``, ``refers_to``, ``url``, ``payload``, ``payload_bytes`` and ``payload_digest`` of a record.
+
+    Only responses and revisits hold pages; for all other records, such as requests and metadata, it returns None.  What a header
+    doesn't tell is measured: the block's end, and size and SHA-256 of a response's payload.  A revisit without them has nulls.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     warc = _parse_headers(head)
-    http, _, payload = rest[: int(warc["content-length"])].partition(b"\r\n\r\n")
-    page = re.compile(r"<urn:page:(.*)>")
+    kind = warc.get("warc-type")
+    if kind not in ("response", "revisit"):
+        return None
+    block = rest[: int(warc["content-length"])] if "content-length" in warc else rest.removesuffix(b"\r\n\r\n")
+    http, _, payload = block.partition(b"\r\n\r\n")
+    response, digest, size = kind == "response", warc.get("warc-payload-digest", ""), _parse_headers(http).get("content-length")
+    measured = hashlib.sha256(payload).hexdigest() if response and not digest.startswith("sha256:") else digest.removeprefix("sha256:") or None
     return {
-        "record_type": warc["warc-type"],
-        "key": page.fullmatch(warc["warc-record-id"])[1],
-        "refers_to": page.fullmatch(warc["warc-refers-to"])[1] if "warc-refers-to" in warc else None,
+        "record_type": kind,
+        "key": _page(warc.get("warc-record-id")),
+        "refers_to": _page(warc.get("warc-refers-to")),
         "url": warc.get("warc-target-uri"),
-        "payload": payload if warc["warc-type"] == "response" else None,
-        "payload_bytes": int(_parse_headers(http)["content-length"]),
-        "payload_digest": warc["warc-payload-digest"].removeprefix("sha256:"),
+        "payload": payload if response else None,
+        "payload_bytes": len(payload) if response else size and int(size),
+        "payload_digest": measured,
     }
 
 
@@ -174,7 +192,7 @@ def write_packages(pages: DataFrame, path: str, date: str, key: str = "page_id",
 
     Of rows with equal payloads of ``MIN_REVISIT_BYTES`` or more, that with the smallest key is the response and the others revisit it.
     A null page is an empty payload, a null URL has no header; control characters and spaces in URLs are percent-encoded.
-    Keys must not be null.  ``date`` is the time of the crawl, such as ``2026-01-31T00:00:00Z``.
+    A null key stays null, and its page is always a response.  ``date`` is the time of the crawl, such as ``2026-01-31T00:00:00Z``.
     """
     payload = F.coalesce(F.encode(html_col, "UTF-8"), F.lit(b""))
     rows = pages.select(F.col(key).alias("key"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
@@ -206,7 +224,7 @@ def write_packages(pages: DataFrame, path: str, date: str, key: str = "page_id",
 
 
 def read_packages(files: DataFrame) -> DataFrame:
-    """A row for each record of the packages in ``file``: what :func:`parse_record` returns; keys are strings.
+    """A row for each page of the packages in ``file``: what :func:`parse_record` returns; keys are strings.
 
     Packages are listed first; then the records are dealt anew, so a large package is read by many tasks.
     """
@@ -228,7 +246,8 @@ def read_packages(files: DataFrame) -> DataFrame:
                 for name, offset, length in zip(*(c.to_pylist() for c in whole.slice(first, 256).columns)):
                     if name != location:
                         location, file = name, open_file(name)
-                    records.append(parse_record(gzip.decompress(_range(file, offset, length))))
+                    if record := parse_record(gzip.decompress(_range(file, offset, length))):
+                        records.append(record)
                 yield pa.RecordBatch.from_pylist(records, types)
 
     listed = files.repartition("file").mapInArrow(ranges, "file string, offset long, length long")

@@ -26,6 +26,20 @@ def test_lines_fail_by_their_own_rule():
     assert cleaned.text == f"{plain}\n\n{plain[:-1]} here." and cleaned.words == 13 * 3 + 1 + 5 and cleaned.words_kept == 13 * 2 + 1
 
 
+def test_sentences_of_other_scripts_and_about_policies_stay():
+    rule = lambda line: line_rules.failed_rule(line, line.split())
+    assert rule("यह एक लंबा वाक्य है जिसमें बहुत सारे शब्द हैं और वह यहाँ समाप्त होता है।") is None
+    assert rule("The court found that the company had changed its privacy policy without telling anyone who used the service.") is None
+    assert rule("By using this site you agree to our terms of service and privacy policy.") == "boilerplate"
+
+
+def test_documents_stay_or_go_by_what_their_lines_lose(spark):
+    text = [" ".join(f"{word}{i}" for i in range(12)) + "." for word in ("river", "bird", "tree", "stone", "cloud")]
+    menu = [f"Home | News {i} | Sports | About us | Contact | Help | Jobs | Shop" for i in range(4)]
+    rows = line_rules.clean_documents(spark.createDataFrame([(1, "\n".join(text)), (2, "\n".join([*text, menu[0]])), (3, "\n".join(text + menu))], "doc_id int, text string")).collect()
+    assert {r.doc_id: (r.base_failed, r.kept, r.cleaned) for r in rows} == {1: (False, True, "\n".join(text)), 2: (False, True, "\n".join(text)), 3: (False, False, "\n".join(text))}
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = line_rules.clean_documents(odd_docs).collect()
     assert len(rows) == odd_docs.count() and not any(r.kept for r in rows)

@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 import io
 import zipfile
@@ -52,3 +53,30 @@ def test_what_cannot_be_read_in_place_is_an_error():
         warc.members(pa.BufferReader(_package(["a"], zipfile.ZIP_DEFLATED)))
     with pytest.raises(ValueError, match="not a ZIP"):
         warc.members(pa.BufferReader(b"x" * 100))
+
+
+def test_null_keys_are_responses(spark):
+    rows = spark.createDataFrame([(None, "u", LONG, "x"), (1, "u", LONG, "x"), (2, "u", LONG, "x")], "page_id long, url string, html string, key string")
+    got = sorted((r.key or "", r.record_type, r.refers_to) for r in warc.archived_pages(rows, DATE).collect())
+    assert got == [("", "response", None), ("1", "response", None), ("2", "revisit", "1")]
+
+
+def test_archives_of_other_tools(spark, scratch):
+    # Made-up records as crawlers write them: other ids, record types without pages, and headers left out.
+    http = "HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    records = [
+        "WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 2\r\n\r\nab\r\n\r\n",
+        f"WARC/1.0\r\nWARC-Type: request\r\nWARC-Record-ID: <urn:uuid:1>\r\n\r\nGET / HTTP/1.1\r\n\r\n\r\n\r\n",
+        f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:2>\r\nWARC-Payload-Digest: sha1:ABC\r\n\r\n{http}hello\r\n\r\n",
+        "WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:uuid:3>\r\nWARC-Refers-To: <urn:uuid:2>\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
+    ]
+    packed, index, at = [gzip.compress(r.encode()) for r in records], ['!meta {"format": "cdxj-gzip-1.0"}'], 0
+    for record in packed:
+        index.append('com,a)/ 2026 {"filename": "x.warc.gz", "offset": "%d", "length": "%d"}' % (at, len(record)))
+        at += len(record)
+    with zipfile.ZipFile(f"{scratch}/a.wacz", "w") as z:
+        z.writestr("archive/x.warc.gz", b"".join(packed))
+        z.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(index).encode()))
+    rows = sorted(warc.read_packages(spark.createDataFrame([(f"{scratch}/a.wacz",)], "file string")).collect(), key=lambda r: r.key)
+    assert [(r.key, r.record_type, r.refers_to, r.payload_bytes) for r in rows] == [("urn:uuid:2", "response", None, 5), ("urn:uuid:3", "revisit", "urn:uuid:2", None)]
+    assert bytes(rows[0].payload) == b"hello" and rows[0].payload_digest == hashlib.sha256(b"hello").hexdigest()
