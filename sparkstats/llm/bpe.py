@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import heapq
 import json
-import unicodedata
+import re
+import sys
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import chain
@@ -23,15 +24,34 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from sparkstats.llm.columns import free_name, in_slices
 
-# Contractions, runs of letters, single digits, runs of other visible characters.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 CACHED_WORDS = 300_000
 GONE = -1
 
 
+@lru_cache(maxsize=1)
+def word_pattern() -> re.Pattern:
+    """Contractions, runs of letters, single digits, runs of other visible characters.
+
+    Libraries follow different versions of Unicode, so that a rare letter of one is a symbol of another.  Vocabularies are made for the
+    letters, digits and white space of ``tokenizers``, which are asked for here.
+    """
+    assigned = "".join(regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]+", "".join(map(chr, range(sys.maxunicode + 1)))))
+
+    def members(kind: str) -> str:
+        found = pre_tokenizers.Split(Regex(kind + "+"), "removed", invert=True).pre_tokenize_str(assigned)
+        codes = [ord(c) for run, _ in found for c in run]
+        starts = [c for before, c in zip([GONE, *codes], codes) if c != before + 1 or before == GONE]
+        ends = [c for c, after in zip(codes, [*codes[1:], GONE]) if after != c + 1]
+        return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends))
+
+    letters, digits, spaces = map(members, (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^{spaces}{letters}{digits}]+")
+
+
 def byte_symbols() -> list[str]:
     """The printable character that stands for each of the 256 bytes in a byte-level vocabulary."""
     plain = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
@@ -102,6 +122,8 @@ class Codec:
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.inner = [ids[s] for s in byte_symbols()]
         self.final = [ids[s + suffix] for s in byte_symbols()]
+        self.split_words = word_pattern().findall
+        self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
         self.words = Cache(self._word, CACHED_WORDS)
         self.chunks = Cache(self._chunk, CACHED_WORDS)
 
@@ -110,11 +132,10 @@ class Codec:
         return tuple(self.merges.apply([*map(self.inner.__getitem__, first), self.final[last]]))
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self.words.__getitem__, WORD.findall(chunk))))
+        return tuple(chain.from_iterable(map(self.words.__getitem__, self.split_words(chunk))))
 
     def _plain(self, text: str) -> list[int]:
-        # Lower-cased character by character: a final capital sigma becomes the plain small one.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        text = text.lower() if text.isascii() else self.normal(text)
         return list(chain.from_iterable(map(self.chunks.__getitem__, text.replace("\n", " ").split(" "))))
 
     def encode(self, text: str | None) -> list[int]:

@@ -17,6 +17,14 @@ def test_codec_equals_the_tokenizers_library(vocabulary):
         assert ours.decode(ids) == theirs.decode(ids, skip_special_tokens=False), text
 
 
+def test_every_character_is_split_as_the_library_does(vocabulary):
+    file = vocabulary("word_bpe_49k.json")
+    ours, theirs = Codec(file), Tokenizer.from_file(file)
+    texts = [f"a{chr(c)}b{chr(c)}{chr(c)}1" for c in range(0x32000) if not 0xD800 <= c < 0xE000]  # surrogates aren't characters
+    found = theirs.encode_batch(texts, add_special_tokens=False)
+    assert [t for t, e in zip(texts, found) if ours.encode(t) != e.ids] == []
+
+
 def test_odd_rows(odd_docs, no_docs, vocabulary):
     file = vocabulary("word_bpe_49k.json")
     rows = encode_decode(odd_docs, file).collect()
