@@ -17,10 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkstats.operators.ranking import blocked_row_number, ranged_row_number
+from sparkstats.sources.storage import run_dir
 
 CHAIN = ("run_id", "param", "idx")
 # Draws per ranking block along the draw number.
 DRAW_BLOCK = 4096
+# Draws, and lags between them, that one task takes for autocorrelations.
+LAG_BLOCK = 65_536
+# Autocorrelations up to this are zero but for rounding.
+ROUNDING = 1e-14
 # Quantile levels of the draws summary, and their output names.
 SUMMARY_QUANTILES = ((0.025, "q025"), (0.25, "q25"), (0.5, "median"), (0.75, "q75"), (0.975, "q975"))
 
@@ -219,28 +224,72 @@ def approx_quantiles(
     )
 
 
+def _lag_products(centred: DataFrame, lag_blocks: range) -> DataFrame:
+    """``chain..., lag, product``: sums of products of values ``lag`` draws apart, for lags in ``lag_blocks``.
+
+    Chains are cut into blocks of ``LAG_BLOCK`` draws.  A task takes one block and the two that lie a block of lags further on.
+    """
+    size = LAG_BLOCK
+    block = F.floor(F.col("kept") / size)
+    rows = centred.withColumn("_lags", F.explode(F.sequence(F.lit(lag_blocks.start), F.lit(lag_blocks.stop - 1)).cast("array<long>")))
+    blocks = F.array_distinct(F.array(block, block - F.col("_lags"), block - F.col("_lags") - 1))
+    rows = rows.withColumn("_block", F.explode(blocks)).filter("_block >= 0")
+
+    def multiply(key: tuple, draws: pd.DataFrame) -> pd.DataFrame:
+        *chain, lags, first = key
+        place, v = draws["kept"].to_numpy() - first * size, draws["_v"].to_numpy()
+
+        def series(start: int, length: int) -> np.ndarray:
+            inside = (place >= start) & (place < start + length)
+            out = np.zeros(place[inside].max(initial=start - 1) - start + 1)
+            out[place[inside] - start] = v[inside]
+            return out
+
+        early, late = series(0, size), series(lags * size, 2 * size)
+        n = max(len(early) + len(late), 1)
+        product = np.fft.irfft(np.fft.rfft(early, n).conj() * np.fft.rfft(late, n), n)[: min(size, len(late))] if len(early) else late[:0]
+        return pd.DataFrame([[*chain, lags * size, product.tolist()]], columns=[*CHAIN, "first", "products"])
+
+    parts = rows.groupBy(*CHAIN, "_lags", "_block").applyInPandas(multiply, "run_id long, param string, idx int, first long, products array<double>")
+    lags = parts.select(*CHAIN, "first", F.posexplode("products").alias("_after", "product"))
+    return lags.groupBy(*CHAIN, (F.col("first") + F.col("_after")).alias("lag")).agg(F.sum("product").alias("product"))
+
+
 def autocorrelations(kept: DataFrame, max_lag: int = 100, value: str = "value") -> DataFrame:
     """``run_id, param, idx, n, effective_draws, lags`` of each chain; ``lags`` holds its autocorrelations from lag 0 to ``max_lag``.
 
     ``effective_draws`` is the number of independent draws that the kept ones are worth: n / (1 + 2 * sum of the
-    autocorrelations before the first that isn't positive).  Both are null for fewer than two or only equal draws.  A chain's
-    values go to one task: a sampler bounds their number, not that of its chains.
+    autocorrelations before the first that isn't positive).  Both are null for fewer than two or only equal draws.  No task holds a
+    whole chain.  Lags are taken up in rounds, each with twice as many, in which only chains without such an end take part.
     """
-
-    def measure(chain: pd.DataFrame) -> pd.DataFrame:
-        v = chain.sort_values("kept")[value].to_numpy(float)
-        n, r, worth = len(v), None, None
-        if n > 1 and v.min() < v.max():
-            spectrum = np.fft.rfft(v - v.mean(), 2 * n)
-            r = np.fft.irfft(spectrum * spectrum.conj(), 2 * n)[:n]
-            r = r / r[0]
-            ends = np.flatnonzero(r <= 0)
-            worth = n / (1 + 2 * r[1 : ends[0] if len(ends) else n].sum())
-            r = r[: max_lag + 1].tolist()
-        return pd.DataFrame([[*chain.iloc[0][list(CHAIN)], n, worth, r]], columns=[*CHAIN, "n", "effective_draws", "lags"])
-
-    schema = "run_id long, param string, idx int, n long, effective_draws double, lags array<double>"
-    return kept.select(*CHAIN, "kept", value).groupBy(*CHAIN).applyInPandas(measure, schema)
+    spark, path, chain = kept.sparkSession, run_dir(kept.sparkSession, "autocorrelations"), list(CHAIN)
+    v = F.col(value)
+    sizes = kept.groupBy(*chain).agg(F.count("*").alias("n"), F.avg(v).alias("_mean"), (F.min(v) < F.max(v)).alias("_varies"))
+    sizes.write.parquet(f"{path}/sizes")
+    sizes = spark.read.parquet(f"{path}/sizes")
+    kept.join(sizes.filter("_varies"), chain).select(*chain, "kept", (v - F.col("_mean")).alias("_v")).write.parquet(f"{path}/centred")
+    centred = spark.read.parquet(f"{path}/centred")
+    going_on, lag_blocks, written = sizes.filter("_varies"), range(1), []
+    while not going_on.isEmpty():
+        written.append(f"{path}/products_{lag_blocks.start}")
+        _lag_products(centred.join(going_on.select(*chain), chain, "left_semi"), lag_blocks).write.parquet(written[-1])
+        products = spark.read.parquet(*written)
+        power = products.filter("lag = 0").select(*chain, F.col("product").alias("_power"))
+        r = products.join(power, chain).select(*chain, "lag", (F.col("product") / F.col("_power")).alias("r"))
+        ends = r.filter((F.col("lag") > 0) & (F.col("r") <= ROUNDING)).groupBy(*chain).agg(F.min("lag").alias("_end"))
+        known = lag_blocks.stop * LAG_BLOCK
+        unfinished = F.col("_end").isNull() | F.lit(known <= max_lag)
+        going_on = sizes.join(ends, chain, "left").filter(F.col("_varies") & (F.col("n") > known) & unfinished)
+        lag_blocks = range(lag_blocks.stop, 2 * lag_blocks.stop + 1)
+    if not written:
+        return sizes.select(*chain, "n", F.lit(None).cast("double").alias("effective_draws"), F.lit(None).cast("array<double>").alias("lags"))
+    before_end = (F.col("lag") > 0) & (F.col("_end").isNull() | (F.col("lag") < F.col("_end")))
+    measured = r.join(ends, chain, "left").groupBy(*chain).agg(
+        F.coalesce(F.sum(F.when(before_end, F.col("r"))), F.lit(0.0)).alias("_sum"),
+        F.array_sort(F.collect_list(F.when(F.col("lag") <= max_lag, F.struct("lag", "r")))).alias("_lags"),
+    )
+    worth = F.col("n") / (1 + 2 * F.col("_sum"))
+    return sizes.join(measured, chain, "left").select(*chain, "n", worth.alias("effective_draws"), F.col("_lags.r").alias("lags"))
 
 
 def run_agreement(kept: DataFrame, value: str = "value") -> DataFrame:

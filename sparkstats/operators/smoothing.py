@@ -4,10 +4,12 @@ For every point t0 the fit uses the q = floor(span * M) points nearest in t
 (ties by smaller t), tricube weights (1 - (d / D)^3)^3 with D the largest of
 those distances, and weighted least squares of y on a quadratic in t - t0;
 the fitted value is the intercept.  The series is first aggregated to one
-point per period, so a group holds at most the number of periods in its
-span.  Each point's neighbourhood is selected and reduced with higher-order
-array functions, and the 3 x 3 normal equations are solved in closed form,
-all inside Spark expressions.
+point per period, so a group holds at most the number of periods in its span.
+
+On either side of t0 the weights are a polynomial in t - t0.  All sums of a fit
+therefore follow from running sums of powers of t, taken once for a series, and
+cost doesn't depend on the number of neighbours.  Powers this high would lose all
+precision in floating point, so the sums are exact integers.
 
 The band is fitted +/- z * sigma * sqrt(sum of squared smoother weights),
 with sigma estimated from the residuals and the trace of the smoother.
@@ -15,83 +17,109 @@ with sigma estimated from the residuals and the trace of the smoother.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Two-sided 95% normal quantile for the band.
 Z_95 = 1.959964
+# Highest powers of t - t0 in the sums: squared weights (18) or weights (9), times those of the normal equations.
+TOP, TOP_Y = 18 + 4, 9 + 2
+
+
+def _running_sums(t: np.ndarray, factor: np.ndarray, top: int) -> list[np.ndarray]:
+    """Sums of ``factor * t ** p`` over the first 0, 1, 2... points, for each power p up to ``top``."""
+    sums = []
+    for _ in range(top + 1):
+        sums.append(np.array([0, *accumulate(factor)], dtype=object))
+        factor = factor * t
+    return sums
+
+
+def _moments(sums: list[np.ndarray], start: np.ndarray, end: np.ndarray, t0: np.ndarray) -> list[np.ndarray]:
+    """The same sums over points ``start`` to ``end`` for powers of t - t0: each step swaps one factor t for t - t0."""
+    m = [s[end] - s[start] for s in sums]
+    for swapped in range(1, len(m)):
+        for p in range(len(m) - 1, swapped - 1, -1):
+            m[p] = m[p] - t0 * m[p - 1]
+    return m
+
+
+def _weighted(left: list[np.ndarray], right: list[np.ndarray], reach: np.ndarray, cubes: int, k: int) -> np.ndarray:
+    """Sum of (1 - (d / D)^3) ** ``cubes`` * ((t - t0) / D) ** k over both sides."""
+    total = 0
+    for i in range(cubes + 1):
+        both = left[3 * i + k] + (-1) ** i * right[3 * i + k]
+        total = total + math.comb(cubes, i) * reach ** (3 * (cubes - i)) * both
+    return (total / reach ** (3 * cubes + k)).astype(float)
+
+
+def _starts(t: list[int], q: int) -> Iterator[int]:
+    """For each point, where its ``q`` nearest ones start."""
+    start = 0
+    for t0 in t:
+        while start + q < len(t) and t0 - t[start] > t[start + q] - t0:
+            start += 1
+        yield start
+
+
+def local_quadratic(t: np.ndarray, y: np.ndarray, span: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fitted value, own weight and sum of squared smoother weights at each of the ascending whole numbers ``t``.
+
+    All are NaN where the neighbours don't determine a quadratic.
+    """
+    n = len(t)
+    q = max(math.floor(n * span), 1)
+    at = (t - t[0]).astype(object)
+    start = np.fromiter(_starts(at.tolist(), q), int, n)
+    here, end = np.arange(n), start + q
+    reach = np.maximum(np.maximum(at - at[start], at[end - 1] - at), 1)
+    # y as integers of 52 bits
+    exponent = int(np.frexp(np.abs(y).max())[1]) - 52
+    whole = np.array([int(v) for v in np.rint(np.ldexp(y, -exponent))], dtype=object)
+    plain, with_y = _running_sums(at, np.full(n, 1, dtype=object), TOP), _running_sums(at, whole, TOP_Y)
+    left, right = _moments(plain, start, here, at), _moments(plain, here, end, at)
+    left_y, right_y = _moments(with_y, start, here, at), _moments(with_y, here, end, at)
+    S = [_weighted(left, right, reach, 3, k) for k in range(5)]
+    Q = [_weighted(left, right, reach, 6, k) for k in range(5)]
+    T = [np.ldexp(_weighted(left_y, right_y, reach, 3, k), exponent) for k in range(3)]
+    cofactors = [S[2] * S[4] - S[3] * S[3], S[2] * S[3] - S[1] * S[4], S[1] * S[3] - S[2] * S[2]]
+    det = sum(s * c for s, c in zip(S, cofactors))
+    sound = np.abs(det) > 1e-12 * np.maximum(np.abs(S[0] * cofactors[0]), 1e-300)
+    c = [np.divide(f, det, out=np.full(n, np.nan), where=sound) for f in cofactors]
+    squares = sum(c[j] * c[k] * Q[j + k] for j in range(3) for k in range(3))
+    return sum(a * b for a, b in zip(c, T)), c[0], squares
 
 
 def loess(
     points: DataFrame, by: Sequence[str], t: str, y: str, span: float = 0.75, band: bool = True, z: float = Z_95
 ) -> DataFrame:
-    """Add ``fitted`` (and ``lo``, ``hi`` when ``band``) to one row per (group, t) point."""
-    by = list(by)
-    pts = points.select(*by, F.col(t).alias("_t"), F.col(y).cast("double").alias("_y"))
-    series = pts.groupBy(*by).agg(
-        F.collect_list(F.struct(F.col("_t").cast("double").alias("t"), F.col("_y").alias("y"))).alias("_pts"),
-        F.count(F.lit(1)).alias("_m"),
-    )
-    rows = pts.join(series, on=by, how="inner")
-    q = F.greatest(F.floor(F.col("_m") * F.lit(span)), F.lit(1)).cast("int")
-    t0 = F.col("_t").cast("double")
-    ranked = F.array_sort(
-        F.transform(F.col("_pts"), lambda p: F.struct(F.abs(p["t"] - t0).alias("d"), p["t"].alias("t"), p["y"].alias("y")))
-    )
-    near = F.slice(ranked, 1, q)
-    step = rows.withColumn("_near", near)
-    big_d = F.element_at(F.col("_near"), -1)["d"]
-    step = step.withColumn("_D", big_d)
-
-    # one pass for the tricube weight w and scaled offset v = (t - t0) / D of each neighbour
-    scale = F.when(F.col("_D") > 0, F.col("_D")).otherwise(F.lit(1.0))
-    wv = F.transform(
-        F.col("_near"),
-        lambda e: F.struct(
-            F.pow(1.0 - F.pow(e["d"] / scale, 3), 3).alias("w"), ((e["t"] - t0) / scale).alias("v"), e["y"].alias("y")
-        ),
-    )
-    step = step.withColumn("_wv", wv)
-    names = [f"S{k}" for k in range(5)] + [f"T{k}" for k in range(3)] + [f"Q{k}" for k in range(5)]
-    zero = F.struct(*[F.lit(0.0).alias(n) for n in names])
-
-    def add(acc: Column, e: Column) -> Column:
-        w, v, y = e["w"], e["v"], e["y"]
-        v2 = v * v
-        powers = [F.lit(1.0), v, v2, v2 * v, v2 * v2]
-        fields = [acc[f"S{k}"] + w * powers[k] for k in range(5)]
-        fields += [acc[f"T{k}"] + w * powers[k] * y for k in range(3)]
-        fields += [acc[f"Q{k}"] + w * w * powers[k] for k in range(5)]
-        return F.struct(*[f.alias(n) for f, n in zip(fields, names)])
-
-    step = step.withColumn("_mom", F.aggregate(F.col("_wv"), zero, add))
-    for n in names:
-        step = step.withColumn(f"_{n}", F.col(f"_mom.{n}"))
-    S = [F.col(f"_S{k}") for k in range(5)]
-    T = [F.col(f"_T{k}") for k in range(3)]
-    Q = [F.col(f"_Q{k}") for k in range(5)]
-    cof0 = S[2] * S[4] - S[3] * S[3]
-    cof1 = S[2] * S[3] - S[1] * S[4]
-    cof2 = S[1] * S[3] - S[2] * S[2]
-    det = S[0] * cof0 + S[1] * cof1 + S[2] * cof2
-    ok = F.abs(det) > 1e-12 * F.greatest(F.abs(S[0] * cof0), F.lit(1e-300))
-    c0, c1, c2 = (F.when(ok, cf / det) for cf in (cof0, cof1, cof2))
-    step = step.withColumn("_c0", c0).withColumn("_c1", c1).withColumn("_c2", c2)
-    c = [F.col("_c0"), F.col("_c1"), F.col("_c2")]
-    fitted = c[0] * T[0] + c[1] * T[1] + c[2] * T[2]
-    # sum of squared smoother weights: c' B c with B[j][k] = Q[j + k]
-    ss = sum((c[j] * c[k] * Q[j + k] for j in range(3) for k in range(3)), F.lit(0.0))
-    out = step.withColumn("fitted", fitted).withColumn("_ss", ss)
-    keep = [*by, F.col("_t").alias(t), F.col("_y").alias(y), "fitted"]
-    if not band:
-        return out.select(*keep)
-    grp = Window.partitionBy(*by)
-    resid2 = F.pow(F.col("_y") - F.col("fitted"), 2)
-    dof = F.greatest(F.col("_m") - F.sum(F.col("_c0")).over(grp), F.lit(1.0))
-    sigma = F.sqrt(F.sum(resid2).over(grp) / dof)
-    half = z * sigma * F.sqrt(F.greatest(F.col("_ss"), F.lit(0.0)))
-    out = out.withColumn("_half", half)
-    return out.select(*keep, (F.col("fitted") - F.col("_half")).alias("lo"), (F.col("fitted") + F.col("_half")).alias("hi"))
+    """``by..., t, y, fitted`` (and ``lo``, ``hi`` when ``band``) for one row per (group, t) point.
+
+    ``t`` is a whole number, such as that of a day or an hour.  Points without ``t`` or ``y`` are left out.  A group too short for a
+    quadratic has null results.
+    """
+    kind = dict(points.dtypes)[t]
+    if kind not in ("tinyint", "smallint", "int", "bigint"):
+        raise ValueError(f"{t} must be a whole number, not {kind}")
+    out = ["fitted", "lo", "hi"] if band else ["fitted"]
+    used = points.select(*by, t, F.col(y).cast("double").alias(y)).filter(F.col(t).isNotNull() & F.col(y).isNotNull())
+
+    def fit(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values(t, ignore_index=True)
+        values = series[y].to_numpy(float)
+        fitted, own, squares = local_quadratic(series[t].to_numpy(np.int64), values, span)
+        series["fitted"] = fitted
+        if band:
+            sigma = math.sqrt(np.nansum((values - fitted) ** 2) / max(len(series) - np.nansum(own), 1.0))
+            half = z * sigma * np.sqrt(np.maximum(squares, 0.0))
+            series["lo"], series["hi"] = fitted - half, fitted + half
+        return series.astype({c: object for c in out}).where(series.notna(), None)
 
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in used.schema)
+    return used.groupBy(*by).applyInPandas(fit, fields + "".join(f", {c} double" for c in out))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkstats.operators import draws as ops
 from sparkstats.sources import load_table
-from sparkstats.sources.storage import run_dir
+from sparkstats.sources.storage import run_dir, stored
 
 TABLE = "posterior_draws"
 CHAIN = list(ops.CHAIN)
@@ -28,7 +28,7 @@ def posterior_means(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _kept_and_stats(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    kept = _kept(spark, base_dir).cache()
+    kept = stored(_kept(spark, base_dir), "kept_draws")
     return kept, ops.chain_stats(kept)
 
 
@@ -67,7 +67,7 @@ def batch_means_error(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def draws_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, deviation, quantiles, narrowest interval and Monte Carlo error of each chain."""
-    kept = _kept(spark, base_dir).cache()
+    kept = stored(_kept(spark, base_dir), "draws_summary")
     return ops.draws_summary(kept)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkstats.operators import intervals
 from sparkstats.sources import load_table
-from sparkstats.sources.storage import run_dir
+from sparkstats.sources.storage import run_dir, stored
 
 TABLE = "measurements"
 
@@ -38,7 +38,7 @@ def normal_posterior(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def interval_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of samples whose 95% mean interval holds the known true mean, per method."""
-    stats = _stats(spark, base_dir).cache()
+    stats = stored(_stats(spark, base_dir), "interval_coverage_job")
     z = intervals.mean_ci_z(stats).select("sample_id", F.lit("z").alias("method"), "lo", "hi")
     t = intervals.mean_ci_t(stats).select("sample_id", F.lit("t").alias("method"), "lo", "hi")
     b = intervals.normal_posterior(stats).select(

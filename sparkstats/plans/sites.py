@@ -9,6 +9,7 @@ from sparkstats.functions import udfs
 from sparkstats.functions.time import yymmddhh_hour_index
 from sparkstats.operators import clicks, intervals, shrinkage, smoothing, switchpoint
 from sparkstats.sources import load_table
+from sparkstats.sources.storage import stored
 
 TABLE = "ad_impressions"
 # The click log's span: 14 days of hours from this first hour.
@@ -86,7 +87,8 @@ def hourly_click_switchpoint(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_ctr_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """LOESS trend of the hourly click-through rate over the hours that have valid rows."""
-    per_hour = _hourly_counts(spark, base_dir, []).withColumn("ctr", F.col("clicks") / F.col("impressions")).withColumn("_scope", F.lit(0)).cache()
+    rates = _hourly_counts(spark, base_dir, []).withColumn("ctr", F.col("clicks") / F.col("impressions")).withColumn("_scope", F.lit(0))
+    per_hour = stored(rates, "hourly_ctr_trend")
     fitted = smoothing.loess(per_hour, by=["_scope"], t="t", y="ctr", span=0.75, band=False)
     return fitted.join(per_hour.select("t", "impressions"), on="t").select(
         F.col("t").cast("int").alias("t"), "impressions", "ctr", "fitted"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkstats.operators import intervals, shrinkage
 from sparkstats.sources import load_table
+from sparkstats.sources.storage import run_dir, stored
 
 TABLE = "trial_counts"
 
@@ -62,7 +63,7 @@ def proportion_ci_exact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five interval methods side by side for each unit."""
-    units = unit_counts(spark, base_dir).cache()
+    units = stored(unit_counts(spark, base_dir), "compare_intervals")
     return intervals.compare_intervals(units)
 
 
@@ -84,7 +85,7 @@ def shrink_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rate_prior_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per study: histogram density of raw unit rates beside the fitted Beta density."""
-    units = study_unit_counts(spark, base_dir).cache()
+    units = stored(study_unit_counts(spark, base_dir), "rate_prior_fit")
     fit = shrinkage.fit_rate_prior(units, unit=None)
     return shrinkage.rate_histogram(units, fit)
 
@@ -96,11 +97,9 @@ def rate_shrinkage_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     shrunken rates and the per-study rate summary below ``out_dir`` (a new
     run folder by default) and returns the per-unit table.
     """
-    from sparkstats.sources.storage import run_dir
-
     out = out_dir or run_dir(spark, "rate_shrinkage_job")
-    units = study_unit_counts(spark, base_dir).cache()
-    weights = shrinkage.prior_grid_weights(units).cache()
+    units = stored(study_unit_counts(spark, base_dir), "rate_shrinkage_job")
+    weights = stored(shrinkage.prior_grid_weights(units), "rate_shrinkage_job")
     fit = shrinkage.fit_rate_prior(units, weights=weights)
     fit.write.parquet(f"{out}/prior_fit")
     shrunk = shrinkage.shrink_rates(units, weights=weights).join(fit.select("study_id", "a_mean", "b_mean"), on="study_id")

@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROOT = "sparkstats"
 
@@ -56,6 +56,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{ROOT}/{job}/runs/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to a new folder and read from there, for tables that several steps of ``job`` read."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder on its file system."""
     jvm = spark.sparkContext._jvm

@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,27 @@ def test_loess_matches_direct_weighted_fit(spark):
         assert got[int(t0)] == pytest.approx(beta[0], abs=1e-8)
 
 
+def test_loess_of_a_long_series_has_the_right_band():
+    rng = np.random.default_rng(4)
+    t = np.sort(rng.choice(5000, size=1500, replace=False)) + 10**9
+    y = 1e5 + rng.normal(size=1500)
+    fitted, own, squares = smoothing.local_quadratic(t, y, 0.75)
+    for i in range(0, 1500, 149):
+        near = np.lexsort((t, np.abs(t - t[i])))[: int(0.75 * 1500)]
+        v = (t[near] - t[i]) / np.abs(t[near] - t[i]).max()
+        w = (1 - np.abs(v) ** 3) ** 3
+        X = np.vstack([np.ones(len(v)), v, v * v]).T
+        smoother = np.linalg.solve(X.T @ (w[:, None] * X), X.T * w)[0]
+        assert fitted[i] == pytest.approx(smoother @ y[near], rel=1e-12)
+        assert own[i] == pytest.approx(smoother[0], rel=1e-9) and squares[i] == pytest.approx(smoother @ smoother, rel=1e-9)
+
+
+def test_loess_of_too_few_points_is_null(spark):
+    df = spark.createDataFrame([("a", 0, 1.0), ("a", 1, 2.0), ("b", 5, None), (None, 5, 0.0)], "s string, t int, y double")
+    rows = smoothing.loess(df, ["s"], "t", "y").collect()
+    assert sorted((str(r.s), r.t, r.fitted, r.lo, r.hi) for r in rows) == [("None", 5, None, None, None), ("a", 0, None, None, None), ("a", 1, None, None, None)]
+
+
 def test_facets_keep_null_and_empty_panels(spark):
     rows = [(1, "herbi", "lc", 1.0, 0.2), (2, None, "lc", 2.0, None), (3, "carni", None, 0.0, 0.1)]
     df = spark.createDataFrame(rows, "id long, vore string, conservation string, x double, y double")

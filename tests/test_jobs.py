@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkstats.operators import dependence, encoding, intervals, models, regression
 from sparkstats.operators.clicks import CLICK_LOG_COLUMNS
-from sparkstats.plans import click_models, draws, feeds, incidents, samples, sites
+from sparkstats.plans import click_models, draws, feeds, incidents, samples, sensors, sites
 from sparkstats.sources.feeds import parse_feed_lines
 from sparkstats.streaming import jobs
 
@@ -85,6 +85,29 @@ def test_rate_coverage_counts_values_above_the_true_mean(spark, scratch):
     assert len(got) == 5 and {r.samples for r in got.values()} == {80} and all(r.coverage > 0.85 for r in got.values())
 
 
+def test_interval_coverage_counts_samples_per_method(spark, scratch):
+    # Six values with mean 0 and deviation 1: half widths are 0.80 (normal), 1.05 (t) and 1.15 (posterior).
+    true_means = [0.1, -0.9, 1.1, 3.0]
+    rows = [(i, j, (-1.0) ** j, m) for i, m in enumerate(true_means) for j in range(6)]
+    rows += [(9, 0, None, 0.0), (0, 0, 1.0, 0.1)]  # a sample without values, and a repeated row
+    _table(spark.createDataFrame(rows, "sample_id long, seq int, value double, true_mean double"), scratch, "measurements")
+    found = {r.method: (r.samples, r.covered, r.coverage) for r in samples.interval_coverage_job(spark, scratch).collect()}
+    assert found == {"z": (5, 1, 0.2), "t": (5, 2, 0.4), "bayes": (5, 3, 0.6)}
+
+
+def test_network_job_finds_a_planted_graph(spark, scratch):
+    # a -> c <- b and c -> d; e and f are exactly uncorrelated with the rest, as all are in the second segment.
+    n = 2000
+    noise = np.linalg.qr(np.column_stack([np.ones(n), np.random.default_rng(1).normal(size=(n, 6))]))[0][:, 1:] * n**0.5
+    a, b, c, d, e, f = noise.T
+    c = a + b + 0.5 * c
+    planted = np.column_stack([a, b, c, c + 0.5 * d, e, f])
+    rows = [(i, s, *map(float, r)) for s, data in (("linked", planted), ("loose", noise)) for i, r in enumerate(data)]
+    _table(spark.createDataFrame(rows, "reading_id long, segment string, " + ", ".join(f"{m} double" for m in sensors.MEASURES)), scratch, "sensor_panel")
+    found = {r.segment: (r.nodes, r.directed_arcs, r.undirected_arcs, r.dependent_pairs) for r in sensors.network_learning_job(spark, scratch).collect()}
+    assert found == {"linked": (6, 3, 0, 5), "loose": (6, 0, 0, 0)}
+
+
 def test_every_category_has_a_switch_even_without_an_hour_in_the_span(spark, scratch):
     row = lambda category, hour: ["1", "1", hour, "s", "d", category, *["x"] * 8]
     log = spark.createDataFrame([row("in", "26030105"), row("out", "25010101")], ", ".join(f"{c} string" for c in CLICK_LOG_COLUMNS))

@@ -38,12 +38,14 @@ def test_longest_run_equals_all_pairs(spark):
         assert got == {i: brute_longest(g, k) for i, g in groups.items()}
 
 
-def test_autocorrelations_equal_the_definition(spark):
+@pytest.mark.parametrize("block", [16, 65_536])
+def test_autocorrelations_equal_the_definition(spark, monkeypatch, block):
+    monkeypatch.setattr(draws, "LAG_BLOCK", block)
     rng = np.random.default_rng(9)
-    chains = {0: rng.normal(size=150).cumsum() * 0.1 + rng.normal(size=150), 1: np.full(5, 2.0), 2: np.array([1.0]), 3: np.array([0.0, 1.0, 0.0, 1.0])}
+    chains = {0: rng.normal(size=150).cumsum() * 0.1 + rng.normal(size=150), 1: np.full(5, 2.0), 2: np.array([1.0]), 3: np.array([0.0, 1.0, 0.0, 1.0]), 4: np.arange(90.0)}
     rows = [(1, "theta", i, t, float(v)) for i, values in chains.items() for t, v in enumerate(values)]
     got = {r.idx: r for r in draws.autocorrelations(spark.createDataFrame(rows, "run_id long, param string, idx int, kept long, value double")).collect()}
-    for i in (0, 3):
+    for i in (0, 3, 4):
         v = chains[i] - chains[i].mean()
         r = [float(v[: len(v) - k] @ v[k:] / (v @ v)) for k in range(len(v))]
         positive = r[1 : next(k for k in range(1, len(r) + 1) if k == len(r) or r[k] <= 0)]
