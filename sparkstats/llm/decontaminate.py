@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkstats.llm.columns import free_name
 from sparkstats.sources.storage import run_dir
@@ -132,7 +133,8 @@ def contaminated_pairs(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
             hits = _windows(held, size, step).join(F.broadcast(some), "window").join(F.broadcast(laid_out.filter(own_block)), "item")
             found.append(_laid_on(hits))
     if not found:
-        return docs.select(F.col(key)).crossJoin(items.select(F.col(item_key))).limit(0).withColumn("matched_words", F.lit(0).cast("long"))
+        types = {key: docs.schema[key].dataType, item_key: items.schema[item_key].dataType, "matched_words": T.LongType()}
+        return spark.createDataFrame([], T.StructType([T.StructField(c, t) for c, t in types.items()]))
     matches = reduce(DataFrame.union, found).groupBy("doc", "item", "shift").agg(F.max("matched").alias("matched"), F.max("own").alias("own"), F.first("size").alias("size"))
     whole = F.col("matched") == F.col("size")
     telling = F.col("own") & ((F.col("matched") >= MOST * F.col("size")) | (F.col("matched") >= LONG))

@@ -29,7 +29,7 @@ MAX_ECHOES = 0.3
 LONG_LINE = 10
 MIN_BOILERPLATE = 0.3
 
-#: Phrases of web pages' own furniture, in lower case.
+#: Phrases of web pages' own furniture in English, German, French and Spanish, in lower case.
 BOILERPLATE = (
     "accept cookies",
     "all rights reserved",
@@ -40,6 +40,20 @@ BOILERPLATE = (
     "sign up for our newsletter",
     "terms of service",
     "terms of use",
+    "alle rechte vorbehalten",
+    "allgemeine geschäftsbedingungen",
+    "cookies akzeptieren",
+    "newsletter abonnieren",
+    "accepter les cookies",
+    "conditions d'utilisation",
+    "mentions légales",
+    "politique de confidentialité",
+    "tous droits réservés",
+    "aceptar cookies",
+    "aviso legal",
+    "política de privacidad",
+    "términos y condiciones",
+    "todos los derechos reservados",
 )
 _BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)))
 _SENTENCE_MARK = regex.compile(r"[\p{Sentence_Terminal}…]")  # of any script

@@ -2,9 +2,9 @@
 
 The model is a trie of byte contexts.  A byte's probability comes from the longest of
 its contexts that the training texts have.  A context that has never seen the byte
-escapes to the next shorter one, with the number of its distinct followers as the weight
-of the escape; followers that the longer context has already ruled out are excluded
-there.  Bytes that no context has seen are equally likely.
+escapes to the next shorter one.  Each distinct follower gives half a count of its own to
+the escape; followers that the longer context has already ruled out are excluded there.
+Bytes that no context has seen are equally likely.
 
 Neither the trie nor the vocabulary has a size bound, so no task holds all of either.
 Documents are dealt to blocks of about ``BLOCK`` bytes.  A block counts its distinct
@@ -131,10 +131,10 @@ def log10_probabilities(sequences: np.ndarray, levels: list[Level]) -> np.ndarra
     for level in reversed(levels):
         count = level.count(sequences)
         escape = level.of_context(level.followers, sequences) - ruled_out
-        total = level.of_context(level.total, sequences) - excluded + escape
+        total = level.of_context(level.total, sequences) - excluded
         hit, miss = waiting & (count > 0), waiting & (count == 0) & (escape > 0)
-        result[hit] += np.log10(count[hit] / total[hit])
-        result[miss] += np.log10(escape[miss] / total[miss])
+        result[hit] += np.log10((count[hit] - 0.5) / total[hit])
+        result[miss] += np.log10(escape[miss] / 2 / total[miss])
         waiting &= count == 0
         excluded, ruled_out = level.of_context(level.excluded, sequences), level.of_context(level.followers, sequences)
     result[waiting] -= np.log10(256 - ruled_out[waiting])

@@ -31,6 +31,9 @@ def test_sentences_of_other_scripts_and_about_policies_stay():
     assert rule("यह एक लंबा वाक्य है जिसमें बहुत सारे शब्द हैं और वह यहाँ समाप्त होता है।") is None
     assert rule("The court found that the company had changed its privacy policy without telling anyone who used the service.") is None
     assert rule("By using this site you agree to our terms of service and privacy policy.") == "boilerplate"
+    for footer in ("© 2026 Musterverlag. Alle Rechte vorbehalten.", "Tous droits réservés.", "Aviso legal y política de privacidad."):
+        assert rule(footer) == "boilerplate"
+    assert rule("El juez leyó el aviso legal que la empresa había publicado en marzo para todos sus clientes.") is None
 
 
 def test_documents_stay_or_go_by_what_their_lines_lose(spark):

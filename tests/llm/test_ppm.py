@@ -29,11 +29,11 @@ def _expected(texts, learn):
                 left = {b: n for b, n in followers.get(data[i - k : i], {}).items() if b not in excluded}
                 if not left:
                     continue
-                weight = sum(left.values()) + len(left)
+                weight = sum(left.values())
                 if data[i] in left:
-                    score += math.log10(left[data[i]] / weight)
+                    score += math.log10((left[data[i]] - 0.5) / weight)
                     break
-                score += math.log10(len(left) / weight)
+                score += math.log10(0.5 * len(left) / weight)
                 excluded |= set(left)
             else:
                 score -= math.log10(256 - len(excluded))
