@@ -13,8 +13,7 @@ C(k) = sum_u lnG(s_k + n_u) where s_k = a_i + b_j takes only 2G - 1 values,
 and U the number of units.  So log-gamma is evaluated over (grid column,
 distinct x), (grid row, distinct n - x) and (grid diagonal, distinct n)
 instead of over every (grid point, unit).  Likewise a unit's posterior mean
-rate sum_w w (a + x) / (a + b + n) = P(n) + x Q(n) is linear in x, with P and
-Q sums over the 2G - 1 diagonals, so it is computed per distinct (group, n).
+rate sum_w w (a + x) / (a + b + n) is a sum over the 2G - 1 diagonals.
 """
 
 from __future__ import annotations
@@ -120,26 +119,17 @@ def shrink_rates(
 ) -> DataFrame:
     """Units with ``raw_rate`` and ``shrunk_rate = sum_w w (a + x) / (a + b + n)``.
 
-    Weights are summed per diagonal k (where a + b = s_k is constant), then
-    P(n) = sum_k W_k a-bar_k / (s_k + n) and Q(n) = sum_k W_k / (s_k + n) are
-    formed per distinct (group, n); a unit's rate is P(n) + x Q(n).
+    Weights are summed per diagonal k, where a + b = s_k is constant.  The diagonals of a group are one array, so
+    units are joined by their group alone, and a group of any size may be split over tasks.
     """
     by = list(by)
     step = (hi - lo) / size
     weights = weights if weights is not None else prior_grid_weights(units, by, size, lo, hi)
-    diag = weights.groupBy(*by, "k").agg(F.sum("w").alias("_W"), F.sum(F.col("w") * F.col("a")).alias("_WA"))
-    diag = diag.withColumn("_s", 2 * lo + (F.col("k") + 1.0) * step)
-    ns = units.select(*by, "n").distinct()
-    pq = ns.join(diag, on=by, how="inner").groupBy(*by, "n").agg(
-        F.sum(F.col("_WA") / (F.col("_s") + F.col("n"))).alias("_P"),
-        F.sum(F.col("_W") / (F.col("_s") + F.col("n"))).alias("_Q"),
-    )
-    return (
-        units.join(pq, on=[*by, "n"], how="inner")
-        .withColumn("shrunk_rate", F.col("_P") + F.col("x") * F.col("_Q"))
-        .withColumn("raw_rate", F.col("x") / F.col("n"))
-        .drop("_P", "_Q")
-    )
+    diagonals = weights.groupBy(*by, (2 * lo + (F.col("k") + 1.0) * step).alias("s")).agg(F.sum("w").alias("w"), F.sum(F.col("w") * F.col("a")).alias("wa"))
+    prior = diagonals.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("s", "w", "wa"))).alias("_prior"))
+    n, x = F.col("n"), F.col("x")
+    rate = F.aggregate("_prior", F.lit(0.0), lambda sum_, d: sum_ + (d["wa"] + x * d["w"]) / (d["s"] + n))
+    return units.join(prior, on=by, how="inner").withColumn("shrunk_rate", rate).withColumn("raw_rate", x / n).drop("_prior")
 
 
 def rate_histogram(
