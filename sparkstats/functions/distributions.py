@@ -103,10 +103,17 @@ def beta_logpdf(x, a, b) -> np.ndarray:
         return (a - 1.0) * np.log(x) + (b - 1.0) * np.log1p(-x) - log_beta(a, b)
 
 
+def _settled(step: np.ndarray, last: np.ndarray, x: np.ndarray, tol: float) -> np.ndarray:
+    """Where a Newton step is within ``tol``, or small and no longer shrinking: what is left of it is rounding."""
+    size = np.abs(step)
+    return (size <= tol * np.maximum(1.0, np.abs(x))) | ((size <= 1e-7 * np.abs(x)) & (size >= 0.5 * np.abs(last)))
+
+
 def _safeguarded_newton(f, fprime, lo, hi, x0, iters: int = 200, tol: float = 1e-14):
     """Vectorised root of increasing ``f`` on [lo, hi] by Newton steps kept inside a bracket."""
     lo, hi = lo.copy(), hi.copy()
     x = np.clip(x0, lo, hi)
+    last, done = np.full(x.shape, np.inf), np.zeros(x.shape, bool)
     for _ in range(iters):
         with np.errstate(all="ignore"):
             fx = f(x)
@@ -115,11 +122,13 @@ def _safeguarded_newton(f, fprime, lo, hi, x0, iters: int = 200, tol: float = 1e
         with np.errstate(all="ignore"):
             step = fx / fprime(x)
         x_new = x - step
-        bad = ~np.isfinite(x_new) | (x_new <= lo) | (x_new >= hi)
-        x_new = np.where(bad, 0.5 * (lo + hi), x_new)
-        if np.all(np.abs(x_new - x) <= tol * np.maximum(1.0, np.abs(x))):
-            return x_new
-        x = x_new
+        small = np.abs(step) <= np.maximum(tol, 1e-7 * np.abs(x))
+        bad = ~small & (~np.isfinite(x_new) | (x_new <= lo) | (x_new >= hi))
+        x_new = np.where(done, x, np.where(bad, 0.5 * (lo + hi), np.clip(x_new, lo, hi)))
+        done |= ~bad & _settled(step, last, x, tol)
+        last, x = np.where(bad, np.inf, step), x_new  # a halved bracket says nothing of how Newton steps shrink
+        if done.all():
+            break
     return x
 
 
@@ -319,6 +328,7 @@ def t_two_sided_p(t, df) -> np.ndarray:
 def _hpd_newton(cdf, pdf, logpdf, dlogpdf, lo0, hi0, mode, level, lower_bound, upper_bound, iters=100):
     """Solve cdf(u) - cdf(l) = level and logpdf(l) = logpdf(u) for l < mode < u."""
     lo, hi = lo0.copy(), hi0.copy()
+    last_lo, last_hi, done = np.full(lo.shape, np.inf), np.full(hi.shape, np.inf), np.zeros(lo.shape, bool)
     for _ in range(iters):
         with np.errstate(all="ignore"):
             f1 = cdf(hi) - cdf(lo) - level
@@ -334,11 +344,11 @@ def _hpd_newton(cdf, pdf, logpdf, dlogpdf, lo0, hi0, mode, level, lower_bound, u
         bad_hi = ~np.isfinite(new_hi) | (new_hi >= upper_bound) | (new_hi <= mode)
         new_lo = np.where(bad_lo, np.where(dlo > 0, 0.5 * (lo + lower_bound), 0.5 * (lo + mode)), new_lo)
         new_hi = np.where(bad_hi, np.where(dhi < 0, 0.5 * (hi + upper_bound), 0.5 * (hi + mode)), new_hi)
-        if np.all(np.abs(new_lo - lo) <= 1e-15 * np.maximum(1, np.abs(lo))) and np.all(
-            np.abs(new_hi - hi) <= 1e-15 * np.maximum(1, np.abs(hi))
-        ):
-            return new_lo, new_hi
-        lo, hi = new_lo, new_hi
+        new_lo, new_hi, bad = np.where(done, lo, new_lo), np.where(done, hi, new_hi), bad_lo | bad_hi
+        done |= ~bad & _settled(dlo, last_lo, lo, 1e-15) & _settled(dhi, last_hi, hi, 1e-15)
+        last_lo, last_hi, lo, hi = np.where(bad, np.inf, dlo), np.where(bad, np.inf, dhi), new_lo, new_hi
+        if done.all():
+            break
     return lo, hi
 
 
