@@ -18,17 +18,22 @@ rate sum_w w (a + x) / (a + b + n) is a sum over the 2G - 1 diagonals.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkstats.functions.special import beta_pdf, lgamma
+from sparkstats.functions.distributions import lgamma, log_beta
+from sparkstats.functions.special import beta_pdf
 
 # Default grid: 56 x 56 midpoints over [1, 15]^2.
 GRID_SIZE = 56
 GRID_LO = 1.0
 GRID_HI = 15.0
+GROUPS = 32  # whose grids are laid out at once
 
 
 def rate_summary(units: DataFrame, by: Sequence[str] = ("study_id",), unit: str = "unit_id") -> DataFrame:
@@ -41,12 +46,33 @@ def rate_summary(units: DataFrame, by: Sequence[str] = ("study_id",), unit: str
     ).select(*by, "units", "trials", "successes", (F.col("successes") / F.col("trials")).alias("pooled_rate"), "mean_rate")
 
 
-def _lgamma_sums(units: DataFrame, by: list[str], value: Column, coords: int, coord: Column, name: str) -> DataFrame:
-    """``by..., _c, name``: sum over units of lnG(coord(_c) + value) for each grid coordinate _c."""
-    counts = units.groupBy(*by, value.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
-    ex = counts.select(*by, "_v", "_cnt", F.explode(F.sequence(F.lit(0), F.lit(coords - 1))).alias("_c"))
-    term = F.col("_cnt") * lgamma(coord + F.col("_v"))
-    return ex.withColumn("_term", term).groupBy(*by, "_c").agg(F.sum("_term").alias(name))
+def _lgamma_sums(units: DataFrame, by: list[str], coords: list[np.ndarray]) -> DataFrame:
+    """``by..., _units, _sums``: units, and sums over them of lnG(coordinate + count) for x, n - x and n, each with its own of ``coords``.
+
+    A group has a row for each batch that holds some of its units, so a group of any size may be split over tasks.
+    """
+    keys = [f"_by{i}" for i in range(len(by))]
+    types = dict(units.dtypes)
+
+    def terms(counts: np.ndarray, coords: np.ndarray) -> np.ndarray:
+        distinct, at = np.unique(counts, return_inverse=True)
+        return lgamma(distinct[:, None] + coords)[at]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            changes = [pc.not_equal(batch[k][1:], batch[k][:-1]).to_numpy(zero_copy_only=False) for k in keys]
+            first = np.flatnonzero(np.append(True, np.any(changes, axis=0)))
+            n, x = (batch[c].to_numpy(zero_copy_only=False) for c in ("n", "x"))
+            of_groups = np.hstack([np.add.reduceat(terms(v, c), first) for v, c in zip((x, n - x, n), coords)])
+            size = np.diff(np.append(first, len(batch)))
+            yield pa.record_batch([*[batch[k].take(pa.array(first)) for k in keys], pa.array(size), pa.array(list(of_groups))], names=[*keys, "_units", "_sums"])
+
+    counts = units.select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col("n").cast("double").alias("n"), F.col("x").cast("double").alias("x"))
+    together = counts.dropna(subset=keys).hint("rebalance", *keys).sortWithinPartitions(*keys)
+    schema = ", ".join([f"{k} {types[c]}" for c, k in zip(by, keys)] + ["_units long", "_sums array<double>"])
+    return together.mapInArrow(sums, schema).withColumnsRenamed(dict(zip(keys, by)))
 
 
 def prior_grid_weights(
@@ -55,39 +81,39 @@ def prior_grid_weights(
     """``by..., g, k, a, b, w, edge``: normalised posterior weight of each grid point per group.
 
     ``g = i * size + j`` numbers the point (a_i, b_j) and ``k = i + j`` its
-    diagonal, on which a + b is constant.
+    diagonal, on which a + b is constant.  Only a group's sums are shuffled;
+    its grid is laid out in one piece, for a few groups at a time.
     """
     by = list(by)
     step = (hi - lo) / size
-
-    def mid(c: Column) -> Column:
-        return lo + (c + 0.5) * step
-
-    col_sums = _lgamma_sums(units, by, F.col("x"), size, mid(F.col("_c")), "_sum_a").withColumnRenamed("_c", "_ia")
-    row_sums = _lgamma_sums(units, by, F.col("n") - F.col("x"), size, mid(F.col("_c")), "_sum_b").withColumnRenamed("_c", "_ib")
-    diag = 2 * size - 1
-    diag_sums = _lgamma_sums(units, by, F.col("n"), diag, 2 * lo + (F.col("_c") + 1.0) * step, "_sum_c").withColumnRenamed("_c", "_k")
-    sizes = units.groupBy(*by).agg(F.count(F.lit(1)).alias("_U"))
-    grid = sizes.select(*by, "_U", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1))).alias("g")).select(
-        *by, "_U", "g", F.floor(F.col("g") / size).cast("int").alias("_ia"), F.pmod(F.col("g"), F.lit(size)).cast("int").alias("_ib")
-    ).withColumn("_k", F.col("_ia") + F.col("_ib"))
-    joined = (
-        grid.join(col_sums, on=[*by, "_ia"], how="inner")
-        .join(row_sums, on=[*by, "_ib"], how="inner")
-        .join(diag_sums, on=[*by, "_k"], how="inner")
-    )
-    a, b = mid(F.col("_ia")), mid(F.col("_ib"))
-    const = lgamma(a) + lgamma(b) - lgamma(a + b)
-    logw = F.col("_sum_a") + F.col("_sum_b") - F.col("_sum_c") - F.col("_U") * const
-    w = Window.partitionBy(*by)
-    edge = (F.col("_ia") == 0) | (F.col("_ia") == size - 1) | (F.col("_ib") == 0) | (F.col("_ib") == size - 1)
-    scored = joined.select(*by, "g", F.col("_k").alias("k"), a.alias("a"), b.alias("b"), logw.alias("_logw"), edge.alias("edge"))
-    rel = F.exp(F.col("_logw") - F.max("_logw").over(w))
-    return (
-        scored.withColumn("_rel", rel)
-        .withColumn("w", F.col("_rel") / F.sum("_rel").over(w))
-        .select(*by, "g", "k", "a", "b", "w", "edge")
-    )
+    mids = lo + (np.arange(size) + 0.5) * step
+    diagonal = np.add.outer(np.arange(size), np.arange(size))
+    sums = _lgamma_sums(units, by, [mids, mids, 2 * lo + (np.arange(2 * size - 1) + 1.0) * step])
+    const = log_beta(mids[:, None], mids)
+    types = dict(units.dtypes)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, len(whole), GROUPS):
+                batch = whole.slice(start, GROUPS)
+                parts = batch["_sums"].value_lengths().to_numpy()
+                flat = batch["_sums"].flatten().flatten().to_numpy().reshape(parts.sum(), -1)
+                of_a, of_b, of_sum = np.split(np.add.reduceat(flat, np.cumsum(parts) - parts), [size, 2 * size], axis=1)
+                count = batch["_units"].to_numpy()[:, None, None]
+                logw = (of_a[:, :, None] + of_b[:, None, :] - of_sum[:, diagonal] - count * const).reshape(len(batch), -1)
+                w = np.exp(logw - logw.max(axis=1, keepdims=True))
+                w /= w.sum(axis=1, keepdims=True)
+                group, g = np.divmod(np.arange(w.size), size * size)
+                yield pa.record_batch([*[c.take(pa.array(group)) for c in batch.columns[: len(by)]], pa.array(g, pa.int32()), pa.array(w.ravel())], names=[*by, "g", "w"])
+
+    # A fixed number of partitions: sums are few bytes but make large grids, and by their size alone would share a task.
+    partitions = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = sums.repartition(partitions, *by).groupBy(*by).agg(F.sum("_units").alias("_units"), F.collect_list("_sums").alias("_sums"))
+    schema = ", ".join([f"`{c}` {types[c]}" for c in by] + ["g int", "w double"])
+    i, j = F.floor(F.col("g") / size).cast("int"), F.pmod("g", F.lit(size))
+    a, b = (lo + (c + 0.5) * step for c in (i, j))
+    edge = i.isin(0, size - 1) | j.isin(0, size - 1)
+    return groups.mapInArrow(weigh, schema).select(*by, "g", (i + j).alias("k"), a.alias("a"), b.alias("b"), "w", edge.alias("edge"))
 
 
 def fit_rate_prior(

@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sparkstats.functions.distributions import log_beta
 from sparkstats.operators import shrinkage, switchpoint
 
 TRIALS = [int(v) for v in """20 20 20 20 20 20 20 19 19 19 19 18 18 17 20 20 20 20 19 19 18 18
@@ -46,6 +48,29 @@ def test_weights_sum_to_one(spark):
     assert w.s == pytest.approx(1.0) and w.c == 56 * 56
 
 
+def test_grids_of_many_studies_do_not_share_a_task(spark):
+    rows = [(g, i, n, x) for g in range(40) for i, (n, x) in enumerate(zip(TRIALS, SUCCESSES))]
+    units = spark.createDataFrame(rows, "study_id long, unit_id long, n long, x long")
+    grids = shrinkage.prior_grid_weights(units).groupBy("study_id", F.spark_partition_id().alias("task")).count().collect()
+    assert sorted((r.study_id, r["count"]) for r in grids) == [(g, 56 * 56) for g in range(40)]
+    assert len({r.task for r in grids}) > 4
+
+
+def test_study_of_several_batches(spark):
+    n = 10 + np.arange(25_000) % 13
+    x = np.arange(25_000) % 7
+    rows = [(s, i, int(n[i]), int(x[i])) for i in range(25_000) for s in ((1, 2) if i < 100 else (1,))]
+    fit = shrinkage.fit_rate_prior(spark.createDataFrame(rows, "study_id long, unit_id long, n long, x long")).orderBy("study_id").collect()
+    mid = 1 + (np.arange(56) + 0.5) / 4
+    a, b = mid[:, None, None], mid[None, :, None]
+    for row, count in zip(fit, (25_000, 100)):
+        pairs, times = np.unique(np.stack([n[:count], x[:count]]), axis=1, return_counts=True)
+        log_w = ((log_beta(a + pairs[1], b + pairs[0] - pairs[1]) - log_beta(a, b)) * times).sum(axis=2)
+        w = np.exp(log_w - log_w.max())
+        assert row.units == count
+        assert (row.a_mean, row.b_mean) == pytest.approx(((w * a[..., 0]).sum() / w.sum(), (w * b[..., 0]).sum() / w.sum()), rel=1e-6)
+
+
 def test_switchpoint_fixture(spark):
     rows = [("s", t, c) for t, c in enumerate(COUNTS)]
     dense = spark.createDataFrame(rows, "series string, t int, events long")
