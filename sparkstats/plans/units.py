@@ -102,6 +102,7 @@ def rate_shrinkage_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     weights = stored(shrinkage.prior_grid_weights(units), "rate_shrinkage_job")
     fit = shrinkage.fit_rate_prior(units, weights=weights)
     fit.write.parquet(f"{out}/prior_fit")
+    fit = spark.read.parquet(f"{out}/prior_fit")
     shrunk = shrinkage.shrink_rates(units, weights=weights).join(fit.select("study_id", "a_mean", "b_mean"), on="study_id")
     per_unit = shrunk.select("study_id", "unit_id", "n", "x", "raw_rate", "a_mean", "b_mean", "shrunk_rate")
     per_unit.write.parquet(f"{out}/unit_rates")
