@@ -38,3 +38,9 @@ def test_documents_and_sequences_come_back(spark, odd_docs, scratch, vocabulary,
 def test_no_documents(spark, no_docs, scratch, vocabulary):
     index = token_files.write_documents(no_docs, scratch + "/t", vocabulary("byte_bpe_50k.json"), end_id=0)
     assert token_files.read_documents(index).count() == 0
+
+
+def test_words_are_kept_as_bytes_of_their_ids(vocabulary):
+    coder = token_files.Encoder(vocabulary("byte_bpe_50k.json"))
+    assert coder.encode("some words").tolist() == coder.tokenizer.encode("some words", add_special_tokens=False).ids
+    assert coder.pieces[" words"] == np.array(coder.tokenizer.encode(" words", add_special_tokens=False).ids, coder.dtype).tobytes()
